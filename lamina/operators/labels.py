@@ -101,7 +101,7 @@ def rgb_to_label(mask_pixels: DataFrame) -> DataFrame:
 def label_remap(pixels: DataFrame, mapping: Mapping[int, int], label_col: str = "label") -> DataFrame:
     """Rewrite labels through ``mapping``; labels not in it become background."""
     m = int_map(mapping)
-    return pixels.withColumn(label_col, F.coalesce(F.element_at(m, F.col(label_col)), F.lit(0)))
+    return pixels.withColumn(label_col, F.coalesce(F.try_element_at(m, F.col(label_col)), F.lit(0)))
 
 
 class RemapResult(NamedTuple):
@@ -120,7 +120,7 @@ def label_remap_strict(pixels: DataFrame, mapping: Mapping[int, int],
            .agg(F.array_sort(F.collect_set("label")).alias("unmapped_labels")))
     kept = pixels.join(bad.select(*group_cols), group_cols, "left_anti")
     m = int_map(mapping)
-    return RemapResult(kept.withColumn("label", F.element_at(m, F.col("label"))), bad)
+    return RemapResult(kept.withColumn("label", F.try_element_at(m, F.col("label"))), bad)
 
 
 def label_remap_identity(pixels: DataFrame, mapping: Mapping[int, int], inverse: bool = False) -> DataFrame:
@@ -131,7 +131,7 @@ def label_remap_identity(pixels: DataFrame, mapping: Mapping[int, int], inverse:
             raise ValueError("the inverse of a label map needs a one-to-one map")
         mapping = {v: k for k, v in mapping.items()}
     m = int_map(mapping)
-    return pixels.withColumn("label", F.coalesce(F.element_at(m, F.col("label")), F.col("label")))
+    return pixels.withColumn("label", F.coalesce(F.try_element_at(m, F.col("label")), F.col("label")))
 
 
 def split_binary_masks(pixels: DataFrame, descriptor: LabelDescriptor) -> DataFrame:
