@@ -35,3 +35,26 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a folder on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming reader of one table.  A table stored as a folder is watched as
+    a folder; a table stored as one file is watched through its parent folder
+    with a file-name filter, so files written later under that name are read too."""
+    path = table_path(root, name)
+    schema = read_table(spark, root, name).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    parent, _, base = path.rpartition("/")
+    return reader.option("pathGlobFilter", base).parquet(parent or ".")
