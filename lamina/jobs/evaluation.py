@@ -161,11 +161,12 @@ def model_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensemble_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Mean probabilities and label of every skin run that saved probabilities, test split."""
+    """Mean probabilities and label over the validation predictions of every
+    skin run that saved probabilities (only those runs saved them)."""
     t = Tables(spark, root)
     runs = probability_runs(t.model_runs)
     n_heads = len(_skin_descriptor(t).plain_labels)
-    return sel.ensemble_predictions(t.pred_pixels, runs, "test", n_heads).result
+    return sel.ensemble_predictions(t.pred_pixels, runs, "validation", n_heads).result
 
 
 def run_ensemble_predictions(spark: SparkSession, root: str, out_dir: str, run_ids: list[int], split: str,

@@ -58,3 +58,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the session's
+    checkpoint folder (never a local one on a cluster)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
