@@ -161,10 +161,14 @@ def model_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensemble_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Mean probabilities and label over the validation predictions of every
-    skin run that saved probabilities (only those runs saved them)."""
+    """Mean probabilities and label over the validation predictions of the
+    first fold of every skin model that saved probabilities: the members
+    predicted the same held-out cases, so every pixel has all members."""
     t = Tables(spark, root)
     runs = probability_runs(t.model_runs)
+    first_fold = (t.model_runs.where(F.col("run_id").isin(runs)).agg(F.min("fold").alias("f")).first()["f"])
+    runs = [int(r["run_id"]) for r in t.model_runs.where(F.col("run_id").isin(runs) & (F.col("fold") == first_fold))
+            .select("run_id").collect()]
     n_heads = len(_skin_descriptor(t).plain_labels)
     return sel.ensemble_predictions(t.pred_pixels, runs, "validation", n_heads).result
 

@@ -25,12 +25,13 @@ STAT_NAMES = ("median", "p00_5", "p99_5")
 HIST_BINS = 16384
 
 
-def foreground_values(image_pixels: DataFrame, mask_pixels: DataFrame) -> DataFrame:
+def foreground_values(image_pixels: DataFrame, mask_pixels: DataFrame, with_position: bool = False) -> DataFrame:
     """Image values at pixels whose reference label is > 0; NaN values dropped."""
     fg = mask_pixels.where(mask_label() > 0).select("case_id", "z", "y", "x")
+    pos = ["z", "y", "x"] if with_position else []
     return (image_pixels.join(fg, ["case_id", "z", "y", "x"], "left_semi")
             .where(~F.isnan("value"))
-            .select("case_id", "channel", F.col("value").cast("double").alias("value")))
+            .select("case_id", "channel", *pos, F.col("value").cast("double").alias("value")))
 
 
 def _with_constant_key(df: DataFrame) -> DataFrame:

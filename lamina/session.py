@@ -60,8 +60,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpointed(df):
-    """Cut the lineage of ``df`` with a reliable checkpoint in the session's
-    checkpoint folder (never a local one on a cluster)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpointed(df, name: str = "stage"):
+    """Cut the lineage of ``df``: write it as a Parquet table in a new folder
+    below the session's checkpoint folder (shared by the cluster) and read it
+    back.  Unlike an RDD checkpoint the table keeps its size statistics, so
+    the planner can still choose broadcast joins after it, and a lost
+    executor never needs more than this table to recompute what follows."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
