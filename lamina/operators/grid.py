@@ -325,3 +325,56 @@ def tta_merge(mirrored: DataFrame, keys: Sequence[str] = ("case_id",)) -> DataFr
     total = F.aggregate("parts", F.array_repeat(F.lit(0.0), n_heads),
                         lambda acc, p: F.zip_with(acc, p, lambda a, b: a + b.cast("double")))
     return agg.select(*keys, "z", "y", "x", F.transform(total, lambda s: s / F.col("n")).alias("probs"), "n")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) of the
+# jobs with their default parameters, used by the tests to check the jobs.
+
+NONZERO_BBOX_SQL = """
+SELECT case_id,
+       MIN(CASE WHEN value <> 0 AND NOT lower(CAST(value AS VARCHAR)) LIKE '%nan' THEN z END) AS z0,
+       MAX(CASE WHEN value <> 0 AND NOT lower(CAST(value AS VARCHAR)) LIKE '%nan' THEN z END) + 1 AS z1,
+       MIN(CASE WHEN value <> 0 AND NOT lower(CAST(value AS VARCHAR)) LIKE '%nan' THEN y END) AS y0,
+       MAX(CASE WHEN value <> 0 AND NOT lower(CAST(value AS VARCHAR)) LIKE '%nan' THEN y END) + 1 AS y1,
+       MIN(CASE WHEN value <> 0 AND NOT lower(CAST(value AS VARCHAR)) LIKE '%nan' THEN x END) AS x0,
+       MAX(CASE WHEN value <> 0 AND NOT lower(CAST(value AS VARCHAR)) LIKE '%nan' THEN x END) + 1 AS x1
+FROM image_pixels GROUP BY case_id
+"""
+
+COMMON_SHAPE_CROP_SQL = """
+WITH ie AS (SELECT case_id, MAX(y) AS iy, MAX(x) AS ix FROM image_pixels GROUP BY case_id),
+     me AS (SELECT case_id, MAX(y) AS my, MAX(x) AS mx FROM mask_pixels GROUP BY case_id),
+     c AS (SELECT case_id, LEAST(iy, my) + 1 AS h, LEAST(ix, mx) + 1 AS w FROM ie JOIN me USING (case_id))
+SELECT i.case_id, i.channel, i.z, i.y, i.x, CAST(i.value AS DOUBLE) AS value,
+       CASE WHEN m.b > 0 THEN 3 WHEN m.g > 0 THEN 2 WHEN m.r > 0 THEN 1 ELSE 0 END AS label
+FROM image_pixels i JOIN c ON c.case_id = i.case_id
+JOIN mask_pixels m ON m.case_id = i.case_id AND m.z = i.z AND m.y = i.y AND m.x = i.x
+WHERE i.y < c.h AND i.x < c.w
+"""
+
+# mirror_grid with its default axes (y, x)
+MIRROR_YX_SQL = """
+WITH e AS (SELECT case_id, MAX(y) AS ym, MAX(x) AS xm FROM image_pixels GROUP BY case_id)
+SELECT i.case_id, i.channel, i.z, CAST(e.ym - i.y AS INT) AS y, CAST(e.xm - i.x AS INT) AS x, i.value
+FROM image_pixels i JOIN e USING (case_id)
+"""
+
+# transpose_grid with its default permutation (0, 2, 1)
+TRANSPOSE_YX_SQL = """
+SELECT case_id, channel, z, x AS y, y AS x, value FROM image_pixels
+"""
+
+# tile_steps with the 2-D window (1, 64, 96) and half overlap
+TILE_STEPS_2D_SQL = """
+WITH e AS (SELECT case_id, MAX(z) - MIN(z) + 1 AS nz, MAX(y) + 1 AS ny, MAX(x) + 1 AS nx
+           FROM image_pixels GROUP BY case_id),
+     a AS (SELECT case_id, 0 AS axis, nz AS size, 1 AS patch FROM e
+           UNION ALL SELECT case_id, 1, ny, 64 FROM e
+           UNION ALL SELECT case_id, 2, nx, 96 FROM e),
+     n AS (SELECT case_id, axis, GREATEST(size, patch) - patch AS span,
+                  CAST(ceil((GREATEST(size, patch) - patch) / (patch * 0.5)) AS INT) + 1 AS n FROM a),
+     k AS (SELECT case_id, axis, span, n, unnest(range(n)) AS k FROM n)
+SELECT case_id, axis, CAST(k AS INT) AS k,
+       CASE WHEN n = 1 THEN 0 ELSE CAST(round_even(k * span / (n - 1), 0) AS INT) END AS start
+FROM k
+"""

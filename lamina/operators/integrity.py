@@ -83,3 +83,34 @@ def verify_dataset_integrity(image_pixels: DataFrame, mask_pixels: DataFrame, ca
     summary = counts.join(first, "rule")
     ok = cases.agg(F.coalesce(F.min(F.col("ok").cast("int")), F.lit(1)).cast("boolean").alias("dataset_ok"))
     return Verdict(cases, summary, ok)
+
+
+# Reference SQL (DuckDB dialect) of the per-case verdict of the skin dataset.
+VERIFY_SKIN_SQL = """
+WITH img AS (SELECT case_id, CAST(COUNT(DISTINCT channel) AS INT) AS n_channels, bool_or(lower(CAST(value AS VARCHAR)) LIKE '%nan') AS nan_image,
+                    COUNT(DISTINCT z) AS i_nz, MAX(y) + 1 AS i_ny, MAX(x) + 1 AS i_nx
+             FROM image_pixels GROUP BY case_id),
+     msk AS (SELECT case_id, COUNT(DISTINCT z) AS m_nz, MAX(y) + 1 AS m_ny, MAX(x) + 1 AS m_nx,
+                    list_distinct(list(CASE WHEN b > 0 THEN 3 WHEN g > 0 THEN 2 WHEN r > 0 THEN 1 ELSE 0 END)) AS labels
+             FROM mask_pixels GROUP BY case_id),
+     gi AS (SELECT DISTINCT case_id, spacing AS i_sp, direction AS i_dir FROM case_geometry WHERE file_role = 'image'),
+     gl AS (SELECT DISTINCT case_id, spacing AS l_sp, direction AS l_dir FROM case_geometry WHERE file_role = 'label'),
+     allowed AS (SELECT list(DISTINCT v) AS al FROM (
+                   SELECT label AS v FROM label_dict WHERE dataset = 'Dataset801_Skin' AND label IS NOT NULL
+                   UNION ALL SELECT unnest(members) FROM label_dict WHERE dataset = 'Dataset801_Skin')),
+     j AS (
+       SELECT img.case_id, msk.case_id IS NOT NULL AS has_label, n_channels, nan_image,
+              COALESCE(msk.m_nz = i_nz AND m_ny = i_ny AND m_nx = i_nx, false) AS shape_match,
+              COALESCE(len(i_sp) = 3 AND len(l_sp) = 3
+                       AND list_bool_and(list_transform(range(3),
+                             lambda k: abs(i_sp[k + 1] - l_sp[k + 1]) <= 1e-8 + 1e-5 * abs(l_sp[k + 1]))), false) AS spacing_ok,
+              CASE WHEN gl.case_id IS NULL THEN true
+                   ELSE COALESCE(len(i_dir) = len(l_dir)
+                                 AND list_bool_and(list_transform(range(len(i_dir)),
+                                       lambda k: abs(i_dir[k + 1] - l_dir[k + 1]) <= 1e-5)), false) END AS direction_ok,
+              COALESCE(list_sort(list_filter(msk.labels, lambda l: NOT list_contains(allowed.al, l))), []) AS bad_labels
+       FROM img LEFT JOIN msk USING (case_id) LEFT JOIN gi USING (case_id) LEFT JOIN gl USING (case_id), allowed)
+SELECT *, has_label AND n_channels = 1 AND NOT nan_image AND shape_match AND spacing_ok
+          AND len(bad_labels) = 0 AS ok
+FROM j
+"""

@@ -83,3 +83,25 @@ def plans_upsert(existing: DataFrame, new: DataFrame) -> DataFrame:
     fresh = new.select(*cols).dropDuplicates(["plans", "name"])
     kept = existing.select(*cols).join(fresh.select("plans", "name"), ["plans", "name"], "left_anti")
     return kept.unionByName(fresh).dropDuplicates(["plans", "name"])
+
+
+# Reference SQL (DuckDB dialect): inheritance resolved with a recursive query.
+CONFIG_INHERIT_SQL = """
+WITH RECURSIVE cfg AS (SELECT DISTINCT plans, name, inherits_from FROM plan_configs),
+chain(plans, name, ancestor, depth, nxt, path, status) AS (
+    SELECT plans, name, name, 0, inherits_from, [name], CAST(NULL AS VARCHAR) FROM cfg
+    UNION ALL
+    SELECT c.plans, c.name, c.nxt, c.depth + 1, p.inherits_from, list_append(c.path, c.nxt),
+           CASE WHEN p.name IS NULL THEN 'missing_parent' WHEN list_contains(c.path, c.nxt) THEN 'cycle' END
+    FROM chain c LEFT JOIN cfg p ON p.plans = c.plans AND p.name = c.nxt
+    WHERE c.nxt IS NOT NULL AND c.status IS NULL),
+bad AS (SELECT DISTINCT plans, name FROM chain WHERE status IS NOT NULL),
+props AS (SELECT DISTINCT plans, name AS ancestor, unnest(map_keys(props)) AS prop,
+                 unnest(map_values(props)) AS value FROM plan_configs),
+ranked AS (SELECT c.plans, c.name, pr.prop, pr.value, c.ancestor AS source,
+                  ROW_NUMBER() OVER (PARTITION BY c.plans, c.name, pr.prop ORDER BY c.depth) AS rn
+           FROM chain c JOIN props pr ON pr.plans = c.plans AND pr.ancestor = c.ancestor
+           WHERE c.status IS NULL
+             AND NOT EXISTS (SELECT 1 FROM bad b WHERE b.plans = c.plans AND b.name = c.name))
+SELECT plans, name, prop, value, source FROM ranked WHERE rn = 1
+"""

@@ -248,3 +248,71 @@ def slice_most_foreground(mask_pixels: DataFrame) -> DataFrame:
         Window.partitionBy("case_id").orderBy(F.col("score").desc_nulls_last(), "z")))
         .where(F.col("_r") == 1).select("case_id", F.col("z").alias("z_balanced")))
     return best.join(bal, "case_id").select("case_id", "z", "fg", "z_balanced")
+
+
+# Reference SQL (DuckDB dialect) of the fingerprint jobs.
+
+FOREGROUND_VALUES_SQL = """
+SELECT i.case_id, i.channel, CAST(i.value AS DOUBLE) AS v
+FROM image_pixels i
+JOIN mask_pixels m ON m.case_id = i.case_id AND m.z = i.z AND m.y = i.y AND m.x = i.x
+WHERE (m.r > 0 OR m.g > 0 OR m.b > 0) AND NOT lower(CAST(i.value AS VARCHAR)) LIKE '%nan'
+"""
+
+FG_STATS_CASE_SQL = f"""
+WITH fg AS ({FOREGROUND_VALUES_SQL}),
+     k AS (SELECT DISTINCT case_id, channel FROM image_pixels),
+     s AS (SELECT case_id, channel, COUNT(*) AS n_fg, AVG(v) AS mean, quantile_cont(v, 0.5) AS median,
+                  MIN(v) AS min, MAX(v) AS max, quantile_cont(v, 0.005) AS p00_5,
+                  quantile_cont(v, 0.995) AS p99_5
+           FROM fg GROUP BY case_id, channel)
+SELECT k.case_id, k.channel, COALESCE(s.n_fg, 0) AS n_fg, s.mean, s.median, s.min, s.max, s.p00_5, s.p99_5
+FROM k LEFT JOIN s USING (case_id, channel)
+"""
+
+FOREGROUND_INTENSITY_STATS_SQL = f"""
+WITH fg AS ({FOREGROUND_VALUES_SQL})
+SELECT channel, COUNT(*) AS n, AVG(v) AS mean, STDDEV_POP(v) AS std, quantile_cont(v, 0.5) AS median,
+       MIN(v) AS min, MAX(v) AS max, quantile_cont(v, 0.005) AS p00_5, quantile_cont(v, 0.995) AS p99_5
+FROM fg GROUP BY channel
+"""
+
+CROP_RATIO_MEDIAN_SQL = """
+WITH nz AS (SELECT * FROM image_pixels WHERE value <> 0 AND NOT lower(CAST(value AS VARCHAR)) LIKE '%nan'),
+     b AS (SELECT case_id, (MAX(z) - MIN(z) + 1) * (MAX(y) - MIN(y) + 1) * (MAX(x) - MIN(x) + 1) AS kept
+           FROM nz GROUP BY case_id),
+     sh AS (SELECT case_id, COUNT(DISTINCT z) * (MAX(y) + 1) * (MAX(x) + 1) AS total
+            FROM image_pixels GROUP BY case_id),
+     r AS (SELECT CAST(COALESCE(b.kept, 0) AS DOUBLE) / sh.total AS ratio FROM sh LEFT JOIN b USING (case_id))
+SELECT quantile_cont(ratio, 0.5) AS median_ratio, COUNT(*) AS n_cases,
+       quantile_cont(ratio, 0.5) < 0.75 AS use_mask_for_norm
+FROM r
+"""
+
+AXIS_ORDER_SQL = """
+WITH s AS (SELECT DISTINCT case_id, spacing FROM case_geometry
+           WHERE file_role = 'image' AND len(spacing) = 3),
+     w AS (SELECT case_id, list_position(spacing, list_max(spacing)) - 1 AS worst FROM s),
+     o AS (SELECT case_id, list_concat([worst], list_filter([0, 1, 2], lambda i: i <> worst)) AS ord FROM w)
+SELECT case_id, CAST(ord AS INT[]) AS "order",
+       CAST(list_transform([0, 1, 2], lambda i: list_position(ord, i) - 1) AS INT[]) AS inverse
+FROM o
+"""
+
+SLICE_MOST_FOREGROUND_SQL = """
+WITH l AS (SELECT case_id, z, CASE WHEN b > 0 THEN 3 WHEN g > 0 THEN 2 WHEN r > 0 THEN 1 ELSE 0 END AS label
+           FROM mask_pixels),
+     pz AS (SELECT case_id, z, SUM(CAST(label > 0 AS BIGINT)) AS fg, SUM(CAST(label = 1 AS BIGINT)) AS n1,
+                   SUM(CAST(label = 2 AS BIGINT)) AS n2, SUM(CAST(label = 3 AS BIGINT)) AS n3
+            FROM l GROUP BY case_id, z),
+     t AS (SELECT case_id, SUM(n1) AS t1, SUM(n2) AS t2, SUM(n3) AS t3 FROM pz GROUP BY case_id),
+     sc AS (SELECT pz.*, (COALESCE(n1 / NULLIF(t1, 0), 0) + COALESCE(n2 / NULLIF(t2, 0), 0)
+                          + COALESCE(n3 / NULLIF(t3, 0), 0))
+                         / NULLIF(CAST(t1 > 0 AS INT) + CAST(t2 > 0 AS INT) + CAST(t3 > 0 AS INT), 0) AS score
+            FROM pz JOIN t USING (case_id)),
+     r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY case_id ORDER BY fg DESC, z) AS r1,
+                  ROW_NUMBER() OVER (PARTITION BY case_id ORDER BY score DESC NULLS LAST, z) AS r2
+           FROM sc)
+SELECT a.case_id, a.z, a.fg, b.z AS z_balanced
+FROM r a JOIN r b ON a.case_id = b.case_id AND a.r1 = 1 AND b.r2 = 1
+"""
