@@ -67,8 +67,8 @@ def stratified_kfold(labelled: DataFrame, unlabelled: DataFrame, key: str, strat
     lab = val_fold.select(key, "_vf", F.explode(_folds(k)).alias("fold")).select(
         F.col("fold").cast("int").alias("fold"), key,
         F.when(F.col("fold") == F.col("_vf"), F.lit("val")).otherwise(F.lit("train")).alias("role"))
-    unl = unlabelled.select(key).distinct().select(F.explode(_folds(k)).cast("int").alias("fold"), key,
-                                                   F.lit("train").alias("role"))
+    unl = (unlabelled.select(key).distinct().select(F.explode(_folds(k)).alias("fold"), key)
+           .select(F.col("fold").cast("int").alias("fold"), key, F.lit("train").alias("role")))
     return lab.unionByName(unl)
 
 

@@ -107,7 +107,7 @@ def test_integrity_finds_seeded_defects(spark):
                 img.append((case, 0, 0, y, x, v))
     img += [(5, 1, 0, y, x, 1.0) for y in range(3) for x in range(4)]   # two channels
     mask = [(c, 0, y, x, 9, 0, 0) for c in (1, 3, 4, 5) for y in range(3) for x in range(4 if c != 4 else 5)]
-    eye = [1.0, 0, 0, 0, 1.0, 0, 0, 0, 1.0]
+    eye = [1.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0, 1.0]
     geo = []
     for c in (1, 2, 3, 4, 5):
         geo.append((c, "image", [999.0, 1.0, 1.0], [0.0, 0.0, 0.0], eye))
