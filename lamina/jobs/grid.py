@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lamina.functions.columns import argmax_index
 from lamina.jobs.defaults import probability_runs
-from lamina.operators import grid, normalize, resample
+from lamina.operators import export, grid, normalize, resample
 from lamina.plans import configs, fingerprint
 from lamina.sources.tables import Tables
 
@@ -215,3 +215,43 @@ def tta_merge(spark: SparkSession, root: str) -> DataFrame:
         mirrored = mirrored.unionByName(p)
     merged = grid.tta_merge(mirrored)
     return merged.select("case_id", "z", "y", "x", "probs", "n", argmax_index("probs").alias("label"))
+
+
+def _export_inputs(t: Tables):
+    """Predictions of the first run that saved probabilities, brought to the
+    preprocessed grid the way the network saw the case: permuted so the
+    coarsest axis comes first, cropped to the non-zero box of the image, and
+    resampled to the plan spacing.  Returns the pieces the export needs."""
+    run = probability_runs(t.model_runs)[0]
+    pred = (t.pred_pixels.where((F.col("run_id") == run) & (F.col("split") == "validation")
+                                & F.col("probs").isNotNull())
+            .select("case_id", "z", "y", "x", "probs"))
+    orders = fingerprint.axis_order(t.case_geometry)
+    img = export.permute_axes(t.image_pixels.select("case_id", "channel", "z", "y", "x", "value"), orders)
+    box = grid.nonzero_bbox(img).where(F.col("z0").isNotNull())
+    permuted = export.permute_axes(pred, orders)
+    in_box = ((F.col("z") >= F.col("z0")) & (F.col("z") < F.col("z1")) & (F.col("y") >= F.col("y0"))
+              & (F.col("y") < F.col("y1")) & (F.col("x") >= F.col("x0")) & (F.col("x") < F.col("x1")))
+    cropped = (permuted.join(box, "case_id").where(in_box)
+               .select("case_id", (F.col("z") - F.col("z0")).alias("z"), (F.col("y") - F.col("y0")).alias("y"),
+                       (F.col("x") - F.col("x0")).alias("x"), "probs"))
+    values = export.head_values(cropped)
+    crop_shape = fingerprint.case_shapes(cropped).select("case_id", F.col("shape").alias("new_shape"))
+    target = spacing_3d(plan_props(t))
+    sp = (fingerprint.image_spacing(t.case_geometry).join(orders, "case_id")
+          .select("case_id", F.transform("order", lambda i: F.col("spacing")[i]).alias("spacing")))
+    pre_shape = crop_shape.join(sp, "case_id").select("case_id", F.array(*[
+        (F.col("new_shape")[i] if target[i] is None else
+         F.bround(F.col("spacing")[i] / F.lit(target[i]) * F.col("new_shape")[i], 0)).cast("int")
+        for i in range(3)]).alias("new_shape"))
+    pre = resample.resample_linear(values, resample.grid_shapes(values, pre_shape), keys=("head",))
+    full_grid = permuted.select("case_id", "z", "y", "x")
+    inverse = orders.select("case_id", F.col("inverse").alias("order"))
+    return pre, crop_shape, box, full_grid, inverse
+
+
+def export_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Label maps in the original geometry from probabilities on the
+    preprocessed grid: resample back, decide, uncrop, undo the permutation."""
+    pre, crop_shape, box, full_grid, inverse = _export_inputs(Tables(spark, root))
+    return export.export_chain(pre, crop_shape, box, full_grid, inverse)

@@ -27,8 +27,12 @@ LOG_KEY = ["run_id", "key", "epoch"]
 
 
 def current_log(epoch_log: DataFrame) -> DataFrame:
-    """Latest write per (run_id, key, epoch) with first write time and write count."""
-    latest = F.max_by(F.struct("value", "values"), "logged_at")
+    """Latest write per (run_id, key, epoch) with first write time and write count.
+
+    Writes with the same time should be copies; when they are not, the one
+    holding a value wins, then the larger value, so the choice is repeatable."""
+    order = F.struct("logged_at", F.col("value").isNotNull(), F.col("values").isNotNull(), "value")
+    latest = F.max_by(F.struct("value", "values"), order)
     return (epoch_log.groupBy(*LOG_KEY)
             .agg(latest.alias("_w"), F.max("logged_at").alias("logged_at"),
                  F.min("logged_at").alias("first_logged_at"), F.count(F.lit(1)).alias("n_writes"))
@@ -56,7 +60,8 @@ def _blocked(series: DataFrame) -> DataFrame:
 
 def ema(series: DataFrame, decay: float = EMA_DECAY) -> DataFrame:
     """Moving average over (run_id, epoch, v) in epoch order: the first value,
-    then decay * previous + (1 - decay) * v.  A NaN makes the rest NaN.
+    then decay * previous + (1 - decay) * v.  A NaN makes the rest NaN, a
+    missing value (NULL) makes the rest NULL.
 
     Closed form: ema_t = sum_k c_k decay^(t-k) v_k with c_0 = 1, else 1 - decay.
     Inside a block the weights are scaled to the block start (no overflow);
@@ -82,12 +87,16 @@ def ema(series: DataFrame, decay: float = EMA_DECAY) -> DataFrame:
              .groupBy(targets["run_id"], "tblk")
              .agg(F.sum(F.pow(F.lit(d), (F.col("tstart") - F.col("end_pos")).cast("double")) * F.col("end_local"))
                   .alias("carry")))
-    first_nan = (b.where(F.isnan("v")).groupBy("run_id").agg(F.min("gpos").alias("nan_pos")))
+    first_bad = (b.groupBy("run_id")
+                 .agg(F.min(F.when(F.isnan("v"), F.col("gpos"))).alias("nan_pos"),
+                      F.min(F.when(F.col("v").isNull(), F.col("gpos"))).alias("null_pos")))
     out = (b.join(carry.withColumnRenamed("tblk", "blk"), ["run_id", "blk"], "left")
-           .join(first_nan, "run_id", "left"))
+           .join(first_bad, "run_id", "left"))
     value = F.col("local") + F.pow(F.lit(d), F.col("lpos").cast("double")) * F.coalesce("carry", F.lit(0.0))
-    value = F.when(F.col("nan_pos").isNotNull() & (F.col("gpos") >= F.col("nan_pos")),
-                   F.lit(float("nan"))).otherwise(value)
+    # a missing value leaves the average unknown from then on, a NaN makes it NaN
+    value = (F.when(F.col("null_pos").isNotNull() & (F.col("gpos") >= F.col("null_pos")), F.lit(None).cast("double"))
+             .when(F.col("nan_pos").isNotNull() & (F.col("gpos") >= F.col("nan_pos")), F.lit(float("nan")))
+             .otherwise(value))
     return out.select("run_id", "epoch", value.alias("ema"))
 
 
@@ -113,13 +122,14 @@ def best_checkpoint(ema_rows: DataFrame) -> DataFrame:
 
 
 def epoch_durations(log: DataFrame) -> DataFrame:
-    """Seconds per (run_id, epoch) having both a start and an end time."""
+    """Seconds per (run_id, epoch) having both a start and an end entry (NULL
+    seconds when one of them holds no value)."""
     t = log.where(F.col("key").isin("epoch_start_timestamps", "epoch_end_timestamps"))
     per = t.groupBy("run_id", "epoch").agg(
         F.max(F.when(F.col("key") == "epoch_start_timestamps", F.col("value"))).alias("start"),
         F.max(F.when(F.col("key") == "epoch_end_timestamps", F.col("value"))).alias("end"),
-        F.count(F.when(F.col("key") == "epoch_start_timestamps", F.col("value"))).alias("_ns"),
-        F.count(F.when(F.col("key") == "epoch_end_timestamps", F.col("value"))).alias("_ne"))
+        F.count(F.when(F.col("key") == "epoch_start_timestamps", F.lit(1))).alias("_ns"),
+        F.count(F.when(F.col("key") == "epoch_end_timestamps", F.lit(1))).alias("_ne"))
     return (per.where((F.col("_ns") > 0) & (F.col("_ne") > 0))
             .select("run_id", "epoch", (F.col("end") - F.col("start")).alias("seconds"), "end"))
 
@@ -165,9 +175,11 @@ def hourly_epochs(durations: DataFrame) -> DataFrame:
 
 # DuckDB statements of what the log operators return, over the tables as views.
 CURRENT_LOG_SQL = """
-SELECT run_id, key, epoch, arg_max(value, logged_at) AS value, arg_max("values", logged_at) AS "values",
-       max(logged_at) AS logged_at, min(logged_at) AS first_logged_at, count(*) AS n_writes
-FROM epoch_log GROUP BY run_id, key, epoch
+SELECT run_id, key, epoch, w.value AS value, w."values" AS "values", logged_at, first_logged_at, n_writes
+FROM (SELECT run_id, key, epoch, arg_max({'value': value, 'values': "values"},
+                     {'t': logged_at, 'a': value IS NOT NULL, 'b': "values" IS NOT NULL, 'v': value}) AS w,
+             max(logged_at) AS logged_at, min(logged_at) AS first_logged_at, count(*) AS n_writes
+      FROM epoch_log GROUP BY run_id, key, epoch)
 """
 
 EMA_SQL = f"""
