@@ -255,3 +255,19 @@ def export_chain(spark: SparkSession, root: str) -> DataFrame:
     preprocessed grid: resample back, decide, uncrop, undo the permutation."""
     pre, crop_shape, box, full_grid, inverse = _export_inputs(Tables(spark, root))
     return export.export_chain(pre, crop_shape, box, full_grid, inverse)
+
+
+def label_pyramid(spark: SparkSession, root: str, scales=(1.0, 0.5, 0.25)) -> DataFrame:
+    """Reference label maps at the deep-supervision scales of a 2-D plan."""
+    return resample.label_pyramid(resample.mask_labels(Tables(spark, root).mask_pixels), list(scales))
+
+
+def resample_separate_axis(spark: SparkSession, root: str) -> DataFrame:
+    """Every image resampled to the plan spacing, with the coarse axis of an
+    anisotropic case resampled by nearest neighbour."""
+    t = Tables(spark, root)
+    px = t.image_pixels
+    shapes = resample.grid_shapes(px, _plan_shapes(t, px))
+    target = [v if v is not None else 1.0 for v in spacing_3d(plan_props(t))]
+    decisions = fingerprint.separate_axis_decision(t.case_geometry, target)
+    return resample.resample_separate_axis(px, shapes, decisions)

@@ -91,3 +91,11 @@ def region_threshold_label(spark: SparkSession, root: str) -> DataFrame:
 def label_inventory(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return lb.label_inventory(lb.rgb_to_label(t.mask_pixels), lb.load_descriptor(t.label_dict, SKIN_DATASET))
+
+
+def merge_binary_masks(spark: SparkSession, root: str) -> DataFrame:
+    """Label maps rebuilt from one binary mask per class: the first run's
+    maps split by class name and merged back (class ids by sorted name)."""
+    t = Tables(spark, root)
+    masks = lb.split_binary_masks(_run_pixels(t), lb.load_descriptor(t.label_dict, SKIN_DATASET))
+    return lb.merge_binary_masks(masks)

@@ -144,6 +144,20 @@ def split_binary_masks(pixels: DataFrame, descriptor: LabelDescriptor) -> DataFr
                     (F.col("label") == F.col("c.class_label")).cast("int").alias("value")))
 
 
+def merge_binary_masks(masks: DataFrame) -> DataFrame:
+    """One binary mask per class name -> one label map.  Class ids follow the
+    sorted class names (first name = 1); where masks overlap the later class
+    wins.  Pixels covered by no mask are background.
+
+    ``masks``: (case_id, z, y, x, class_name, value) with value 0/1."""
+    ids = F.dense_rank().over(Window.orderBy("class_name"))
+    names = masks.select("class_name").distinct().withColumn("class_id", ids.cast("int"))
+    # one row per class name: a handful of rows, safe to broadcast
+    return (masks.join(F.broadcast(names), "class_name")
+            .groupBy("case_id", "z", "y", "x")
+            .agg(F.max(F.when(F.col("value") > 0, F.col("class_id")).otherwise(F.lit(0))).alias("label")))
+
+
 def one_hot(labels: DataFrame, descriptor: LabelDescriptor) -> DataFrame:
     """Indicator array over the descriptor's plain labels (ascending, ignore excluded)."""
     lab = int_array(descriptor.plain_labels)

@@ -4,9 +4,9 @@ import random
 from collections import deque
 
 import pytest
-from pyspark.sql import functions as F
 
 from lamina.operators import components as cc
+from lamina.operators import labels as lb
 
 
 def bfs_components(pixels, connectivity="full", per_label=True):
@@ -110,3 +110,29 @@ def test_component_sizes_flags_small(spark):
     out = {(r["case_id"], r["size"]): r["small"] for r in cc.component_sizes(df, share=0.5).collect()}
     # mean size of label 1 over the run: (10 + 1 + 9) / 3
     assert out == {(1, 10): False, (1, 1): True, (2, 9): False}
+
+
+def test_small_component_filter_keeps_large_and_fills_holes(spark):
+    rows = []
+    for y in range(12):
+        for x in range(12):
+            ring = 1 <= y <= 8 and 1 <= x <= 8 and not (3 <= y <= 5 and 3 <= x <= 5)
+            lab = 1 if ring else 0
+            if (y, x) == (10, 10):
+                lab = 1          # a lone pixel: removed
+            if (y, x) == (4, 4):
+                lab = 2          # another label inside the ring: filled with the kept label
+            rows.append((1, 0, y, x, lab))
+    df = spark.createDataFrame(rows, "case_id BIGINT, z INT, y INT, x INT, label INT")
+    out = {(r["y"], r["x"]): r["label"] for r in cc.small_component_filter(df, 1, min_size=10).collect()}
+    assert out[(10, 10)] == 0
+    assert all(out[(y, x)] == 1 for y in range(3, 6) for x in range(3, 6))
+    assert out[(0, 0)] == 0 and out[(1, 1)] == 1 and len(out) == 144
+
+
+def test_merge_binary_masks_round_trip(spark):
+    rows = random_labels(11, cases=2, ny=5, nx=6)
+    df = spark.createDataFrame(rows, "case_id BIGINT, z INT, y INT, x INT, label INT")
+    descriptor = lb.LabelDescriptor("d", {"background": 0, "a_first": 1, "b_second": 2, "c_third": 3})
+    merged = lb.merge_binary_masks(lb.split_binary_masks(df, descriptor))
+    assert sorted(map(tuple, merged.select("case_id", "z", "y", "x", "label").collect())) == sorted(rows)

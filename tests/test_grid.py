@@ -195,3 +195,36 @@ def test_resample_labels_later_class_wins(spark):
     got = np.zeros(new, dtype=int)
     got[out.z, out.y, out.x] = out.label
     assert (got == exp).all()
+
+
+def test_label_pyramid_scale_one_is_identity(spark):
+    lab = np.array([[0, 1, 1, 2], [0, 1, 3, 3], [2, 2, 3, 3], [0, 0, 1, 1]])
+    rows = [(1, 0, y, x, int(lab[y, x])) for y in range(4) for x in range(4)]
+    df = spark.createDataFrame(rows, "case_id BIGINT, z INT, y INT, x INT, label INT")
+    out = resample.label_pyramid(df, [1.0, 0.5]).toPandas()
+    full = out[out.scale == 0]
+    got = np.zeros((4, 4), dtype=int)
+    got[full.y, full.x] = full.label
+    assert (got == lab).all()
+    half = out[out.scale == 1]
+    assert len(half) == 4
+    exp = np.zeros((1, 2, 2), dtype=int)
+    for c in (1, 2, 3):
+        exp[brute_linear((lab == c)[None].astype(float), (1, 2, 2)) > 0.5] = c
+    got = np.zeros((1, 2, 2), dtype=int)
+    got[half.z, half.y, half.x] = half.label
+    assert (got == exp).all()
+
+
+def test_separate_axis_is_nearest_along_that_axis(spark):
+    rng = np.random.default_rng(1)
+    arr = rng.integers(0, 9, size=(4, 3, 5)).astype(float)
+    px = spark.createDataFrame(image_rows(1, arr), IMG).withColumn("value", F.col("value").cast("double"))
+    new = (7, 3, 5)
+    sh = _shapes(spark, px, new)
+    dec = spark.createDataFrame([(1, 0)], "case_id BIGINT, axis INT")
+    out = resample.resample_separate_axis(px, sh, dec).toPandas()
+    got = np.zeros(new)
+    got[out.z, out.y, out.x] = out.value
+    # in-plane shape unchanged, so only the nearest pick along z remains
+    assert np.allclose(got, brute_nearest(arr, new))
