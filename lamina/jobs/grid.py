@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamina.functions.columns import argmax_index
-from lamina.jobs.defaults import probability_runs
+from lamina.jobs.defaults import SKIN_DATASET, probability_runs
+from lamina.operators.labels import load_descriptor
 from lamina.operators import export, grid, normalize, resample
 from lamina.plans import configs, fingerprint
 from lamina.sources.tables import Tables
@@ -171,6 +172,11 @@ def gaussian_weights(spark: SparkSession, root: str) -> DataFrame:
     return grid.gaussian_weights(patches)
 
 
+def _n_heads(t: Tables) -> int:
+    """Output heads of the skin descriptor (one per plain label)."""
+    return len(load_descriptor(t.label_dict, SKIN_DATASET).plain_labels)
+
+
 def _window_logits(t: Tables, patch: list[int]) -> DataFrame:
     """Window-wise logits of the validation cases: every fold run that saved
     probabilities predicts every window; its log-probabilities are the
@@ -190,7 +196,7 @@ def blend_windows(spark: SparkSession, root: str) -> DataFrame:
     the label the blended logits decide."""
     t = Tables(spark, root)
     patch = patch_3d(plan_props(t))
-    blended = grid.blend_windows(_window_logits(t, patch), patch)
+    blended = grid.blend_windows(_window_logits(t, patch), patch, _n_heads(t))
     return blended.select("case_id", "z", "y", "x", "logits", argmax_index("logits").alias("label"))
 
 
@@ -213,7 +219,7 @@ def tta_merge(spark: SparkSession, root: str) -> DataFrame:
     mirrored = parts[0]
     for p in parts[1:]:
         mirrored = mirrored.unionByName(p)
-    merged = grid.tta_merge(mirrored)
+    merged = grid.tta_merge(mirrored, _n_heads(t))
     return merged.select("case_id", "z", "y", "x", "probs", "n", argmax_index("probs").alias("label"))
 
 

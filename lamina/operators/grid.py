@@ -250,52 +250,47 @@ def gaussian_weights(patches: DataFrame, sigma_scale: float = 1.0 / 8, peak: flo
     return out
 
 
-def _covers(pos: Column, t: int):
-    return lambda s: (s <= pos) & (pos < s + t)
-
-
-def _scaled(w: Column):
-    return lambda v: v * w
+def window_maps(steps: DataFrame, patch: Sequence[int]) -> DataFrame:
+    """Per case and axis, every (position, window start, offset in window)
+    triple: the windows covering each position.  Built from the window starts
+    alone, so it has about overlap x extent rows per case and axis."""
+    sizes = F.create_map(*[e for i, t in enumerate(patch) for e in (F.lit(i), F.lit(int(t)))])
+    return (steps.select("case_id", "axis", "start", sizes[F.col("axis")].alias("_t"))
+            .select("case_id", "axis", "start", F.explode(F.sequence(F.lit(0), F.col("_t") - 1)).alias("offset"))
+            .select("case_id", "axis", (F.col("start") + F.col("offset")).alias("pos"), "start", "offset"))
 
 
 def covering_windows(pixels: DataFrame, steps: DataFrame, patch: Sequence[int]) -> DataFrame:
     """Every (pixel, window) pair where the window covers the pixel, with the
-    pixel's offset inside the window.
-
-    The starts of each case are gathered per axis into a short array (one
-    row per case), so each pixel needs one join on ``case_id`` and a filter
-    of that array; the fan-out is the overlap of the windows, not their count."""
-    starts = (steps.groupBy("case_id")
-              .agg(*[F.sort_array(F.collect_list(F.when(F.col("axis") == i, F.col("start")))).alias(f"s{a}")
-                     for i, a in enumerate(AXES)]))
+    pixel's offset inside the window (columns w*, o*).
+
+    One equi-join per axis on (case_id, position) with the small window map;
+    the fan-out is the overlap of the windows, not their count."""
+    maps = window_maps(steps, patch)
     zmin = pixels.groupBy("case_id").agg(F.min("z").alias("_z0"))
-    out = pixels.join(starts, "case_id").join(zmin, "case_id")
-    local = {"z": F.col("z") - F.col("_z0"), "y": F.col("y"), "x": F.col("x")}
-    for a, t in zip(AXES, patch):
-        pos = local[a]
-        out = (out.withColumn(f"w{a}", F.explode(F.filter(F.col(f"s{a}"), _covers(pos, int(t)))))
-               .withColumn(f"o{a}", pos - F.col(f"w{a}")))
-    return out.drop("sz", "sy", "sx", "_z0")
+    out = pixels.join(zmin, "case_id").withColumn("_pz", F.col("z") - F.col("_z0"))
+    local = {"z": "_pz", "y": "y", "x": "x"}
+    for i, a in enumerate(AXES):
+        m = maps.where(F.col("axis") == i).select("case_id", F.col("pos").alias(local[a]),
+                                                  F.col("start").alias(f"w{a}"), F.col("offset").alias(f"o{a}"))
+        out = out.join(m, ["case_id", local[a]])
+    return out.drop("_z0", "_pz")
 
 
-def blend_windows(window_logits: DataFrame, patch: Sequence[int], keys: Sequence[str] = ("case_id",),
+def blend_windows(window_logits: DataFrame, patch: Sequence[int], n_heads: int, keys: Sequence[str] = ("case_id",),
                   sigma_scale: float = 1.0 / 8) -> DataFrame:
     """Blend overlapping window logits: sum of weight * logits over all
     windows covering a pixel, divided by the sum of the weights.
 
     ``window_logits`` has keys, z, y, x, oz, oy, ox (offset inside the window)
-    and ``logits`` ARRAY<DOUBLE>; heads stay one array, so the aggregate is one
-    array-valued sum per pixel (``zip_with`` inside ``aggregate``)."""
+    and ``logits`` ARRAY<DOUBLE> of ``n_heads``; each head is one plain sum in
+    the aggregation (map-side partial sums, generated code)."""
     w = gaussian_weight([F.col("oz"), F.col("oy"), F.col("ox")], patch, sigma_scale)
-    weighted = window_logits.select(*keys, "z", "y", "x", w.alias("w"),
-                                    F.transform("logits", _scaled(w)).alias("wl"))
-    summed = weighted.groupBy(*keys, "z", "y", "x").agg(
-        F.sum("w").alias("wsum"), F.collect_list("wl").alias("parts"))
-    n = F.size(F.col("parts")[0])
-    total = F.aggregate("parts", F.array_repeat(F.lit(0.0), n),
-                        lambda acc, p: F.zip_with(acc, p, lambda a, b: a + b))
-    return summed.select(*keys, "z", "y", "x",
-                         F.transform(total, lambda s: s / F.col("wsum")).alias("logits"))
+    weighted = window_logits.select(*keys, "z", "y", "x", w.alias("w"), "logits")
+    sums = [F.sum(F.col("w") * F.col("logits")[h]).alias(f"_s{h}") for h in range(n_heads)]
+    agg = weighted.groupBy(*keys, "z", "y", "x").agg(F.sum("w").alias("_wsum"), *sums)
+    return agg.select(*keys, "z", "y", "x",
+                      F.array(*[F.col(f"_s{h}") / F.col("_wsum") for h in range(n_heads)]).alias("logits"))
 
 
 def mirror_subsets(axes: Sequence[str]) -> list[tuple[str, ...]]:
@@ -307,7 +302,7 @@ def mirror_subsets(axes: Sequence[str]) -> list[tuple[str, ...]]:
     return out
 
 
-def tta_merge(mirrored: DataFrame, keys: Sequence[str] = ("case_id",)) -> DataFrame:
+def tta_merge(mirrored: DataFrame, n_heads: int, keys: Sequence[str] = ("case_id",)) -> DataFrame:
     """Mean over mirrors of predictions made on mirrored inputs.
 
     ``mirrored`` holds keys, ``mirror`` (ARRAY<STRING> of flipped axes), z, y,
@@ -320,11 +315,10 @@ def tta_merge(mirrored: DataFrame, keys: Sequence[str] = ("case_id",)) -> DataFr
         F.when(F.array_contains("mirror", "z"), F.col("_zmin") + F.col("_zmax") - F.col("z")).otherwise(F.col("z")).alias("z"),
         F.when(F.array_contains("mirror", "y"), F.col("_ymax") - F.col("y")).otherwise(F.col("y")).alias("y"),
         F.when(F.array_contains("mirror", "x"), F.col("_xmax") - F.col("x")).otherwise(F.col("x")).alias("x"))
-    agg = back.groupBy(*keys, "z", "y", "x").agg(F.count(F.lit(1)).alias("n"), F.collect_list("probs").alias("parts"))
-    n_heads = F.size(F.col("parts")[0])
-    total = F.aggregate("parts", F.array_repeat(F.lit(0.0), n_heads),
-                        lambda acc, p: F.zip_with(acc, p, lambda a, b: a + b.cast("double")))
-    return agg.select(*keys, "z", "y", "x", F.transform(total, lambda s: s / F.col("n")).alias("probs"), "n")
+    sums = [F.sum(F.col("probs")[h].cast("double")).alias(f"_s{h}") for h in range(n_heads)]
+    agg = back.groupBy(*keys, "z", "y", "x").agg(F.count(F.lit(1)).alias("n"), *sums)
+    return agg.select(*keys, "z", "y", "x",
+                      F.array(*[F.col(f"_s{h}") / F.col("n") for h in range(n_heads)]).alias("probs"), "n")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) of the

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from lamina.session import checkpointed
 
 
+CUT_EVERY = 8
+
+
 class Resolved(NamedTuple):
     props: DataFrame     # plans, name, prop, value, source
     rejects: DataFrame   # plans, name, reason
@@ -33,7 +36,7 @@ def ancestors(plan_configs: DataFrame, max_depth: int = 1000) -> DataFrame:
                        F.col("inherits_from").alias("next"), F.lit(False).alias("done"), F.lit(None).cast("string").alias("status"))
     frontier = chain
     seen = chain
-    for _ in range(max_depth):
+    for depth in range(max_depth):
         open_ = frontier.where(~F.col("done") & F.col("next").isNotNull())
         if open_.limit(1).count() == 0:
             break
@@ -48,9 +51,12 @@ def ancestors(plan_configs: DataFrame, max_depth: int = 1000) -> DataFrame:
             (F.col("again").isNotNull() | F.col("exists").isNull()).alias("done"),
             F.when(F.col("exists").isNull(), F.lit("missing_parent"))
             .when(F.col("again").isNotNull(), F.lit("cycle")).alias("status"))
-        step = checkpointed(step)
-        seen = checkpointed(seen.unionByName(step))
-        frontier = step
+        seen = seen.unionByName(step).cache()
+        frontier = step.cache()
+        if (depth + 1) % CUT_EVERY == 0:
+            # chains are a few levels deep; cut the lineage only for long ones
+            frontier = checkpointed(frontier, "plans-chain")
+            seen = checkpointed(seen, "plans-chain")
     bad = (seen.where(F.col("status").isNotNull()).groupBy("plans", "name")
            .agg(F.min("status").alias("chain_status")))
     return (seen.where(F.col("status").isNull()).drop("status")

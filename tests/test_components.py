@@ -136,3 +136,18 @@ def test_merge_binary_masks_round_trip(spark):
     descriptor = lb.LabelDescriptor("d", {"background": 0, "a_first": 1, "b_second": 2, "c_third": 3})
     merged = lb.merge_binary_masks(lb.split_binary_masks(df, descriptor))
     assert sorted(map(tuple, merged.select("case_id", "z", "y", "x", "label").collect())) == sorted(rows)
+
+
+@pytest.mark.parametrize("band_rows,connectivity,small", [(1, "full", True), (3, "full", False), (2, "face", True),
+                                                        (2, "face", False)])
+def test_band_borders_are_stitched(spark, monkeypatch, band_rows, connectivity, small):
+    if not small:
+        # force the distributed propagation rounds
+        monkeypatch.setattr(cc, "SMALL_GRAPH_EDGES", 0)
+    rows = random_labels(5, cases=2, nz=2, ny=10, nx=9, p_fg=0.6)
+    df = spark.createDataFrame(rows, "case_id BIGINT, z INT, y INT, x INT, label INT")
+    fg = df.where("label > 0")
+    got = {(r["case_id"], r["z"], r["y"], r["x"]): (r["component"], r["size"])
+           for r in cc.label_components(fg, ["case_id", "label"], connectivity, band_rows).collect()}
+    want = bfs_components({(c, z, y, x): lab for c, z, y, x, lab in rows if lab > 0}, connectivity)
+    assert got == want

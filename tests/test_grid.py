@@ -110,7 +110,7 @@ def test_blend_of_equal_windows_is_identity(spark):
     steps = grid.tile_steps(px, patch, 0.5)
     cov = grid.covering_windows(px, steps, patch)
     assert cov.groupBy("y", "x").count().where("count < 1").count() == 0
-    out = {(r["y"], r["x"]): list(r["logits"]) for r in grid.blend_windows(cov, patch).collect()}
+    out = {(r["y"], r["x"]): list(r["logits"]) for r in grid.blend_windows(cov, patch, 2).collect()}
     assert len(out) == 42
     for (y, x), v in out.items():
         assert np.allclose(v, [y, x])
@@ -126,7 +126,7 @@ def test_tta_merge_flips_back(spark):
     allm = parts[0]
     for p in parts[1:]:
         allm = allm.unionByName(p)
-    out = {(r["y"], r["x"]): (list(r["probs"]), r["n"]) for r in grid.tta_merge(allm).collect()}
+    out = {(r["y"], r["x"]): (list(r["probs"]), r["n"]) for r in grid.tta_merge(allm, 2).collect()}
     for y in range(2):
         for x in range(3):
             assert out[(y, x)] == ([float(y * 3 + x), 1.0], 4)
