@@ -225,3 +225,64 @@ def topk_hard_mean(pred_pixels: DataFrame, mask_pixels: DataFrame, k: float = 10
                    .alias("topk_ce")))
     return (runs.join(res, "run_id", "left")
             .select("run_id", "topk_ce", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+
+
+# Reference SQL (DuckDB dialect) of the evaluation jobs with their defaults
+# (ignore label 4 of the skin descriptor).
+_JOINED_SQL = """
+SELECT p.run_id, p.split, p.case_id, p.label AS pred,
+       CASE WHEN m.b > 0 THEN 3 WHEN m.g > 0 THEN 2 WHEN m.r > 0 THEN 1 ELSE 0 END AS ref
+FROM pred_pixels p JOIN mask_pixels m ON m.case_id = p.case_id AND m.z = p.z AND m.y = p.y AND m.x = p.x
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+WITH j AS (SELECT * FROM ({_JOINED_SQL}) WHERE ref <> 4)
+SELECT run_id, case_id, CAST(l.label AS INT) AS label,
+       SUM(CASE WHEN ref = l.label AND pred = l.label THEN 1 ELSE 0 END) AS tp,
+       SUM(CASE WHEN ref <> l.label AND pred = l.label THEN 1 ELSE 0 END) AS fp,
+       SUM(CASE WHEN ref = l.label AND pred <> l.label THEN 1 ELSE 0 END) AS fn,
+       SUM(CASE WHEN ref <> l.label AND pred <> l.label THEN 1 ELSE 0 END) AS tn
+FROM j, (VALUES (0), (1), (2), (3)) l(label)
+GROUP BY run_id, case_id, l.label
+"""
+
+ALL_RUNS_CASE_METRICS_SQL = f"""
+WITH j AS (SELECT * FROM ({_JOINED_SQL}) WHERE ref <> 4),
+     c AS (SELECT run_id, case_id, CAST(l.label AS INT) AS label,
+                  SUM(CASE WHEN ref = l.label AND pred = l.label THEN 1 ELSE 0 END) AS tp,
+                  SUM(CASE WHEN ref <> l.label AND pred = l.label THEN 1 ELSE 0 END) AS fp,
+                  SUM(CASE WHEN ref = l.label AND pred <> l.label THEN 1 ELSE 0 END) AS fn,
+                  SUM(CASE WHEN ref <> l.label AND pred <> l.label THEN 1 ELSE 0 END) AS tn
+           FROM j, (VALUES (1), (2), (3)) l(label) GROUP BY run_id, case_id, l.label)
+SELECT *, tp + fn AS n_ref, tp + fp AS n_pred,
+       2.0 * tp / NULLIF(2 * tp + fp + fn, 0) AS dice, 1.0 * tp / NULLIF(tp + fp + fn, 0) AS iou
+FROM c
+"""
+
+FIRST_RUN_EVALUATION_SQL = f"""
+WITH j AS (SELECT * FROM ({_JOINED_SQL})
+           WHERE ref <> 4 AND split = 'validation'
+             AND run_id = (SELECT MIN(run_id) FROM model_runs WHERE dataset = 'Dataset801_Skin')),
+     c AS (SELECT case_id, CAST(l.label AS INT) AS label,
+                  SUM(CASE WHEN ref = l.label AND pred = l.label THEN 1 ELSE 0 END) AS tp,
+                  SUM(CASE WHEN ref <> l.label AND pred = l.label THEN 1 ELSE 0 END) AS fp,
+                  SUM(CASE WHEN ref = l.label AND pred <> l.label THEN 1 ELSE 0 END) AS fn,
+                  SUM(CASE WHEN ref <> l.label AND pred <> l.label THEN 1 ELSE 0 END) AS tn
+           FROM j, (VALUES (1), (2), (3)) l(label) GROUP BY case_id, l.label)
+SELECT *, tp + fn AS n_ref, tp + fp AS n_pred,
+       2.0 * tp / NULLIF(2 * tp + fp + fn, 0) AS dice, 1.0 * tp / NULLIF(tp + fp + fn, 0) AS iou
+FROM c
+"""
+
+CLASS_MEANS_SQL = f"""
+SELECT run_id, label, AVG(dice) AS dice, AVG(iou) AS iou, AVG(tp) AS tp, AVG(fp) AS fp, AVG(fn) AS fn,
+       AVG(tn) AS tn, AVG(n_ref) AS n_ref, AVG(n_pred) AS n_pred
+FROM ({ALL_RUNS_CASE_METRICS_SQL}) GROUP BY run_id, label
+"""
+
+FOREGROUND_MEAN_SQL = f"""
+SELECT run_id,
+       CASE WHEN COUNT(dice) = COUNT(*) THEN AVG(dice) END AS dice,
+       CASE WHEN COUNT(iou) = COUNT(*) THEN AVG(iou) END AS iou
+FROM ({CLASS_MEANS_SQL}) WHERE label > 0 GROUP BY run_id
+"""
