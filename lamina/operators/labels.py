@@ -272,3 +272,31 @@ def label_sets(label_dict: DataFrame) -> DataFrame:
 
 def window_first(partition: Sequence[str], order: Sequence) -> Window:
     return Window.partitionBy(*partition).orderBy(*order)
+
+
+# Reference SQL (DuckDB dialect) of the label jobs with their defaults.
+_MASK_LABEL_SQL = "CASE WHEN b > 0 THEN 3 WHEN g > 0 THEN 2 WHEN r > 0 THEN 1 ELSE 0 END"
+
+RGB_TO_LABEL_SQL = f"""
+SELECT case_id, z, y, x, {_MASK_LABEL_SQL} AS label FROM mask_pixels
+"""
+
+ARGMAX_LABEL_SQL = """
+SELECT run_id, case_id, z, y, x, CAST(list_position(probs, list_max(probs)) - 1 AS INT) AS label
+FROM pred_pixels WHERE probs IS NOT NULL
+"""
+
+SKIN_ONE_HOT_SQL = f"""
+WITH d AS (SELECT list_sort(list(DISTINCT label)) AS labs FROM label_dict
+           WHERE dataset = 'Dataset801_Skin' AND label IS NOT NULL AND name <> 'ignore'),
+     l AS (SELECT case_id, z, y, x, {_MASK_LABEL_SQL} AS label FROM mask_pixels)
+SELECT case_id, z, y, x, list_transform(d.labs, lambda v: CAST(label = v AS INT)) AS onehot FROM l, d
+"""
+
+SKIN_LABEL_INVENTORY_SQL = f"""
+WITH a AS (SELECT list(DISTINCT v) AS al FROM (
+             SELECT label AS v FROM label_dict WHERE dataset = 'Dataset801_Skin' AND label IS NOT NULL
+             UNION ALL SELECT unnest(members) FROM label_dict WHERE dataset = 'Dataset801_Skin')),
+     l AS (SELECT case_id, list_sort(list(DISTINCT {_MASK_LABEL_SQL})) AS labels FROM mask_pixels GROUP BY case_id)
+SELECT case_id, labels, list_filter(labels, lambda v: NOT list_contains(a.al, v)) AS unexpected FROM l, a
+"""
