@@ -100,3 +100,46 @@ def model_path_parse(model_runs: DataFrame) -> DataFrame:
 def case_id_from_name(name: F.Column) -> F.Column:
     """'lcoct_<12 digits>' (optionally with _XXXX and an ending) -> BIGINT id."""
     return F.regexp_extract(name, r"lcoct_(\d{12})", 1).cast("bigint")
+
+
+# Reference SQL (DuckDB dialect) of the listing jobs for Dataset801_Skin.
+_IMG_RX = r"^raw/Dataset801_Skin/images(Tr|Ts)/([^/]+)_(\d{4})\.nii\.gz$"
+_LAB_RX = r"^raw/Dataset801_Skin/labels(Tr|Ts)/([^/]+)\.nii\.gz$"
+
+SKIN_CASE_CATALOG_SQL = f"""
+WITH i AS (SELECT regexp_extract(path, '{_IMG_RX}', 1) AS s, regexp_extract(path, '{_IMG_RX}', 2) AS "case",
+                  CAST(regexp_extract(path, '{_IMG_RX}', 3) AS INT) AS channel, path
+           FROM case_files WHERE regexp_matches(path, '{_IMG_RX}')),
+     l AS (SELECT regexp_extract(path, '{_LAB_RX}', 1) AS s, regexp_extract(path, '{_LAB_RX}', 2) AS "case", path
+           FROM case_files WHERE regexp_matches(path, '{_LAB_RX}')),
+     g AS (SELECT s, "case", list_sort(list(DISTINCT channel)) AS channels, list_sort(list(path)) AS image_files
+           FROM i WHERE NOT starts_with("case", '._') GROUP BY s, "case")
+SELECT CASE g.s WHEN 'Tr' THEN 'train' ELSE 'test' END AS split, g."case", channels, image_files,
+       l.path AS label_file
+FROM g LEFT JOIN l ON l.s = g.s AND l."case" = g."case"
+"""
+
+SKIN_IMAGE_LABEL_JOIN_SQL = f"""
+WITH i AS (SELECT DISTINCT regexp_extract(path, '{_IMG_RX}', 1) AS s, regexp_extract(path, '{_IMG_RX}', 2) AS "case"
+           FROM case_files WHERE regexp_matches(path, '{_IMG_RX}') AND regexp_extract(path, '{_IMG_RX}', 3) = '0000'),
+     l AS (SELECT DISTINCT regexp_extract(path, '{_LAB_RX}', 1) AS s, regexp_extract(path, '{_LAB_RX}', 2) AS "case"
+           FROM case_files WHERE regexp_matches(path, '{_LAB_RX}')),
+     i2 AS (SELECT * FROM i WHERE NOT starts_with("case", '._')),
+     l2 AS (SELECT * FROM l WHERE NOT starts_with("case", '._'))
+SELECT CASE s WHEN 'Tr' THEN 'train' ELSE 'test' END AS split, "case", 'missing_label' AS problem
+FROM (SELECT * FROM i2 EXCEPT SELECT * FROM l2)
+UNION ALL
+SELECT CASE s WHEN 'Tr' THEN 'train' ELSE 'test' END, "case", 'missing_image'
+FROM (SELECT * FROM l2 EXCEPT SELECT * FROM i2)
+"""
+
+MODEL_PATH_PARSE_SQL = """
+WITH p AS (SELECT run_id, string_split(model_dir, '/') AS parts,
+                  string_split(string_split(model_dir, '/')[3], '__') AS ident FROM model_runs),
+     q AS (SELECT *, COALESCE(len(ident) = 3, false) AND len(parts) >= 3 AS ok FROM p)
+SELECT run_id, parts[2] AS dataset,
+       CASE WHEN ok THEN ident[1] END AS trainer, CASE WHEN ok THEN ident[2] END AS plans,
+       CASE WHEN ok THEN ident[3] END AS configuration,
+       CASE WHEN starts_with(parts[4], 'fold_') THEN substr(parts[4], 6) END AS fold, ok
+FROM q
+"""
