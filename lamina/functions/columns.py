@@ -91,3 +91,18 @@ def nan_to_null(c: str | Column) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """num / den, NULL when den is 0."""
     return num.cast("double") / F.nullif(den.cast("double"), F.lit(0.0))
+
+
+def softmax(logits: str | Column) -> Column:
+    """Softmax over the heads of an ARRAY<DOUBLE>, shifted by its maximum so
+    large logits do not overflow."""
+    v = col(logits)
+    mx = F.array_max(v)
+    ex = F.transform(v, lambda x: F.exp(x - mx))
+    total = F.aggregate(ex, F.lit(0.0), lambda acc, x: acc + x)
+    return F.transform(ex, lambda x: x / total)
+
+
+def sigmoid(logits: str | Column) -> Column:
+    """Element-wise logistic function (independent, overlapping regions)."""
+    return F.transform(col(logits), lambda x: F.lit(1.0) / (F.lit(1.0) + F.exp(-x)))

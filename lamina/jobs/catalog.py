@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lamina.jobs.defaults import first_model
 from lamina.operators import results as rs
 from lamina.sources import catalog as cat
-from lamina.sources.tables import Tables
+from lamina.session import scratch_path
+from lamina.sources.tables import Tables, stream_table
+from lamina.streaming import new_cases
 
 
 def case_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +57,12 @@ def run_benchmark_summary(spark: SparkSession, root: str, out_dir: str) -> DataF
     report = rs.benchmark_report(benchmark_summary(spark, root))
     report.coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
     return report
+
+
+def stream_new_cases(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Test cases the first skin model's fold 0 has not predicted yet, kept by
+    a stream over the file listing (state in ``folder``, new unless given)."""
+    t = Tables(spark, root)
+    folder = folder or scratch_path(spark, "new-cases")
+    return new_cases.stream_new_cases(spark, stream_table(spark, root, "case_files"),
+                                      first_model(t.model_runs).directory, 0, folder)

@@ -372,3 +372,17 @@ SELECT case_id, axis, CAST(k AS INT) AS k,
        CASE WHEN n = 1 THEN 0 ELSE CAST(round_even(k * span / (n - 1), 0) AS INT) END AS start
 FROM k
 """
+
+
+def mask_outside(image: DataFrame, crop_labels: DataFrame, channels: Sequence[int], fill: float = 0.0) -> DataFrame:
+    """Set the chosen channels to ``fill`` where the cropped label is negative
+    (outside the non-zero mask); other pixels and channels keep their value."""
+    lab = crop_labels.select("case_id", "z", "y", "x", (F.col("label") < 0).alias("_out"))
+    j = image.join(lab, ["case_id", "z", "y", "x"], "left")
+    hit = F.coalesce("_out", F.lit(False)) & F.col("channel").isin([int(c) for c in channels])
+    return j.withColumn("value", F.when(hit, F.lit(float(fill))).otherwise(F.col("value"))).select(*image.columns)
+
+
+def outside_to_background(crop_labels: DataFrame) -> DataFrame:
+    """Label -1 (outside the non-zero mask) becomes background 0."""
+    return crop_labels.withColumn("label", F.when(F.col("label") == -1, F.lit(0)).otherwise(F.col("label")))

@@ -65,18 +65,31 @@ def image_label_join(case_files: DataFrame, dataset: str = "Dataset801_Skin") ->
                     .alias("problem")))
 
 
-def predict_new_cases(case_files: DataFrame, model_dir: str, fold: int | str,
+def prediction_status(case_files: DataFrame, model_dir: str, fold: int | str,
                       dataset: str = "Dataset801_Skin") -> DataFrame:
-    """Test cases of a dataset without an exported prediction of the model's fold."""
+    """(case, is_input, is_output) for listed test inputs and exported
+    predictions of one model fold; works on a static or a streaming listing."""
     rx = rf"^raw/{re.escape(dataset)}/imagesTs/(lcoct_\d{{12}})_0000\.nii\.gz$"
-    inputs = (case_files.where(F.col("path").rlike(rx))
-              .select(F.regexp_extract("path", rx, 1).alias("case")).distinct())
     prefix = f"{model_dir.rstrip('/')}/fold_{fold}/predictionsTs/"
-    done = (case_files.where(F.col("path").startswith(prefix) & F.col("path").endswith(".nii.gz"))
-            .select(F.expr(f"substring(path, {len(prefix) + 1})").alias("f"))
-            .where(~F.col("f").contains("/"))
-            .select(F.regexp_replace("f", r"\.nii\.gz$", "").alias("case")))
-    return inputs.join(done, "case", "left_anti")
+    out_rx = rf"^{re.escape(prefix)}([^/]+)\.nii\.gz$"
+    is_in = F.col("path").rlike(rx)
+    is_out = F.col("path").rlike(out_rx)
+    return (case_files.where(is_in | is_out)
+            .select(F.when(is_in, F.regexp_extract("path", rx, 1)).otherwise(F.regexp_extract("path", out_rx, 1))
+                    .alias("case"), is_in.alias("is_input"), is_out.alias("is_output")))
+
+
+def pending_cases(status: DataFrame) -> DataFrame:
+    """Cases listed as input and not yet as output."""
+    per = status.groupBy("case").agg(F.max(F.col("is_input").cast("int")).alias("has_input"),
+                                     F.max(F.col("is_output").cast("int")).alias("has_output"))
+    return per.where((F.col("has_input") == 1) & (F.col("has_output") == 0)).select("case")
+
+
+def predict_new_cases(case_files: DataFrame, model_dir: str, fold: int | str,
+                      dataset: str = "Dataset801_Skin") -> DataFrame:
+    """Test cases of a dataset without an exported prediction of the model's fold."""
+    return pending_cases(prediction_status(case_files, model_dir, fold, dataset))
 
 
 def model_path_parse(model_runs: DataFrame) -> DataFrame:
@@ -143,3 +156,15 @@ SELECT run_id, parts[2] AS dataset,
        CASE WHEN starts_with(parts[4], 'fold_') THEN substr(parts[4], 6) END AS fold, ok
 FROM q
 """
+
+_TEST_IMG_RX = r"^raw/Dataset801_Skin/imagesTs/(lcoct_\d{12})_0000\.nii\.gz$"
+
+# cases the first skin model's fold 0 has not predicted yet
+FIRST_MODEL_PENDING_SQL = f"""
+WITH m AS (SELECT 'results/Dataset801_Skin/' || trainer || '__' || plans || '__' || configuration AS d
+           FROM model_runs WHERE dataset = 'Dataset801_Skin' ORDER BY run_id LIMIT 1),
+     i AS (SELECT DISTINCT regexp_extract(path, '{_TEST_IMG_RX}', 1) AS "case"
+           FROM case_files WHERE regexp_matches(path, '{_TEST_IMG_RX}'))
+SELECT "case" FROM i
+WHERE NOT EXISTS (SELECT 1 FROM case_files, m WHERE path = m.d || '/fold_0/predictionsTs/' || i."case" || '.nii.gz')
+"""

@@ -3,6 +3,7 @@
 import os
 
 
+from lamina.jobs import catalog as jc
 from lamina.jobs import evaluation as je
 from lamina.jobs import sampling as js
 from lamina.operators import export
@@ -42,3 +43,10 @@ def test_stream_fold_scores_equals_batch_and_restarts(spark, smoke_dir):
     again = js.stream_fold_scores(spark, smoke_dir, folder)
     assert rows(again) == rows(batch)
     assert os.path.basename(folder).startswith("test-fold-scores")
+
+
+def test_stream_new_cases_equals_batch_and_restarts(spark, smoke_dir):
+    folder = scratch_path(spark, "test-new-cases")
+    batch = sorted(r["case"] for r in jc.predict_new_cases(spark, smoke_dir).collect())
+    assert sorted(r["case"] for r in jc.stream_new_cases(spark, smoke_dir, folder).collect()) == batch
+    assert sorted(r["case"] for r in jc.stream_new_cases(spark, smoke_dir, folder).collect()) == batch

@@ -228,3 +228,19 @@ def test_separate_axis_is_nearest_along_that_axis(spark):
     got[out.z, out.y, out.x] = out.value
     # in-plane shape unchanged, so only the nearest pick along z remains
     assert np.allclose(got, brute_nearest(arr, new))
+
+
+def test_softmax_sigmoid_and_outside_mask(spark):
+    from lamina.functions.columns import sigmoid, softmax
+    df = spark.createDataFrame([([1000.0, 1000.0, 998.0],), ([0.0, math.log(3.0), -50.0],)], "l ARRAY<DOUBLE>")
+    rows = [list(r[0]) for r in df.select(softmax("l")).collect()]
+    e = math.exp(-2.0)
+    assert np.allclose(rows[0], [1 / (2 + e), 1 / (2 + e), e / (2 + e)])
+    assert np.allclose(rows[1][:2], [0.25, 0.75], atol=1e-12)
+    sig = [list(r[0]) for r in df.select(sigmoid("l")).collect()]
+    assert np.allclose(sig[1][:2], [0.5, 0.75])
+    img = spark.createDataFrame(image_rows(1, [[5, 6]]) + image_rows(1, [[7, 8]], channel=1), IMG)
+    lab = spark.createDataFrame([(1, 0, 0, 0, -1), (1, 0, 0, 1, 2)], "case_id BIGINT, z INT, y INT, x INT, label INT")
+    out = {(r["channel"], r["x"]): r["value"] for r in grid.mask_outside(img, lab, [0]).collect()}
+    assert out == {(0, 0): 0.0, (0, 1): 6.0, (1, 0): 7.0, (1, 1): 8.0}
+    assert sorted(r["label"] for r in grid.outside_to_background(lab).collect()) == [0, 2]
