@@ -211,9 +211,9 @@ def topk_hard_mean(pred_pixels: DataFrame, mask_pixels: DataFrame, k: float = 10
 
     losses = pixel_losses(pred_pixels, mask_pixels, ignore).select("run_id", "loss")
     runs = pred_pixels.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows")).select("run_id")
-    sizes = losses.groupBy("run_id").agg(F.count(F.lit(1)).alias("N"))
-    sizes = sizes.withColumn("n", F.floor(F.col("N") * F.lit(float(k)) / 100).cast("bigint"))
-    wanted = sizes.where(F.col("n") > 0).select("run_id", (F.col("N") - F.col("n")).alias("rank"))
+    sizes = losses.groupBy("run_id").agg(F.count(F.lit(1)).alias("_total"))
+    sizes = sizes.withColumn("n", F.floor(F.col("_total") * F.lit(float(k)) / 100).cast("bigint"))
+    wanted = sizes.where(F.col("n") > 0).select("run_id", (F.col("_total") - F.col("n")).alias("rank"))
     cut = order_statistics(losses, ["run_id"], "loss", wanted).select("run_id", F.col("value_at").alias("t"))
     above = (losses.join(cut, "run_id").where(F.col("loss") > F.col("t"))
              .groupBy("run_id").agg(F.sum("loss").alias("s_above"), F.count(F.lit(1)).alias("c_above")))
@@ -286,3 +286,26 @@ SELECT run_id,
        CASE WHEN COUNT(iou) = COUNT(*) THEN AVG(iou) END AS iou
 FROM ({CLASS_MEANS_SQL}) WHERE label > 0 GROUP BY run_id
 """
+
+_LOSSES_SQL = """
+SELECT p.run_id, -ln(GREATEST(CAST(p.probs[ref + 1] AS DOUBLE), 1e-8)) AS loss
+FROM (SELECT p.*, CASE WHEN m.b > 0 THEN 3 WHEN m.g > 0 THEN 2 WHEN m.r > 0 THEN 1 ELSE 0 END AS ref
+      FROM pred_pixels p JOIN mask_pixels m ON m.case_id = p.case_id AND m.z = p.z AND m.y = p.y AND m.x = p.x
+      WHERE p.probs IS NOT NULL) p
+WHERE ref <> 4
+"""
+
+CROSS_ENTROPY_MEAN_SQL = f"""
+WITH j AS ({_LOSSES_SQL}), r AS (SELECT DISTINCT run_id FROM pred_pixels)
+SELECT r.run_id, COALESCE(AVG(j.loss), 0.0) AS ce, COUNT(j.loss) AS n FROM r LEFT JOIN j USING (run_id)
+GROUP BY r.run_id
+"""
+
+TOPK_HARD_MEAN_SQL = f"""
+WITH j AS ({_LOSSES_SQL}),
+     s AS (SELECT run_id, CAST(floor(COUNT(*) * 10.0 / 100) AS BIGINT) AS n FROM j GROUP BY run_id),
+     rk AS (SELECT run_id, loss, ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY loss DESC) AS rn FROM j),
+     t AS (SELECT rk.run_id, AVG(loss) AS topk_ce FROM rk JOIN s USING (run_id) WHERE rn <= s.n GROUP BY rk.run_id),
+     r AS (SELECT DISTINCT run_id FROM pred_pixels)
+SELECT r.run_id, t.topk_ce, COALESCE(s.n, 0) AS n FROM r LEFT JOIN s USING (run_id) LEFT JOIN t USING (run_id)
+"""

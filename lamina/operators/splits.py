@@ -27,10 +27,10 @@ def stratum_quotas(sizes: DataFrame, stratum: str, share: float) -> DataFrame:
     then at least one for every stratum of two or more items."""
     # one row per stratum: a single small partition
     w_all = Window.partitionBy(F.lit(1))
-    exact = (sizes.withColumn("N", F.sum("n").over(w_all))
+    exact = (sizes.withColumn("_total", F.sum("n").over(w_all))
              .withColumn("_x", F.col("n") * F.lit(float(share))))
     exact = (exact.withColumn("_fl", F.floor("_x").cast("bigint"))
-             .withColumn("_target", F.floor(F.col("N") * F.lit(float(share)) + 0.5).cast("bigint")))
+             .withColumn("_target", F.floor(F.col("_total") * F.lit(float(share)) + 0.5).cast("bigint")))
     w_rank = Window.partitionBy(F.lit(1)).orderBy((F.col("_x") - F.col("_fl")).desc(), stratum)
     q = (exact.withColumn("_left", F.col("_target") - F.sum("_fl").over(w_all))
          .withColumn("_r", F.row_number().over(w_rank))
