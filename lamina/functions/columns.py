@@ -106,3 +106,15 @@ def softmax(logits: str | Column) -> Column:
 def sigmoid(logits: str | Column) -> Column:
     """Element-wise logistic function (independent, overlapping regions)."""
     return F.transform(col(logits), lambda x: F.lit(1.0) / (F.lit(1.0) + F.exp(-x)))
+
+
+def region_key(members: str | Column) -> Column:
+    """ARRAY<INT> of region members -> text key '(1, 2)' (a plain label: '1')."""
+    m = col(members)
+    inner = F.array_join(F.transform(m, lambda v: v.cast("string")), ", ")
+    return F.when(F.size(m) == 1, inner).otherwise(F.concat(F.lit("("), inner, F.lit(")")))
+
+
+def region_members(key: str | Column) -> Column:
+    """Text key '(1, 2)' or '1' -> ARRAY<INT> of members."""
+    return F.transform(F.regexp_extract_all(col(key), F.lit(r"(-?\d+)"), 1), lambda v: v.cast("int"))

@@ -277,3 +277,17 @@ def resample_separate_axis(spark: SparkSession, root: str) -> DataFrame:
     target = [v if v is not None else 1.0 for v in spacing_3d(plan_props(t))]
     decisions = fingerprint.separate_axis_decision(t.case_geometry, target)
     return resample.resample_separate_axis(px, shapes, decisions)
+
+
+def pad_to_patch(spark: SparkSession, root: str) -> DataFrame:
+    """Images smaller than the plan's window padded with 0 to the window size."""
+    t = Tables(spark, root)
+    return grid.pad_to_patch(t.image_pixels, patch_3d(plan_props(t)), 0.0)
+
+
+def tile_store(spark: SparkSession, root: str) -> DataFrame:
+    """Image pixels in the store layout: one row per window-sized tile of a
+    case and channel with its values as an array."""
+    t = Tables(spark, root)
+    return grid.to_tiles(t.image_pixels.withColumn("value", F.col("value").cast("double")),
+                         patch_3d(plan_props(t)))

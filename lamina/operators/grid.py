@@ -386,3 +386,60 @@ def mask_outside(image: DataFrame, crop_labels: DataFrame, channels: Sequence[in
 def outside_to_background(crop_labels: DataFrame) -> DataFrame:
     """Label -1 (outside the non-zero mask) becomes background 0."""
     return crop_labels.withColumn("label", F.when(F.col("label") == -1, F.lit(0)).otherwise(F.col("label")))
+
+
+def pad_to_patch(pixels: DataFrame, patch: Sequence[int], fill: float, value: str = "value",
+                 keys: Sequence[str] = ("case_id",)) -> DataFrame:
+    """Cases smaller than the window along an axis are padded with ``fill``
+    to the window size, the image centred (the extra pixel, if any, after
+    it); other cases pass through.  Padded grids are bounded by the window,
+    so generating them never grows with the data."""
+    ext = case_extent(pixels, keys)
+    pad = [F.greatest(F.lit(int(t)) - F.col(n), F.lit(0)) for t, n in zip(patch, ("nz", "ny", "nx"))]
+    shifts = ext.select(*keys, "zmin", *[(p / 2).cast("int").alias(f"_b{a}") for p, a in zip(pad, AXES)],
+                        *[F.greatest(F.col(n), F.lit(int(t))).alias(f"_m{a}")
+                          for t, n, a in zip(patch, ("nz", "ny", "nx"), AXES)],
+                        (pad[0] + pad[1] + pad[2] > 0).alias("_padded"))
+    moved = (pixels.join(shifts, list(keys))
+             .withColumn("z", F.col("z") - F.col("zmin") + F.col("_bz"))
+             .withColumn("y", F.col("y") + F.col("_by")).withColumn("x", F.col("x") + F.col("_bx")))
+    extra = [c for c in pixels.columns if c not in (*keys, "z", "y", "x", value)]
+    grid_rows = (shifts.where("_padded")
+                 .select(*keys, F.explode(F.sequence(F.lit(0), F.col("_mz") - 1)).alias("z"), "_my", "_mx")
+                 .select(*keys, "z", F.explode(F.sequence(F.lit(0), F.col("_my") - 1)).alias("y"), "_mx")
+                 .select(*keys, "z", "y", F.explode(F.sequence(F.lit(0), F.col("_mx") - 1)).alias("x")))
+    padded_keys = shifts.where("_padded").select(*keys)
+    inner = moved.join(padded_keys, list(keys), "left_semi")
+    others = moved.join(padded_keys, list(keys), "left_anti").select(*pixels.columns)
+    if extra:
+        combos = inner.select(*keys, *extra).distinct()
+        grid_rows = grid_rows.join(combos, list(keys))
+    filled = (grid_rows.join(inner.select(*keys, *extra, "z", "y", "x", value), [*keys, *extra, "z", "y", "x"], "left")
+              .withColumn(value, F.coalesce(F.col(value), F.lit(fill).cast(pixels.schema[value].dataType))))
+    return others.unionByName(filled.select(*pixels.columns))
+
+
+def to_tiles(pixels: DataFrame, tile: Sequence[int], value: str = "value",
+             keys: Sequence[str] = ("case_id", "channel")) -> DataFrame:
+    """Store layout: one row per (keys, tile) with the tile origin, its extent
+    and the values in (z, y, x) order as an array (NULL where a pixel is
+    missing).  A row holds at most one tile, never a whole case."""
+    tz, ty, tx = (int(t) for t in tile)
+    t = (pixels.withColumn("tz", F.floor(F.col("z") / tz).cast("int")).withColumn("ty", F.floor(F.col("y") / ty).cast("int"))
+         .withColumn("tx", F.floor(F.col("x") / tx).cast("int"))
+         .withColumn("pos", ((F.col("z") - F.col("tz") * tz) * (ty * tx) + (F.col("y") - F.col("ty") * ty) * tx
+                             + (F.col("x") - F.col("tx") * tx)).cast("int")))
+    entries = F.map_from_entries(F.collect_list(F.struct("pos", value)))
+    agg = t.groupBy(*keys, "tz", "ty", "tx").agg(entries.alias("_m"))
+    return agg.select(*keys, "tz", "ty", "tx", F.array(*[F.lit(v) for v in (tz, ty, tx)]).alias("tile"),
+                      F.transform(F.sequence(F.lit(0), F.lit(tz * ty * tx - 1)), lambda i: F.col("_m")[i]).alias("values"))
+
+
+def from_tiles(tiles: DataFrame, value: str = "value", keys: Sequence[str] = ("case_id", "channel")) -> DataFrame:
+    """Inverse of ``to_tiles``: one row per stored pixel."""
+    e = tiles.select(*keys, "tz", "ty", "tx", "tile", F.posexplode("values").alias("pos", value)).where(
+        F.col(value).isNotNull())
+    tz, ty, tx = F.col("tile")[0], F.col("tile")[1], F.col("tile")[2]
+    return e.select(*keys, (F.col("tz") * tz + (F.col("pos") / (ty * tx)).cast("int")).alias("z"),
+                    (F.col("ty") * ty + (F.pmod(F.col("pos"), ty * tx) / tx).cast("int")).alias("y"),
+                    (F.col("tx") * tx + F.pmod(F.col("pos"), tx)).alias("x"), value)

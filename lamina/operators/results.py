@@ -90,3 +90,10 @@ def most_common_setup(bench_records: DataFrame) -> tuple[int, int, str]:
     row = (bench_records.groupBy("num_gpus", "cudnn_version", "torch_version").count()
            .orderBy(F.col("count").desc(), "num_gpus", "cudnn_version", "torch_version").first())
     return int(row["num_gpus"]), int(row["cudnn_version"]), str(row["torch_version"])
+
+
+def trainer_config_cross(trainers: DataFrame, plans: DataFrame, configurations: DataFrame) -> DataFrame:
+    """Every (trainer, plans, configuration) combination to collect results
+    for.  The three inputs are short lists of names (a handful of rows each),
+    so the cross product is tiny."""
+    return trainers.crossJoin(plans).crossJoin(configurations)

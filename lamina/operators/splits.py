@@ -152,3 +152,44 @@ def cross_domain_splits(cases: DataFrame, seed: int = KFOLD_SEED) -> DataFrame:
                        .alias("role"))
     return hold.unionByName(mixed)
 
+
+
+def prefix_split(items: DataFrame, key: str, prefix_a: str, prefix_b: str) -> DataFrame:
+    """Two folds by name prefix: fold 0 trains on ``prefix_a`` items and
+    validates on ``prefix_b`` items, fold 1 the other way round."""
+    base = items.select(key).distinct()
+    side = (F.when(F.col(key).cast("string").startswith(prefix_a), F.lit("a"))
+            .when(F.col(key).cast("string").startswith(prefix_b), F.lit("b")))
+    b = base.withColumn("_side", side).where(F.col("_side").isNotNull())
+    f0 = b.select(F.lit(0).alias("fold"), key, F.when(F.col("_side") == "a", "train").otherwise("val").alias("role"))
+    f1 = b.select(F.lit(1).alias("fold"), key, F.when(F.col("_side") == "b", "train").otherwise("val").alias("role"))
+    return f0.unionByName(f1)
+
+
+def split_fallback(items: DataFrame, key: str, fold: int | str, stored: DataFrame | None,
+                   seed: int = KFOLD_SEED, train_share: float = 0.8) -> DataFrame:
+    """Split used for one requested fold: 'all' trains and validates on every
+    item; a fold present in ``stored`` is taken from there; any other fold
+    gets a seeded hold-out of int(0.8 n) training items."""
+    base = items.select(key).distinct()
+    if str(fold) == "all":
+        return (base.select(key, F.lit("train").alias("role"))
+                .unionByName(base.select(key, F.lit("val").alias("role"))))
+    if stored is not None:
+        mine = stored.where(F.col("fold").cast("string") == str(fold)).select(key, "role")
+        if mine.limit(1).count() > 0:
+            return mine
+    return holdout(base, key, train_share, seed).select(
+        key, F.when(F.col("split") == "train", "train").otherwise("val").alias("role"))
+
+
+def split_files_equal(given: DataFrame, stored: DataFrame) -> DataFrame:
+    """Differences between a given split table and the stored one, fold by
+    fold for the folds the given table has (the stored one may hold more):
+    (fold, key columns, role, side) rows present on one side only; empty
+    means the splits are equal."""
+    cols = given.columns
+    folds = given.select("fold").distinct()
+    s = stored.select(*cols).join(folds, "fold", "left_semi")
+    return (given.select(*cols).exceptAll(s).withColumn("side", F.lit("given_only"))
+            .unionByName(s.exceptAll(given.select(*cols)).withColumn("side", F.lit("stored_only"))))

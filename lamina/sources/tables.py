@@ -58,3 +58,20 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
         return reader.parquet(path)
     parent, _, base = path.rpartition("/")
     return reader.option("pathGlobFilter", base).parquet(parent or ".")
+
+
+METADATA_CSV_SCHEMA = "img_name STRING, patient STRING, region STRING"
+
+
+def read_metadata_csv(spark: SparkSession, path: str, schema: str = METADATA_CSV_SCHEMA) -> DataFrame:
+    """Per-image metadata sheet exported as CSV with a header, read with an
+    explicit schema (no inference pass over the files)."""
+    return spark.read.schema(schema).option("header", True).csv(path)
+
+
+def read_summary_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Evaluation summaries written as JSON lines (per-case rows, label means)."""
+    reader = spark.read
+    if schema:
+        reader = reader.schema(schema)
+    return reader.json(path)
