@@ -316,3 +316,62 @@ WITH l AS (SELECT case_id, z, CASE WHEN b > 0 THEN 3 WHEN g > 0 THEN 2 WHEN r >
 SELECT a.case_id, a.z, a.fg, b.z AS z_balanced
 FROM r a JOIN r b ON a.case_id = b.case_id AND a.r1 = 1 AND b.r2 = 1
 """
+
+_SPACING_SQL = """
+SELECT DISTINCT case_id, spacing FROM case_geometry WHERE file_role = 'image' AND len(spacing) = 3
+"""
+
+SPACING_TARGET_SQL = f"""
+WITH s AS ({_SPACING_SQL}),
+     sh AS (SELECT case_id, [COUNT(DISTINCT z), MAX(y) + 1, MAX(x) + 1] AS shape FROM image_pixels
+            WHERE case_id IN (SELECT case_id FROM s) GROUP BY case_id),
+     ax AS (SELECT a AS axis, quantile_cont(spacing[a + 1], 0.5) AS sp, quantile_cont(spacing[a + 1], 0.1) AS p10
+            FROM s, range(3) t(a) GROUP BY a),
+     shm AS (SELECT a AS axis, quantile_cont(shape[a + 1], 0.5) AS shape_med FROM sh, range(3) t(a) GROUP BY a),
+     j AS (SELECT ax.*, shm.shape_med FROM ax LEFT JOIN shm USING (axis)),
+     w AS (SELECT axis AS worst FROM j ORDER BY sp DESC, axis LIMIT 1),
+     o AS (SELECT MIN(sp) AS min_sp, MAX(sp) AS max_sp, MIN(shape_med) AS min_sh FROM j, w WHERE axis <> worst),
+     d AS (SELECT j.*, w.worst, o.*,
+                  (SELECT sp FROM j j2 WHERE j2.axis = w.worst) AS w_sp,
+                  (SELECT shape_med FROM j j2 WHERE j2.axis = w.worst) AS w_sh
+           FROM j, w, o)
+SELECT list(CASE WHEN axis = worst AND w_sp > 3 * min_sp AND w_sh * 3 < min_sh
+                 THEN GREATEST(p10, max_sp + 1e-5) ELSE sp END ORDER BY axis) AS target
+FROM d
+"""
+
+NEW_SHAPE_AT_TARGET_SQL = f"""
+WITH t AS ({SPACING_TARGET_SQL}),
+     s AS ({_SPACING_SQL}),
+     sh AS (SELECT case_id, [CAST(COUNT(DISTINCT z) AS INT), CAST(MAX(y) + 1 AS INT), CAST(MAX(x) + 1 AS INT)] AS old_shape
+            FROM image_pixels GROUP BY case_id)
+SELECT sh.case_id, old_shape,
+       list_transform(range(3), lambda a: CAST(round_even(s.spacing[a + 1] / t.target[a + 1] * old_shape[a + 1], 0) AS INT))
+         AS new_shape
+FROM sh JOIN s USING (case_id), t
+"""
+
+SHAPE_MEDIAN_SQL = f"""
+WITH n AS ({NEW_SHAPE_AT_TARGET_SQL}),
+     m AS (SELECT a, quantile_cont(new_shape[a + 1], 0.5) AS med FROM n, range(3) t(a) GROUP BY a)
+SELECT list(med ORDER BY a) AS median_shape,
+       (SELECT COUNT(*) FROM n) * product(med) AS voxels
+FROM m
+"""
+
+SEPARATE_AXIS_AT_TARGET_SQL = f"""
+WITH t AS ({SPACING_TARGET_SQL}),
+     s AS ({_SPACING_SQL}),
+     d AS (SELECT case_id, spacing, t.target,
+                  list_max(spacing) / list_min(spacing) > 3 AS case_aniso,
+                  list_max(t.target) / list_min(t.target) > 3 AS target_aniso FROM s, t),
+     a AS (SELECT case_id,
+                  CASE WHEN case_aniso THEN
+                         CASE WHEN len(list_filter(spacing, lambda v: v = list_max(spacing))) = 1
+                              THEN list_position(spacing, list_max(spacing)) - 1 END
+                       WHEN target_aniso THEN
+                         CASE WHEN len(list_filter(target, lambda v: v = list_max(target))) = 1
+                              THEN list_position(target, list_max(target)) - 1 END
+                  END AS axis FROM d)
+SELECT case_id, axis IS NOT NULL AS separate, CAST(axis AS INT) AS axis FROM a
+"""
