@@ -17,6 +17,7 @@ from lamina.jobs.defaults import SKIN_DATASET, probability_runs
 from lamina.operators.labels import load_descriptor
 from lamina.operators import export, grid, normalize, resample
 from lamina.plans import configs, fingerprint
+from lamina.session import checkpointed
 from lamina.sources.tables import Tables
 
 DEFAULT_PLANS = "DefaultPlans"
@@ -235,7 +236,7 @@ def _export_inputs(t: Tables):
     orders = fingerprint.axis_order(t.case_geometry)
     img = export.permute_axes(t.image_pixels.select("case_id", "channel", "z", "y", "x", "value"), orders)
     box = grid.nonzero_bbox(img).where(F.col("z0").isNotNull())
-    permuted = export.permute_axes(pred, orders)
+    permuted = checkpointed(export.permute_axes(pred, orders), "export-permuted")
     in_box = ((F.col("z") >= F.col("z0")) & (F.col("z") < F.col("z1")) & (F.col("y") >= F.col("y0"))
               & (F.col("y") < F.col("y1")) & (F.col("x") >= F.col("x0")) & (F.col("x") < F.col("x1")))
     cropped = (permuted.join(box, "case_id").where(in_box)
@@ -250,7 +251,9 @@ def _export_inputs(t: Tables):
         (F.col("new_shape")[i] if target[i] is None else
          F.bround(F.col("spacing")[i] / F.lit(target[i]) * F.col("new_shape")[i], 0)).cast("int")
         for i in range(3)]).alias("new_shape"))
-    pre = resample.resample_linear(values, resample.grid_shapes(values, pre_shape), keys=("head",))
+    # the preprocessed grid is stored, as the network reads it from storage
+    pre = checkpointed(resample.resample_linear(values, resample.grid_shapes(values, pre_shape), keys=("head",)),
+                       "export-preprocessed")
     full_grid = permuted.select("case_id", "z", "y", "x")
     inverse = orders.select("case_id", F.col("inverse").alias("order"))
     return pre, crop_shape, box, full_grid, inverse

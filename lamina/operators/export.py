@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lamina.operators import resample
+from lamina.session import checkpointed
 
 AXES = ("z", "y", "x")
 
@@ -59,6 +60,6 @@ def export_chain(pre_values: DataFrame, crop_shapes: DataFrame, boxes: DataFrame
     order) undoing the permutation."""
     shapes = resample.grid_shapes(pre_values, crop_shapes)
     back = resample.resample_linear(pre_values, shapes, keys=("head",))
-    labels = decide_labels(back)
+    labels = checkpointed(decide_labels(back), "export-labels")
     full = uncrop(labels, boxes, full_grid)
     return permute_axes(full, inverse_orders).select("case_id", *AXES, "label")

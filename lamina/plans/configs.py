@@ -51,8 +51,8 @@ def ancestors(plan_configs: DataFrame, max_depth: int = 1000) -> DataFrame:
             (F.col("again").isNotNull() | F.col("exists").isNull()).alias("done"),
             F.when(F.col("exists").isNull(), F.lit("missing_parent"))
             .when(F.col("again").isNotNull(), F.lit("cycle")).alias("status"))
-        seen = seen.unionByName(step).cache()
-        frontier = step.cache()
+        seen = seen.unionByName(step)
+        frontier = step
         if (depth + 1) % CUT_EVERY == 0:
             # chains are a few levels deep; cut the lineage only for long ones
             frontier = checkpointed(frontier, "plans-chain")

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "lamina", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, local_memory: str | None = "8g") -> SparkSession:
     """Return a session configured for these jobs.
 
     Adaptive execution stays on so that joins against small per-case tables
@@ -30,6 +30,9 @@ def build_session(app_name: str = "lamina", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master and master.startswith("local") and local_memory:
+        # a local session runs every task inside the driver process
+        builder = builder.config("spark.driver.memory", local_memory)
     return builder.getOrCreate()
 
 
