@@ -99,3 +99,42 @@ def merge_binary_masks(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     masks = lb.split_binary_masks(_run_pixels(t), lb.load_descriptor(t.label_dict, SKIN_DATASET))
     return lb.merge_binary_masks(masks)
+
+
+# Reference SQL (DuckDB dialect) of the remapping jobs with the maps above,
+# applied to the first run of the skin dataset.
+_FIRST_RUN_SQL = """
+SELECT case_id, z, y, x, label FROM pred_pixels
+WHERE run_id = (SELECT MIN(run_id) FROM model_runs WHERE dataset = 'Dataset801_Skin')
+"""
+
+LABEL_REMAP_SWAP_SQL = f"""
+SELECT case_id, z, y, x, CASE label WHEN 0 THEN 0 WHEN 1 THEN 2 WHEN 2 THEN 1 ELSE 0 END AS label
+FROM ({_FIRST_RUN_SQL})
+"""
+
+LABEL_REMAP_STRICT_SQL = f"""
+WITH p AS ({_FIRST_RUN_SQL})
+SELECT case_id, z, y, x, CASE label WHEN 0 THEN 0 WHEN 1 THEN 2 WHEN 2 THEN 1 WHEN 3 THEN 3 END AS label
+FROM p WHERE case_id NOT IN (SELECT case_id FROM p WHERE label NOT IN (0, 1, 2, 3))
+"""
+
+LABEL_REMAP_IDENTITY_SQL = f"""
+SELECT case_id, z, y, x, CASE label WHEN 1 THEN 2 WHEN 2 THEN 1 ELSE label END AS label FROM ({_FIRST_RUN_SQL})
+"""
+
+# split by class then merged: class ids follow the sorted class names
+MERGE_BINARY_MASKS_SQL = f"""
+WITH n AS (SELECT label, CAST(ROW_NUMBER() OVER (ORDER BY name) AS INT) AS class_id FROM label_dict
+           WHERE dataset = 'Dataset801_Skin' AND label IS NOT NULL AND label <> 0 AND name NOT IN ('background', 'ignore'))
+SELECT p.case_id, p.z, p.y, p.x, COALESCE(n.class_id, 0) AS label
+FROM ({_FIRST_RUN_SQL}) p LEFT JOIN n ON n.label = p.label
+"""
+
+REGION_EXPAND_SQL = """
+WITH d AS (SELECT name AS region, COALESCE(members, [label]) AS members FROM label_dict
+           WHERE dataset = 'Dataset802_SkinRegions' AND name NOT IN ('background', 'ignore')),
+     l AS (SELECT case_id, z, y, x, CASE WHEN b > 0 THEN 3 WHEN g > 0 THEN 2 WHEN r > 0 THEN 1 ELSE 0 END AS label
+           FROM mask_pixels)
+SELECT case_id, z, y, x, region, list_contains(members, label) AS in_region FROM l, d
+"""

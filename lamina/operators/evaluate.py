@@ -309,3 +309,14 @@ WITH j AS ({_LOSSES_SQL}),
      r AS (SELECT DISTINCT run_id FROM pred_pixels)
 SELECT r.run_id, t.topk_ce, COALESCE(s.n, 0) AS n FROM r LEFT JOIN s USING (run_id) LEFT JOIN t USING (run_id)
 """
+
+PSEUDO_DICE_SQL = f"""
+WITH j AS (SELECT * FROM ({_JOINED_SQL}) WHERE ref <> 4 AND split = 'validation'),
+     c AS (SELECT run_id, CAST(l.label AS INT) AS label,
+                  SUM(CASE WHEN ref = l.label AND pred = l.label THEN 1 ELSE 0 END) AS tp,
+                  SUM(CASE WHEN ref <> l.label AND pred = l.label THEN 1 ELSE 0 END) AS fp,
+                  SUM(CASE WHEN ref = l.label AND pred <> l.label THEN 1 ELSE 0 END) AS fn
+           FROM j, (VALUES (1), (2), (3)) l(label) GROUP BY run_id, l.label),
+     d AS (SELECT run_id, label, 2.0 * tp / NULLIF(2 * tp + fp + fn, 0) AS dice FROM c)
+SELECT * FROM d UNION ALL SELECT run_id, -1, AVG(dice) FROM d GROUP BY run_id
+"""

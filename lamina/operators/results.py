@@ -97,3 +97,22 @@ def trainer_config_cross(trainers: DataFrame, plans: DataFrame, configurations:
     for.  The three inputs are short lists of names (a handful of rows each),
     so the cross product is tiny."""
     return trainers.crossJoin(plans).crossJoin(configurations)
+
+
+# Reference SQL (DuckDB dialect): stored scores per model and fold.
+COLLECT_RESULTS_SQL = """
+WITH f AS (SELECT dataset, trainer, plans, configuration, fold,
+                  CASE WHEN lower(CAST(val_fg_dice AS VARCHAR)) LIKE '%nan' THEN NULL ELSE val_fg_dice END AS v
+           FROM model_runs),
+     w AS (SELECT dataset, trainer, plans, configuration,
+                  MAX(CASE WHEN fold = '0' THEN v END) AS fold_0, MAX(CASE WHEN fold = '1' THEN v END) AS fold_1,
+                  MAX(CASE WHEN fold = '2' THEN v END) AS fold_2, MAX(CASE WHEN fold = '3' THEN v END) AS fold_3,
+                  MAX(CASE WHEN fold = '4' THEN v END) AS fold_4
+           FROM f GROUP BY dataset, trainer, plans, configuration)
+SELECT *, (COALESCE(fold_0, 0) + COALESCE(fold_1, 0) + COALESCE(fold_2, 0) + COALESCE(fold_3, 0) + COALESCE(fold_4, 0))
+          / NULLIF(CAST(fold_0 IS NOT NULL AS INT) + CAST(fold_1 IS NOT NULL AS INT) + CAST(fold_2 IS NOT NULL AS INT)
+                   + CAST(fold_3 IS NOT NULL AS INT) + CAST(fold_4 IS NOT NULL AS INT), 0) AS mean_score,
+       CAST(CAST(fold_0 IS NOT NULL AS INT) + CAST(fold_1 IS NOT NULL AS INT) + CAST(fold_2 IS NOT NULL AS INT)
+            + CAST(fold_3 IS NOT NULL AS INT) + CAST(fold_4 IS NOT NULL AS INT) AS INT) AS n_folds
+FROM w
+"""
