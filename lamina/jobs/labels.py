@@ -138,3 +138,10 @@ WITH d AS (SELECT name AS region, COALESCE(members, [label]) AS members FROM lab
            FROM mask_pixels)
 SELECT case_id, z, y, x, region, list_contains(members, label) AS in_region FROM l, d
 """
+
+SPLIT_BINARY_MASKS_SQL = f"""
+WITH n AS (SELECT name, label FROM label_dict
+           WHERE dataset = 'Dataset801_Skin' AND label IS NOT NULL AND label <> 0 AND name NOT IN ('background', 'ignore'))
+SELECT p.case_id, p.z, p.y, p.x, n.name AS class_name, CAST(p.label = n.label AS INT) AS value
+FROM ({_FIRST_RUN_SQL}) p, n
+"""

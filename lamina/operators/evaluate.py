@@ -320,3 +320,15 @@ WITH j AS (SELECT * FROM ({_JOINED_SQL}) WHERE ref <> 4 AND split = 'validation'
      d AS (SELECT run_id, label, 2.0 * tp / NULLIF(2 * tp + fp + fn, 0) AS dice FROM c)
 SELECT * FROM d UNION ALL SELECT run_id, -1, AVG(dice) FROM d GROUP BY run_id
 """
+
+SOFT_DICE_SQL = """
+WITH j AS (SELECT p.run_id, p.case_id, p.probs,
+                  CASE WHEN m.b > 0 THEN 3 WHEN m.g > 0 THEN 2 WHEN m.r > 0 THEN 1 ELSE 0 END AS ref
+           FROM pred_pixels p JOIN mask_pixels m ON m.case_id = p.case_id AND m.z = p.z AND m.y = p.y AND m.x = p.x
+           WHERE p.probs IS NOT NULL),
+     c AS (SELECT run_id, case_id, CAST(l.label AS INT) AS label,
+                  SUM(CAST(probs[l.label + 1] AS DOUBLE) * CAST(ref = l.label AS DOUBLE)) AS i,
+                  SUM(CAST(probs[l.label + 1] AS DOUBLE)) AS p, SUM(CAST(ref = l.label AS DOUBLE)) AS y
+           FROM j, (VALUES (1), (2), (3)) l(label) WHERE ref <> 4 GROUP BY run_id, case_id, l.label)
+SELECT run_id, label, AVG((2 * i + 1e-5) / GREATEST(p + y + 1e-5, 1e-8)) AS soft_dice FROM c GROUP BY run_id, label
+"""

@@ -193,3 +193,15 @@ def split_files_equal(given: DataFrame, stored: DataFrame) -> DataFrame:
     s = stored.select(*cols).join(folds, "fold", "left_semi")
     return (given.select(*cols).exceptAll(s).withColumn("side", F.lit("given_only"))
             .unionByName(s.exceptAll(given.select(*cols)).withColumn("side", F.lit("stored_only"))))
+
+
+# Reference SQL (DuckDB dialect) of the leakage check over all models.
+SPLIT_LEAKAGE_SQL = """
+WITH c AS (SELECT DISTINCT p.run_id, p.split, p.case_id FROM pred_pixels p),
+     j AS (SELECT r.trainer, r.plans, r.configuration, r.fold, c.split, c.case_id FROM c JOIN model_runs r USING (run_id)),
+     a AS (SELECT trainer, plans, configuration, case_id,
+                  COALESCE(list_sort(list(DISTINCT fold) FILTER (WHERE split = 'validation')), []) AS folds,
+                  bool_or(split = 'test') AS also_test
+           FROM j GROUP BY trainer, plans, configuration, case_id)
+SELECT * FROM a WHERE len(folds) >= 2 OR (len(folds) >= 1 AND also_test)
+"""
