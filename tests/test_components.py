@@ -151,3 +151,14 @@ def test_band_borders_are_stitched(spark, monkeypatch, band_rows, connectivity,
            for r in cc.label_components(fg, ["case_id", "label"], connectivity, band_rows).collect()}
     want = bfs_components({(c, z, y, x): lab for c, z, y, x, lab in rows if lab > 0}, connectivity)
     assert got == want
+
+
+def test_components_job_matches_bfs_on_smallest_tables(spark, smoke_dir):
+    from lamina.jobs import components as jk
+    got = {(r["case_id"], r["z"], r["y"], r["x"]): (r["component"], r["size"])
+           for r in jk.connected_components(spark, smoke_dir).collect()}
+    runs = spark.read.parquet(f"{smoke_dir}/model_runs.parquet")
+    first = runs.where("dataset = 'Dataset801_Skin'").agg({"run_id": "min"}).first()[0]
+    pred = spark.read.parquet(f"{smoke_dir}/pred_pixels.parquet").where(f"run_id = {first} AND label > 0")
+    fg = {(r["case_id"], r["z"], r["y"], r["x"]): r["label"] for r in pred.collect()}
+    assert got == bfs_components(fg)

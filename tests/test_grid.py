@@ -244,3 +244,50 @@ def test_softmax_sigmoid_and_outside_mask(spark):
     out = {(r["channel"], r["x"]): r["value"] for r in grid.mask_outside(img, lab, [0]).collect()}
     assert out == {(0, 0): 0.0, (0, 1): 6.0, (1, 0): 7.0, (1, 1): 8.0}
     assert sorted(r["label"] for r in grid.outside_to_background(lab).collect()) == [0, 2]
+
+
+def test_crop_job_matches_brute_force_on_smallest_tables(spark, smoke_dir):
+    from collections import deque
+
+    from lamina.jobs import grid as jgr
+    img = spark.read.parquet(f"{smoke_dir}/image_pixels.parquet").collect()
+    mask = spark.read.parquet(f"{smoke_dir}/mask_pixels.parquet").collect()
+    nz, pixels = {}, {}
+    for r in img:
+        k = (r["case_id"], r["z"], r["y"], r["x"])
+        pixels.setdefault(k, False)
+        if r["value"] != 0 and not math.isnan(r["value"]):
+            pixels[k] = True
+    want = {}
+    for case in {k[0] for k in pixels}:
+        pts = {k[1:]: v for k, v in pixels.items() if k[0] == case}
+        on = [p for p, v in pts.items() if v]
+        if not on:
+            continue
+        zs, ys, xs = zip(*on)
+        box = (min(zs), max(zs) + 1, min(ys), max(ys) + 1, min(xs), max(xs) + 1)
+        zmin, zmax = min(p[0] for p in pts), max(p[0] for p in pts)
+        ymax, xmax = max(p[1] for p in pts), max(p[2] for p in pts)
+        stack = zmax > zmin
+        seen = set()
+        q = deque(p for p, v in pts.items() if not v and (p[1] in (0, ymax) or p[2] in (0, xmax)
+                                                           or (stack and p[0] in (zmin, zmax))))
+        seen.update(q)
+        while q:
+            z, y, x = q.popleft()
+            for d in ((1, 0, 0), (-1, 0, 0), (0, 1, 0), (0, -1, 0), (0, 0, 1), (0, 0, -1)):
+                n = (z + d[0], y + d[1], x + d[2])
+                if n in pts and not pts[n] and n not in seen:
+                    seen.add(n)
+                    q.append(n)
+        for r in mask:
+            if r["case_id"] != case:
+                continue
+            z, y, x = r["z"], r["y"], r["x"]
+            if not (box[0] <= z < box[1] and box[2] <= y < box[3] and box[4] <= x < box[5]):
+                continue
+            lab = 3 if r["b"] > 0 else 2 if r["g"] > 0 else 1 if r["r"] > 0 else 0
+            inside = (z, y, x) in pts and (z, y, x) not in seen
+            want[(case, z - box[0], y - box[2], x - box[4])] = -1 if lab == 0 and not inside else lab
+    got = {(r["case_id"], r["z"], r["y"], r["x"]): r["label"] for r in jgr.crop_nonzero(spark, smoke_dir).collect()}
+    assert got == want
