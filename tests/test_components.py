@@ -162,3 +162,33 @@ def test_components_job_matches_bfs_on_smallest_tables(spark, smoke_dir):
     pred = spark.read.parquet(f"{smoke_dir}/pred_pixels.parquet").where(f"run_id = {first} AND label > 0")
     fg = {(r["case_id"], r["z"], r["y"], r["x"]): r["label"] for r in pred.collect()}
     assert got == bfs_components(fg)
+
+
+def _keep_largest_bfs(labels, chosen, per_label):
+    """labels: dict pixel -> label.  Keep the largest component (ties: smallest
+    first pixel) of the chosen labels per case (per label too if asked)."""
+    out = dict(labels)
+    groups = {}
+    for p, lab in labels.items():
+        if lab in chosen:
+            groups.setdefault((p[0], lab if per_label else None), {})[p] = lab
+    for pix in groups.values():
+        comps = bfs_components(pix, per_label=per_label)
+        best = min(set(comps.values()), key=lambda c: (-c[1], c[0]))
+        for p, c in comps.items():
+            if c != best:
+                out[p] = 0
+    return out
+
+
+def test_postprocessing_job_matches_bfs_on_smallest_tables(spark, smoke_dir):
+    from lamina.jobs import components as jk
+    runs = spark.read.parquet(f"{smoke_dir}/model_runs.parquet")
+    first = runs.where("dataset = 'Dataset801_Skin'").agg({"run_id": "min"}).first()[0]
+    pred = spark.read.parquet(f"{smoke_dir}/pred_pixels.parquet").where(f"run_id = {first} AND split = 'test'")
+    labels = {(r["case_id"], r["z"], r["y"], r["x"]): r["label"] for r in pred.collect()}
+    want = _keep_largest_bfs(labels, {1, 2, 3}, per_label=False)
+    for c in (1, 2, 3):
+        want = _keep_largest_bfs(want, {c}, per_label=True)
+    got = {(r["case_id"], r["z"], r["y"], r["x"]): r["label"] for r in jk.apply_postprocessing(spark, smoke_dir).collect()}
+    assert got == want
