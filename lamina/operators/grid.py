@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lamina.functions.columns import mask_label
-from lamina.operators.components import label_components
+from lamina.operators.components import component_runs
 
 AXES = ("z", "y", "x")
 
@@ -65,19 +65,22 @@ def filled_nonzero_mask(image_pixels: DataFrame) -> DataFrame:
 
     A zero pixel is a hole when no face-connected path of zero pixels leads
     from it to the border of the case grid (4 neighbours per slice, 6 in
-    stacks; the first and last slice count as border only in stacks)."""
+    stacks; the first and last slice count as border only in stacks).  The
+    border test runs on runs of zero pixels, so only one pixel-level join
+    brings the answer back to the pixels."""
     px = nonzero_pixels(image_pixels)
     ext = case_extent(px)
     zeros = px.where(~F.col("nz")).select("case_id", "z", "y", "x")
-    comps = label_components(zeros, ["case_id"], connectivity="face")
-    border = ((F.col("y") == 0) | (F.col("y") == F.col("ny") - 1)
-              | (F.col("x") == 0) | (F.col("x") == F.col("nx") - 1)
-              | ((F.col("nz") > 1) & ((F.col("z") == F.col("zmin")) | (F.col("z") == F.col("zmax")))))
-    outside = (comps.join(ext, "case_id")
-               .groupBy("case_id", "component").agg(F.max(border.cast("int")).alias("touches"))
-               .where(F.col("touches") == 1).select("case_id", "component"))
-    background = comps.join(outside, ["case_id", "component"]).select(
-        "case_id", "z", "y", "x", F.lit(True).alias("bg"))
+    cr = component_runs(zeros, ["case_id"], connectivity="face")
+    touches = ((F.col("y") == 0) | (F.col("y") == F.col("ny") - 1)
+               | (F.col("x0") == 0) | (F.col("x1") == F.col("nx") - 1)
+               | ((F.col("nz") > 1) & ((F.col("z") == F.col("zmin")) | (F.col("z") == F.col("zmax")))))
+    runs = cr.runs.join(ext, "case_id")
+    open_comps = (runs.groupBy("case_id", "comp").agg(F.max(touches.cast("int")).alias("_t"))
+                  .where(F.col("_t") == 1).select("case_id", "comp"))
+    outside_runs = cr.runs.join(open_comps, ["case_id", "comp"]).select("case_id", "z", "y", "run_g")
+    background = (cr.pixels.join(outside_runs, ["case_id", "z", "y", "run_g"])
+                  .select("case_id", "z", "y", "x", F.lit(True).alias("bg")))
     return (px.join(background, ["case_id", "z", "y", "x"], "left")
             .select("case_id", "z", "y", "x", F.col("bg").isNull().alias("inside")))
 
