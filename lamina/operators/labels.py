@@ -300,3 +300,20 @@ WITH a AS (SELECT list(DISTINCT v) AS al FROM (
      l AS (SELECT case_id, list_sort(list(DISTINCT {_MASK_LABEL_SQL})) AS labels FROM mask_pixels GROUP BY case_id)
 SELECT case_id, labels, list_filter(labels, lambda v: NOT list_contains(a.al, v)) AS unexpected FROM l, a
 """
+
+LABEL_SETS_SQL = """
+WITH d AS (SELECT DISTINCT dataset FROM label_dict),
+     vals AS (SELECT dataset, label AS v FROM label_dict WHERE name <> 'ignore' AND label IS NOT NULL
+              UNION ALL
+              SELECT dataset, unnest(members) FROM label_dict WHERE name <> 'ignore' AND members IS NOT NULL),
+     a AS (SELECT dataset, list_sort(list(DISTINCT v)) AS all_labels FROM vals GROUP BY dataset),
+     g AS (SELECT dataset, MAX(label) FILTER (WHERE name = 'ignore') AS ignore_label,
+                  bool_or(members IS NOT NULL) AS has_regions,
+                  COUNT(*) FILTER (WHERE name NOT IN ('background', 'ignore')
+                                   AND (members IS NOT NULL OR label IS NOT NULL)) AS nb
+           FROM label_dict GROUP BY dataset)
+SELECT d.dataset, COALESCE(a.all_labels, []) AS all_labels,
+       list_filter(COALESCE(a.all_labels, []), lambda v: v <> 0) AS foreground, g.ignore_label, g.has_regions,
+       CAST(CASE WHEN g.has_regions THEN g.nb ELSE len(COALESCE(a.all_labels, [])) END AS INT) AS n_heads
+FROM d JOIN g USING (dataset) LEFT JOIN a USING (dataset)
+"""

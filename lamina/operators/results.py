@@ -116,3 +116,36 @@ SELECT *, (COALESCE(fold_0, 0) + COALESCE(fold_1, 0) + COALESCE(fold_2, 0) + COA
             + CAST(fold_3 IS NOT NULL AS INT) + CAST(fold_4 IS NOT NULL AS INT) AS INT) AS n_folds
 FROM w
 """
+
+SUMMARIZE_RESULTS_SQL = r"""
+WITH r AS (SELECT trainer, plans, fold,
+                  CASE WHEN lower(CAST(val_fg_dice AS VARCHAR)) LIKE '%nan' THEN NULL ELSE val_fg_dice END AS v,
+                  regexp_extract(dataset, 'Dataset(\d{3})', 1) || '_' || configuration AS "column"
+           FROM model_runs WHERE fold <> 'all'),
+     tp AS (SELECT DISTINCT trainer, plans FROM r),
+     cols AS (SELECT DISTINCT "column" FROM r),
+     cells AS (SELECT trainer, plans, "column",
+                      MAX(CASE WHEN fold = '0' THEN v END) AS f0, MAX(CASE WHEN fold = '1' THEN v END) AS f1,
+                      MAX(CASE WHEN fold = '2' THEN v END) AS f2, MAX(CASE WHEN fold = '3' THEN v END) AS f3,
+                      MAX(CASE WHEN fold = '4' THEN v END) AS f4
+               FROM r GROUP BY trainer, plans, "column"),
+     g AS (SELECT tp.trainer, tp.plans, cols."column", (f0 + f1 + f2 + f3 + f4) / 5 AS value
+           FROM tp CROSS JOIN cols LEFT JOIN cells ON cells.trainer = tp.trainer AND cells.plans = tp.plans
+                AND cells."column" = cols."column")
+SELECT * FROM g
+UNION ALL
+SELECT trainer, plans, 'mean', CASE WHEN COUNT(value) = COUNT(*) THEN AVG(value) END FROM g GROUP BY trainer, plans
+"""
+
+BENCHMARK_SUMMARY_SQL = """
+WITH s AS (SELECT num_gpus, cudnn_version, torch_version FROM bench_records
+           GROUP BY num_gpus, cudnn_version, torch_version
+           ORDER BY COUNT(*) DESC, num_gpus, cudnn_version, torch_version LIMIT 1),
+     r AS (SELECT b.* FROM bench_records b JOIN s USING (num_gpus, cudnn_version, torch_version)),
+     f AS (SELECT dataset, trainer, plans, configuration, gpu_name,
+                  round_even(MIN(CASE WHEN lower(CAST(fastest_epoch AS VARCHAR)) LIKE '%nan' THEN NULL
+                                      ELSE fastest_epoch END), 2) AS fastest
+           FROM r GROUP BY dataset, trainer, plans, configuration, gpu_name)
+SELECT * FROM f WHERE (dataset, trainer, plans, configuration) IN
+    (SELECT dataset, trainer, plans, configuration FROM f GROUP BY ALL HAVING COUNT(fastest) > 0)
+"""
