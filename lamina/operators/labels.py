@@ -317,3 +317,29 @@ SELECT d.dataset, COALESCE(a.all_labels, []) AS all_labels,
        CAST(CASE WHEN g.has_regions THEN g.nb ELSE len(COALESCE(a.all_labels, [])) END AS INT) AS n_heads
 FROM d JOIN g USING (dataset) LEFT JOIN a USING (dataset)
 """
+
+LABEL_DICT_CHECK_SQL = """
+WITH g AS (SELECT dataset,
+                  bool_or(name = 'background' AND label = 0 AND members IS NULL) AS has_background,
+                  bool_or(name = 'ignore') AS has_ignore,
+                  MAX(label) FILTER (WHERE name = 'ignore') AS ignore_label,
+                  MAX(label) FILTER (WHERE name <> 'ignore' AND members IS NULL) AS max_plain,
+                  MAX(list_max(members)) FILTER (WHERE name <> 'ignore') AS max_member,
+                  COUNT(*) FILTER (WHERE members IS NOT NULL) AS n_region_rows,
+                  COUNT(*) FILTER (WHERE members IS NOT NULL AND class_order IS NULL) AS n_unordered,
+                  COUNT(class_order) AS n_order,
+                  COUNT(*) FILTER (WHERE name NOT IN ('background', 'ignore')) AS n_non_bg
+           FROM label_dict GROUP BY dataset),
+     v AS (SELECT dataset, label AS v FROM label_dict WHERE name <> 'ignore' AND members IS NULL AND label IS NOT NULL
+           UNION ALL
+           SELECT dataset, unnest(members) FROM label_dict WHERE name <> 'ignore' AND members IS NOT NULL),
+     a AS (SELECT dataset, list_sort(list(DISTINCT v)) AS labs FROM v GROUP BY dataset),
+     c AS (SELECT g.dataset, g.has_background,
+                  COALESCE(NOT g.has_ignore OR (g.ignore_label IS NOT NULL
+                           AND g.ignore_label = GREATEST(g.max_plain, g.max_member) + 1), false) AS ignore_ok,
+                  g.n_region_rows = 0 OR (g.n_unordered = 0 AND g.n_order = g.n_non_bg) AS regions_ordered,
+                  COALESCE(len(a.labs) > 0 AND a.labs = list_transform(range(len(a.labs)), lambda i: CAST(i AS INT)), false)
+                    AS consecutive
+           FROM g LEFT JOIN a USING (dataset))
+SELECT *, has_background AND ignore_ok AND regions_ordered AND consecutive AS ok FROM c
+"""
