@@ -343,3 +343,13 @@ WITH g AS (SELECT dataset,
            FROM g LEFT JOIN a USING (dataset))
 SELECT *, has_background AND ignore_ok AND regions_ordered AND consecutive AS ok FROM c
 """
+
+REGION_THRESHOLD_SQL = """
+WITH o AS (SELECT list(class_order ORDER BY class_order) AS ords FROM label_dict
+           WHERE dataset = 'Dataset802_SkinRegions' AND class_order IS NOT NULL AND name <> 'background')
+SELECT run_id, case_id, z, y, x,
+       CAST(COALESCE(list_max(list_transform(range(len(ords)),
+                                             lambda i: CASE WHEN probs[i + 2] > 0.5 THEN ords[i + 1] END)), 0) AS INT)
+         AS label
+FROM pred_pixels, o WHERE probs IS NOT NULL
+"""
