@@ -86,8 +86,9 @@ def replanned(plan_configs: DataFrame) -> DataFrame:
     each such plans file gains one ``<name>_replanned`` child of it."""
     roots = plan_configs.where(F.col("inherits_from").isNull())
     batch = F.coalesce(F.col("props")["batch_size"].cast("int"), F.lit(1))
+    kept = F.map_filter("props", lambda k, v: k != "batch_size")
     again = roots.select("plans", "name", "inherits_from",
-                         F.map_concat("props", F.create_map(F.lit("batch_size"), (batch * 2).cast("string")))
+                         F.map_concat(kept, F.create_map(F.lit("batch_size"), (batch * 2).cast("string")))
                          .alias("props"))
     child = roots.select("plans", F.concat("name", F.lit("_replanned")).alias("name"),
                          F.col("name").alias("inherits_from"),
@@ -95,6 +96,24 @@ def replanned(plan_configs: DataFrame) -> DataFrame:
     return again.unionByName(child)
 
 
+# the replanning round above, applied to the stored plans, in DuckDB
+PLANS_UPSERT_SQL = """
+WITH roots AS (SELECT * FROM plan_configs WHERE inherits_from IS NULL),
+     fresh AS (SELECT plans, name, inherits_from,
+                      map_from_entries(list_append(
+                        list_filter(map_entries(props), lambda e: e.key <> 'batch_size'),
+                        {'key': 'batch_size',
+                         'value': CAST(COALESCE(TRY_CAST(props['batch_size'] AS INT), 1) * 2 AS VARCHAR)})) AS props
+               FROM roots
+               UNION ALL
+               SELECT plans, name || '_replanned', name, MAP {'planned_by': 'replan'} FROM roots)
+SELECT plans, name, inherits_from, props FROM fresh
+UNION ALL
+SELECT plans, name, inherits_from, props FROM plan_configs p
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.plans = p.plans AND f.name = p.name)
+"""
+
+
 def plans_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stored plans merged with a new planning round of their root configurations."""
     pc = Tables(spark, root).plan_configs
