@@ -294,3 +294,28 @@ def tile_store(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return grid.to_tiles(t.image_pixels.withColumn("value", F.col("value").cast("double")),
                          patch_3d(plan_props(t)))
+
+
+# Reference SQL (DuckDB dialect) of the Gaussian weights of every resolved
+# configuration with a patch size.
+GAUSSIAN_WEIGHTS_SQL = f"""
+WITH ci AS ({configs.CONFIG_INHERIT_SQL}),
+     p AS (SELECT plans, name, CAST(value AS INT[]) AS ps FROM ci WHERE prop = 'patch_size'),
+     p3 AS (SELECT plans, name, CASE WHEN len(ps) = 2 THEN list_concat([1], ps) ELSE ps END AS patch FROM p),
+     ax AS (SELECT plans, name, a, patch[a + 1] AS t, patch[a + 1] / 8.0 AS sigma, patch[a + 1] // 2 AS c,
+                   CAST(floor(4 * patch[a + 1] / 8.0 + 0.5) AS INT) AS r
+            FROM p3, LATERAL (SELECT unnest(range(3)) AS a)),
+     lim AS (SELECT plans, name, 10 * product(exp(-(LEAST(r, GREATEST(c, t - 1 - c)) ^ 2) / (2 * sigma * sigma)))
+                    AS floor_w FROM ax GROUP BY plans, name),
+     az AS (SELECT * FROM ax WHERE a = 0), ay AS (SELECT * FROM ax WHERE a = 1), axx AS (SELECT * FROM ax WHERE a = 2),
+     g AS (SELECT az.plans, az.name, oz, oy, ox, az.c AS cz, ay.c AS cy, axx.c AS cx, az.sigma AS sz, ay.sigma AS sy,
+                  axx.sigma AS sx, az.r AS rz, ay.r AS ry, axx.r AS rx
+           FROM az JOIN ay USING (plans, name) JOIN axx USING (plans, name),
+                LATERAL (SELECT unnest(range(az.t)) AS oz), LATERAL (SELECT unnest(range(ay.t)) AS oy),
+                LATERAL (SELECT unnest(range(axx.t)) AS ox))
+SELECT g.plans, g.name, CAST(oz AS INT) AS oz, CAST(oy AS INT) AS oy, CAST(ox AS INT) AS ox,
+       CASE WHEN abs(oz - cz) <= rz AND abs(oy - cy) <= ry AND abs(ox - cx) <= rx
+            THEN 10 * exp(-((oz - cz) ^ 2 / (2 * sz * sz) + (oy - cy) ^ 2 / (2 * sy * sy) + (ox - cx) ^ 2 / (2 * sx * sx)))
+            ELSE lim.floor_w END AS weight
+FROM g JOIN lim USING (plans, name)
+"""
