@@ -50,3 +50,21 @@ def test_stream_new_cases_equals_batch_and_restarts(spark, smoke_dir):
     batch = sorted(r["case"] for r in jc.predict_new_cases(spark, smoke_dir).collect())
     assert sorted(r["case"] for r in jc.stream_new_cases(spark, smoke_dir, folder).collect()) == batch
     assert sorted(r["case"] for r in jc.stream_new_cases(spark, smoke_dir, folder).collect()) == batch
+
+
+def test_epoch_log_stream_equals_batch_and_restarts(spark, smoke_dir):
+    from lamina.jobs import logs as jg
+    from lamina.operators import logs
+    folder = scratch_path(spark, "test-epoch-log")
+    cols = ["run_id", "key", "epoch", "value", "n_writes"]
+
+    def value(v):
+        return None if v is None else ("nan" if v != v else round(v, 9))
+
+    def rows(df):
+        return sorted(((r["run_id"], r["key"], r["epoch"], value(r["value"]), r["n_writes"])
+                       for r in df.select(*cols).collect()), key=repr)
+    batch = rows(logs.current_log(spark.read.parquet(f"{smoke_dir}/epoch_log.parquet")))
+    first = rows(jg._ingested(spark, smoke_dir, folder))
+    again = rows(jg._ingested(spark, smoke_dir, folder))
+    assert first == batch and again == batch
