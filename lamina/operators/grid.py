@@ -446,3 +446,23 @@ def from_tiles(tiles: DataFrame, value: str = "value", keys: Sequence[str] = ("c
     return e.select(*keys, (F.col("tz") * tz + (F.col("pos") / (ty * tx)).cast("int")).alias("z"),
                     (F.col("ty") * ty + (F.pmod(F.col("pos"), ty * tx) / tx).cast("int")).alias("y"),
                     (F.col("tx") * tx + F.pmod(F.col("pos"), tx)).alias("x"), value)
+
+# pad_to_patch with the 2-D window (1, 64, 96) and fill 0
+PAD_TO_PATCH_2D_SQL = """
+WITH e AS (SELECT case_id, MIN(z) AS zmin, MAX(z) - MIN(z) + 1 AS nz, MAX(y) + 1 AS ny, MAX(x) + 1 AS nx
+           FROM image_pixels GROUP BY case_id),
+     s AS (SELECT case_id, zmin, GREATEST(1 - nz, 0) // 2 AS b_z, GREATEST(64 - ny, 0) // 2 AS b_y,
+                  GREATEST(96 - nx, 0) // 2 AS b_x, GREATEST(nz, 1) AS m_z, GREATEST(ny, 64) AS m_y,
+                  GREATEST(nx, 96) AS m_x,
+                  GREATEST(1 - nz, 0) + GREATEST(64 - ny, 0) + GREATEST(96 - nx, 0) > 0 AS padded FROM e),
+     m AS (SELECT p.case_id, p.channel, p.z - s.zmin + s.b_z AS z, p.y + s.b_y AS y, p.x + s.b_x AS x, p.value,
+                  s.padded FROM image_pixels p JOIN s USING (case_id)),
+     ch AS (SELECT DISTINCT case_id, channel FROM m WHERE padded),
+     g AS (SELECT ch.case_id, ch.channel, oz AS z, oy AS y, ox AS x
+           FROM ch JOIN s USING (case_id), LATERAL (SELECT unnest(range(s.m_z)) AS oz),
+                LATERAL (SELECT unnest(range(s.m_y)) AS oy), LATERAL (SELECT unnest(range(s.m_x)) AS ox))
+SELECT case_id, channel, CAST(z AS INT) AS z, CAST(y AS INT) AS y, CAST(x AS INT) AS x, value FROM m WHERE NOT padded
+UNION ALL
+SELECT g.case_id, g.channel, CAST(g.z AS INT), CAST(g.y AS INT), CAST(g.x AS INT), COALESCE(m.value, CAST(0.0 AS FLOAT))
+FROM g LEFT JOIN m ON m.case_id = g.case_id AND m.channel = g.channel AND m.z = g.z AND m.y = g.y AND m.x = g.x
+"""
