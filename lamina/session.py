@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "lamina", master: str | None = None,
@@ -63,12 +63,53 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpointed(df, name: str = "stage"):
-    """Cut the lineage of ``df``: write it as a Parquet table in a new folder
-    below the session's checkpoint folder (shared by the cluster) and read it
-    back.  Unlike an RDD checkpoint the table keeps its size statistics, so
-    the planner can still choose broadcast joins after it, and a lost
-    executor never needs more than this table to recompute what follows."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+class Scratch:
+    """The intermediate tables of one run of a job, in one new folder below the
+    session's checkpoint folder (shared by the cluster).
+
+    ``save`` cuts the lineage: the table is written once and read back, so a
+    lost executor never costs more than what follows it, and the planner knows
+    its size.  ``drop`` removes a table that no later step reads; whatever is
+    left goes when the driver process ends, since the caller's lazy result may
+    still read it until then.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = scratch_path(spark, name)
+        self._made: set[str] = set()
+
+    def _file_system(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def folder(self, name: str) -> str:
+        """A new folder for files that tasks write themselves."""
+        path = f"{self.root}/{name}"
+        fs, p = self._file_system(path)
+        fs.mkdirs(p)
+        fs.deleteOnExit(p)
+        self._made.add(name)
+        return path
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        fs, p = self._file_system(path)
+        fs.deleteOnExit(p)
+        self._made.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            if name in self._made:
+                fs, p = self._file_system(f"{self.root}/{name}")
+                fs.delete(p, True)
+                self._made.discard(name)
+
+
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df``: store it as a Parquet table in a new folder
+    below the session's checkpoint folder and read it back."""
+    return Scratch(df.sparkSession, name).save(df, "table")
