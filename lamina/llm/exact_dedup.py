@@ -37,11 +37,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     scratch = Scratch(docs.sparkSession, "exact-duplicates")
     texts = docs.select(F.col(id_col).alias("id"), one_blank(F.col(text_col)).alias("body"))
-    texts = texts.select("id", "body", F.length("body").alias("size"),
-                         F.xxhash64(F.length("body"), F.substring("body", 1, HEAD_CHARS)).alias("head"))
+    texts = texts.select("id", F.length("body").alias("size"),
+                         F.xxhash64(F.length("body"), F.substring("body", 1, HEAD_CHARS)).alias("head"),
+                         (F.sha2("body", 256) if digest_all else F.col("body")).alias("content"))
 
-    # 1. length, 2. length and first characters
-    heads = scratch.save(texts.groupBy("size", "head").agg(F.count("*").alias("n")), "heads")
+    # 1. length, 2. length and first characters; digests that are wanted anyway come with the first reading
+    first = scratch.save(texts, "digests") if digest_all else texts
+    heads = scratch.save(first.groupBy("size", "head").agg(F.count("*").alias("n")), "heads")
     lengths = heads.groupBy("size").agg(F.sum("n").alias("n")).where("n > 1").select("size")
     contested = heads.where("n > 1").join(lengths, "size", "left_semi")
 
@@ -50,13 +52,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     spot = F.pmod(F.col("head"), F.lit(BITMAPS * 32768))
     marks = (contested.select(F.floor(spot / 32768).alias("part"), (spot % 32768).alias("bit"))
              .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bitmap")))
-    marked = (texts.withColumn("part", F.floor(spot / 32768))
+    marked = (first.withColumn("part", F.floor(spot / 32768))
               .join(F.broadcast(marks), "part", "left")
               .withColumn("open", F.coalesce(_bit_set(F.col("bitmap"), spot % 32768), F.lit(False))))
 
     # 3. the whole text
-    wanted = F.lit(True) if digest_all else F.col("open")
-    hashed = scratch.save(marked.select("id", "open", F.when(wanted, F.sha2("body", 256)).alias("digest")), "hashed")
+    digest = F.col("content") if digest_all else F.when(F.col("open"), F.sha2("content", 256))
+    hashed = marked.select("id", "open", digest.alias("digest"))
+    if not digest_all:
+        hashed = scratch.save(hashed, "digests")
     groups = (hashed.where("open").groupBy("digest")
               .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
     grouped = hashed.join(groups, "digest", "left")

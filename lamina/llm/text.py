@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 SPACES = " \t\n\x0b\x0c\r"
 #: Runs of white space other than a single blank, which is already normal.
-_UNEVEN = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+_UNEVEN = rf"{SPACE}(?:(?<=[\x09-\x0D])|(?={SPACE})){SPACE}*+"
 
 
 def filled(text: Column | str) -> Column:
@@ -26,12 +27,11 @@ def one_blank(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The words of a text, in order."""
-    return F.filter(F.split(one_blank(text), " "), lambda w: w != "")
+    """The words of a text, in order; a text without any has one empty string."""
+    return F.split(F.trim(filled(text), F.lit(SPACES)), f"{SPACE}+")
 
 
 def word_count(text: Column | str) -> Column:
     """Number of words as a long; 0 for null."""
-    single = F.trim(one_blank(text))
-    return F.when(single == "", F.lit(0)).otherwise(
-        F.length(single) - F.length(F.replace(single, F.lit(" "), F.lit(""))) + 1).cast("long")
+    found = words(text)
+    return F.when(F.trim(filled(text), F.lit(SPACES)) == "", F.lit(0)).otherwise(F.size(found)).cast("long")
