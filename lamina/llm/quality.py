@@ -218,7 +218,10 @@ def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     rules = learn_rules(_labelled(measured, labels))
     plain = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
     s = F.col("statistics")
-    return text_statistics(plain).where(~fails_base(s) & verdict(rules, s)).select("row.*")
+    # A generator instead of a filter: Spark would push a filter below the
+    # statistics and compute them anew for every use in it.
+    kept = F.when(~fails_base(s) & verdict(rules, s), F.array("row"))
+    return text_statistics(plain).select(F.inline(kept))
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
