@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lamina.functions.columns import argmax_index, int_array, int_map, mask_label
@@ -210,6 +210,12 @@ def label_inventory(labels: DataFrame, descriptor: LabelDescriptor) -> DataFrame
 # descriptor checks (label_dict is a small metadata table)
 
 
+def _is_background() -> Column:
+    """A descriptor row for label 0, or with 0 as its only member."""
+    only_zero = (F.size("members") > 0) & F.forall("members", lambda v: v == 0)
+    return F.coalesce(F.when(F.col("members").isNotNull(), only_zero).otherwise(F.col("label") == 0), F.lit(False))
+
+
 def label_dict_check(label_dict: DataFrame) -> DataFrame:
     """One row per dataset with the framework's descriptor rules."""
     d = label_dict
@@ -226,7 +232,7 @@ def label_dict_check(label_dict: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("members").isNotNull() & F.col("class_order").isNull(), 1).otherwise(0))
         .alias("n_regions_unordered"),
         F.count(F.col("class_order")).alias("n_order"),
-        F.sum(F.when(~is_bg & ~is_ignore, 1).otherwise(0)).alias("n_non_bg"),
+        F.sum(F.when(~_is_background() & ~is_ignore, 1).otherwise(0)).alias("n_non_bg"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(
             ~is_ignore, F.filter(F.when(F.col("members").isNotNull(), F.col("members"))
                                  .otherwise(F.array(F.col("label"))), lambda v: v.isNotNull())))))).alias("all_labels"),
@@ -258,7 +264,7 @@ def label_sets(label_dict: DataFrame) -> DataFrame:
         .alias("all_labels"),
         F.max(F.when(~not_ignore, F.col("label"))).alias("ignore_label"),
         F.max(F.col("members").isNotNull().cast("int")).alias("any_members"),
-        F.sum(F.when(not_ignore & (F.col("name") != "background")
+        F.sum(F.when(not_ignore & ~_is_background()
                      & (F.col("members").isNotNull() | F.col("label").isNotNull()), 1).otherwise(0)).alias("n_rows"),
     )
     return per_ds.select(

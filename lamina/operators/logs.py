@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 # Epochs per window partition of the sequential operators.
 BLOCK = 1024
-# Earlier blocks whose moving-average carry is added (0.9 ** (8 * 1024) is 0 in double precision).
-CARRY_BLOCKS = 8
 EMA_DECAY = 0.9
 
 LOG_KEY = ["run_id", "key", "epoch"]
@@ -75,22 +73,22 @@ def ema(series: DataFrame, decay: float = EMA_DECAY) -> DataFrame:
     nan_free = F.when(F.isnan("v"), F.lit(0.0)).otherwise(F.col("v").cast("double"))
     b = b.withColumn("_s", F.sum(c * F.pow(F.lit(d), -F.col("lpos").cast("double")) * nan_free).over(w))
     b = b.withColumn("local", F.pow(F.lit(d), F.col("lpos").cast("double")) * F.col("_s"))
+    # The average at the end of each block, carried over all earlier blocks of the run.
     ends = (b.groupBy("run_id", "blk")
-            .agg(F.max_by("local", "lpos").alias("end_local"), F.max("gpos").alias("end_pos"),
-                 F.min("gpos").alias("start_pos")))
-    # carry into block b: sum over earlier blocks j of decay^(start_b - end_j) * end_local_j
-    targets = ends.select("run_id", F.col("blk").alias("tblk"), F.col("start_pos").alias("tstart"),
-                          F.explode(F.sequence(F.lit(1), F.lit(CARRY_BLOCKS))).alias("_back"))
-    src = ends.select("run_id", F.col("blk").alias("sblk"), "end_local", "end_pos")
-    carry = (targets.join(src, (targets["run_id"] == src["run_id"])
-                          & (src["sblk"] == targets["tblk"] - targets["_back"]))
-             .groupBy(targets["run_id"], "tblk")
-             .agg(F.sum(F.pow(F.lit(d), (F.col("tstart") - F.col("end_pos")).cast("double")) * F.col("end_local"))
-                  .alias("carry")))
+            .agg(F.max_by("local", "lpos").alias("end_local"), F.count(F.lit(1)).alias("n")))
+    start = F.struct(F.lit(0.0).alias("last"), F.array().cast("array<struct<blk:int,carry:double>>").alias("blocks"))
+    carried = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("blk", "end_local", "n"))), start,
+        lambda acc, x: F.struct(
+            (x["end_local"] + F.pow(F.lit(d), x["n"].cast("double")) * acc["last"]).alias("last"),
+            F.concat(acc["blocks"], F.array(F.struct(x["blk"].alias("blk"), (F.lit(d) * acc["last"]).alias("carry"))))
+            .alias("blocks")),
+        lambda acc: acc["blocks"])
+    carry = ends.groupBy("run_id").agg(carried.alias("_blocks")).select("run_id", F.inline("_blocks"))
     first_bad = (b.groupBy("run_id")
                  .agg(F.min(F.when(F.isnan("v"), F.col("gpos"))).alias("nan_pos"),
                       F.min(F.when(F.col("v").isNull(), F.col("gpos"))).alias("null_pos")))
-    out = (b.join(carry.withColumnRenamed("tblk", "blk"), ["run_id", "blk"], "left")
+    out = (b.join(carry, ["run_id", "blk"], "left")
            .join(first_bad, "run_id", "left"))
     value = F.col("local") + F.pow(F.lit(d), F.col("lpos").cast("double")) * F.coalesce("carry", F.lit(0.0))
     # a missing value leaves the average unknown from then on, a NaN makes it NaN

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lamina.functions.columns import nan_to_null
 from lamina.operators.evaluate import strict_mean
 
-MAX_PIVOT_VALUES = 10_000
 
 
 def collect_results(model_runs: DataFrame, folds: Sequence[int] = (0, 1, 2, 3, 4)) -> DataFrame:
@@ -47,8 +46,7 @@ def summarize_results(model_runs: DataFrame, folds: Sequence[int] = (0, 1, 2, 3,
                          F.when(F.size(F.filter(vals, lambda v: v.isNull())) == 0,
                                 F.aggregate(vals, F.lit(0.0), lambda a, v: a + v) / len(wanted)).alias("value"))
     # full grid: every (trainer, plans) row gets every column, missing cells NULL
-    columns = [r["column"] for r in runs.select("column").distinct().orderBy("column")
-               .limit(MAX_PIVOT_VALUES).collect()]
+    columns = [r["column"] for r in runs.select("column").distinct().orderBy("column").collect()]
     wide = cells.groupBy("trainer", "plans").pivot("column", columns).agg(F.first("value"))
     if not columns:
         return cells.select("trainer", "plans", "column", "value")
@@ -59,8 +57,7 @@ def summarize_results(model_runs: DataFrame, folds: Sequence[int] = (0, 1, 2, 3,
 
 def summarize_results_wide(summary_long: DataFrame) -> DataFrame:
     """Wide table for the report: one column per dataset and configuration plus 'mean'."""
-    columns = [r["column"] for r in summary_long.select("column").distinct().orderBy("column")
-               .limit(MAX_PIVOT_VALUES).collect()]
+    columns = [r["column"] for r in summary_long.select("column").distinct().orderBy("column").collect()]
     return summary_long.groupBy("trainer", "plans").pivot("column", columns).agg(F.first("value"))
 
 
@@ -79,8 +76,7 @@ def benchmark_summary(bench_records: DataFrame, num_gpus: int, cudnn_version: in
 def benchmark_report(summary: DataFrame) -> DataFrame:
     """GPU names as columns, 'MISSING' where a GPU has no result."""
     keys = ["dataset", "trainer", "plans", "configuration"]
-    gpus = [r["gpu_name"] for r in summary.select("gpu_name").distinct().orderBy("gpu_name")
-            .limit(MAX_PIVOT_VALUES).collect()]
+    gpus = [r["gpu_name"] for r in summary.select("gpu_name").distinct().orderBy("gpu_name").collect()]
     wide = summary.groupBy(*keys).pivot("gpu_name", gpus).agg(F.first("fastest"))
     return wide.select(*keys, *[F.coalesce(F.col(f"`{g}`").cast("string"), F.lit("MISSING")).alias(g) for g in gpus])
 

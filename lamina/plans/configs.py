@@ -10,6 +10,7 @@ largest plans file, and each round is a join on (plans, name).
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -26,7 +27,7 @@ class Resolved(NamedTuple):
     rejects: DataFrame   # plans, name, reason
 
 
-def ancestors(plan_configs: DataFrame, max_depth: int = 1000) -> DataFrame:
+def ancestors(plan_configs: DataFrame) -> DataFrame:
     """(plans, name, ancestor, depth, status) - every configuration with each
     configuration of its chain (itself at depth 0); status of the chain:
     'ok', 'cycle' or 'missing_parent'."""
@@ -36,7 +37,8 @@ def ancestors(plan_configs: DataFrame, max_depth: int = 1000) -> DataFrame:
                        F.col("inherits_from").alias("next"), F.lit(False).alias("done"), F.lit(None).cast("string").alias("status"))
     frontier = chain
     seen = chain
-    for depth in range(max_depth):
+    # ends by itself: a chain stops at its root, at a missing parent or where it repeats
+    for depth in count():
         open_ = frontier.where(~F.col("done") & F.col("next").isNotNull())
         if open_.limit(1).count() == 0:
             break
