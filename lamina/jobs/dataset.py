@@ -85,3 +85,14 @@ def prepare_dataset(spark: SparkSession, root: str) -> DataFrame:
             .select("case_id", "img_name", "patient_id", "region_canonical", "label_all",
                     split.alias("split"), F.coalesce("has_mask", F.lit(False)).alias("has_mask"))
             .withColumn("split", F.coalesce("split", F.lit("train"))))
+
+
+def split_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Training and validation cases of folds 0 to 5 and of 'all'."""
+    return sp.split_fallback(Tables(spark, root).mask_pixels, "case_id", [*range(6), "all"])
+
+
+def split_files_equal(spark: SparkSession, root: str) -> DataFrame:
+    """Whether pairs of models were validated on the same cases, fold by fold."""
+    t = Tables(spark, root)
+    return sp.split_files_equal(t.pred_pixels, t.model_runs)

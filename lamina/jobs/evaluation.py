@@ -15,7 +15,7 @@ from lamina.operators import evaluate as ev
 from lamina.operators import scorecard as sc
 from lamina.operators import selection as sel
 from lamina.operators.labels import load_descriptor
-from lamina.sources.tables import Tables
+from lamina.sources.tables import Tables, by_case
 
 
 def _scorecard(t: Tables, model: Model | None = None) -> sc.Scorecard:
@@ -33,7 +33,7 @@ def run_scorecard(spark: SparkSession, root: str, out_dir: str, model: Model | N
     """Write the scorecard CSV (header, sorted) and the rejected cases."""
     card = _scorecard(Tables(spark, root), model)
     sc.write_scorecard(card.scorecard, f"{out_dir}/scorecard")
-    card.rejects.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/rejects")
+    card.rejects.coalesce(1).write.option("header", True).csv(f"{out_dir}/rejects")
     return card
 
 
@@ -79,9 +79,9 @@ def run_evaluate_predictions(spark: SparkSession, root: str, out_dir: str, run_i
     """Evaluate one run and write the summary: per-case rows, per-label means,
     foreground mean.  Without ``lenient`` a predicted case lacking a reference fails the job."""
     res = _evaluation(Tables(spark, root), run_id, split, lenient)
-    res.per_case.write.mode("overwrite").json(f"{out_dir}/metric_per_case")
-    res.class_means.coalesce(1).write.mode("overwrite").json(f"{out_dir}/mean")
-    res.foreground_mean.coalesce(1).write.mode("overwrite").json(f"{out_dir}/foreground_mean")
+    res.per_case.write.json(f"{out_dir}/metric_per_case")
+    res.class_means.coalesce(1).write.json(f"{out_dir}/mean")
+    res.foreground_mean.coalesce(1).write.json(f"{out_dir}/foreground_mean")
     return res
 
 
@@ -143,8 +143,8 @@ def accumulate_cv_results(spark: SparkSession, root: str) -> DataFrame:
 def run_accumulate_cv_results(spark: SparkSession, root: str, out_dir: str,
                               model: Model | None = None) -> sel.CrossValidation:
     res = _cv(Tables(spark, root), model)
-    res.summary.coalesce(1).write.mode("overwrite").json(f"{out_dir}/summary")
-    res.rejects.coalesce(1).write.mode("overwrite").json(f"{out_dir}/rejects")
+    res.summary.coalesce(1).write.json(f"{out_dir}/summary")
+    res.rejects.coalesce(1).write.json(f"{out_dir}/rejects")
     return res
 
 
@@ -180,6 +180,16 @@ def run_ensemble_predictions(spark: SparkSession, root: str, out_dir: str, run_i
     n_heads = len(_skin_descriptor(t).plain_labels)
     res = sel.ensemble_predictions(t.pred_pixels, run_ids, split, n_heads)
     cols = ["case_id", "z", "y", "x", "label"] + (["probs"] if write_probabilities else [])
-    res.result.select(*cols).write.mode("overwrite").partitionBy("case_id").parquet(f"{out_dir}/labels")
-    res.missing_members.write.mode("overwrite").json(f"{out_dir}/missing_members")
+    by_case(res.result.select(*cols)).write.parquet(f"{out_dir}/labels")
+    res.missing_members.write.json(f"{out_dir}/missing_members")
     return res
+
+
+def scores_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Validation Dice of the first skin model per body region and label."""
+    t = Tables(spark, root)
+    m, d = first_model(t.model_runs), _skin_descriptor(t)
+    runs = t.model_runs.where((F.col("dataset") == m.dataset) & (F.col("trainer") == m.trainer) & (F.col("plans") == m.plans)
+                              & (F.col("configuration") == m.configuration) & F.col("fold").isin(*"01234"))
+    pred = t.pred_pixels.where("split = 'validation'").join(runs.select("run_id").distinct(), "run_id", "left_semi")
+    return ev.scores_by_region(pred, t.mask_pixels, t.image_meta, d.foreground, d.ignore)

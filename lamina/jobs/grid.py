@@ -18,7 +18,7 @@ from lamina.operators.labels import load_descriptor
 from lamina.operators import export, grid, normalize, resample
 from lamina.plans import configs, fingerprint
 from lamina.session import checkpointed
-from lamina.sources.tables import Tables
+from lamina.sources.tables import Tables, by_case
 
 DEFAULT_PLANS = "DefaultPlans"
 DEFAULT_CONFIGURATION = "2d"
@@ -64,9 +64,9 @@ def crop_nonzero(spark: SparkSession, root: str) -> DataFrame:
 def run_crop_nonzero(spark: SparkSession, root: str, out_dir: str) -> grid.Crop:
     """Write cropped labels, cropped images and the boxes with original shapes."""
     res = crop(spark, root)
-    res.labels.write.mode("overwrite").partitionBy("case_id").parquet(f"{out_dir}/labels")
-    res.image.write.mode("overwrite").partitionBy("case_id").parquet(f"{out_dir}/images")
-    res.boxes.write.mode("overwrite").parquet(f"{out_dir}/boxes")
+    by_case(res.labels).write.parquet(f"{out_dir}/labels")
+    by_case(res.image).write.parquet(f"{out_dir}/images")
+    res.boxes.write.parquet(f"{out_dir}/boxes")
     return res
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamina.jobs.defaults import REGION_DATASET, SKIN_DATASET, first_run
+from lamina.operators import conversion as cv
 from lamina.operators import labels as lb
 from lamina.sources.tables import Tables
 
@@ -56,7 +57,7 @@ def run_split_binary_masks(spark: SparkSession, root: str, out_dir: str, run_id:
     """Write one mask set per class name (partitioned by class and case)."""
     t = Tables(spark, root)
     masks = lb.split_binary_masks(_run_pixels(t, run_id), lb.load_descriptor(t.label_dict, SKIN_DATASET))
-    masks.write.mode("overwrite").partitionBy("class_name", "case_id").parquet(out_dir)
+    masks.write.partitionBy("class_name").parquet(out_dir)
     return masks
 
 
@@ -145,3 +146,8 @@ WITH n AS (SELECT name, label FROM label_dict
 SELECT p.case_id, p.z, p.y, p.x, n.name AS class_name, CAST(p.label = n.label AS INT) AS value
 FROM ({_FIRST_RUN_SQL}) p, n
 """
+
+
+def label_dict_project(spark: SparkSession, root: str) -> DataFrame:
+    """Label descriptors after junction pixels were dropped and label 3 became 2."""
+    return cv.label_dict_project(Tables(spark, root).label_dict, {1: 1, 3: 2})

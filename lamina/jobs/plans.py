@@ -12,7 +12,7 @@ from lamina.jobs.defaults import SKIN_DATASET
 from lamina.operators import grid, integrity, normalize, resample
 from lamina.operators.labels import load_descriptor
 from lamina.plans import configs, fingerprint
-from lamina.sources.tables import Tables
+from lamina.sources.tables import Tables, by_case
 
 
 def fg_stats_case(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +75,8 @@ def config_inherit(spark: SparkSession, root: str) -> DataFrame:
 
 def run_config_inherit(spark: SparkSession, root: str, out_dir: str) -> configs.Resolved:
     res = configs.config_inherit(Tables(spark, root).plan_configs)
-    res.props.write.mode("overwrite").parquet(f"{out_dir}/resolved")
-    res.rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    res.props.write.parquet(f"{out_dir}/resolved")
+    res.rejects.write.parquet(f"{out_dir}/rejects")
     return res
 
 
@@ -139,9 +139,9 @@ def verify_dataset_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 def run_verify_dataset_integrity(spark: SparkSession, root: str, out_dir: str) -> integrity.Verdict:
     v = _verdict(Tables(spark, root))
-    v.cases.write.mode("overwrite").parquet(f"{out_dir}/cases")
-    v.summary.coalesce(1).write.mode("overwrite").json(f"{out_dir}/summary")
-    v.ok.coalesce(1).write.mode("overwrite").json(f"{out_dir}/verdict")
+    v.cases.write.parquet(f"{out_dir}/cases")
+    v.summary.coalesce(1).write.json(f"{out_dir}/summary")
+    v.ok.coalesce(1).write.json(f"{out_dir}/verdict")
     return v
 
 
@@ -183,11 +183,11 @@ def plan_and_preprocess(spark: SparkSession, root: str) -> DataFrame:
 def run_plan_and_preprocess(spark: SparkSession, root: str, out_dir: str) -> None:
     """Write the fingerprint, the resolved plans and the preprocessed cases."""
     t = Tables(spark, root)
-    fingerprint.foreground_intensity_stats(t.image_pixels, t.mask_pixels).write.mode("overwrite").parquet(
+    fingerprint.foreground_intensity_stats(t.image_pixels, t.mask_pixels).write.parquet(
         f"{out_dir}/fingerprint/channels")
-    fingerprint.spacing_target(t.case_geometry, t.image_pixels).write.mode("overwrite").parquet(
+    fingerprint.spacing_target(t.case_geometry, t.image_pixels).write.parquet(
         f"{out_dir}/fingerprint/target_spacing")
-    configs.config_inherit(t.plan_configs).props.write.mode("overwrite").parquet(f"{out_dir}/plans")
+    configs.config_inherit(t.plan_configs).props.write.parquet(f"{out_dir}/plans")
     image, labels = preprocess_case_tables(t)
-    image.write.mode("overwrite").partitionBy("case_id").parquet(f"{out_dir}/preprocessed/images")
-    labels.write.mode("overwrite").partitionBy("case_id").parquet(f"{out_dir}/preprocessed/labels")
+    by_case(image).write.parquet(f"{out_dir}/preprocessed/images")
+    by_case(labels).write.parquet(f"{out_dir}/preprocessed/labels")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lamina.functions.columns import int_array, mask_label, safe_div
+from lamina.operators.metadata import canonical_region, strip_blanks
 
 PIXEL_KEY = ["case_id", "z", "y", "x"]
 
@@ -332,3 +333,20 @@ WITH j AS (SELECT p.run_id, p.case_id, p.probs,
            FROM j, (VALUES (1), (2), (3)) l(label) WHERE ref <> 4 GROUP BY run_id, case_id, l.label)
 SELECT run_id, label, AVG((2 * i + 1e-5) / GREATEST(p + y + 1e-5, 1e-8)) AS soft_dice FROM c GROUP BY run_id, label
 """
+
+
+def scores_by_region(pred_pixels: DataFrame, mask_pixels: DataFrame, image_meta: DataFrame, labels: Sequence[int],
+                     ignore: int | None) -> DataFrame:
+    """Mean Dice per canonical body region and label over the predictions of one
+    model's folds.  Cases that two folds validated are left out."""
+    folds = pred_pixels.select("run_id", "case_id").distinct().groupBy("case_id").agg(F.count("*").alias("folds"))
+    scores = (case_metrics(pred_pixels, mask_pixels, ["run_id"], plain_classes(labels), ignore)
+              .join(folds.where("folds = 1"), "case_id", "left_semi"))
+    patient = F.lower(strip_blanks(F.col("patient")))
+    sheet = (image_meta.where(F.col("case_id").isNotNull()).groupBy("case_id")
+             .agg(F.min(F.struct(F.col("img_name").isNull(), "img_name", "region", patient.alias("patient"))).alias("image")).select("case_id", "image.region", "image.patient"))
+    scored = F.col("dice").isNotNull()
+    return (scores.join(sheet, "case_id", "left")
+            .groupBy(canonical_region(F.col("region")).alias("region_canonical"), "label")
+            .agg(F.count("dice").alias("n_cases"), F.count_distinct(F.when(scored, F.col("patient"))).alias("n_patients"),
+                 F.avg("dice").alias("mean_dice")))

@@ -9,6 +9,9 @@ quotas are computed on a table with one row per stratum.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,33 +169,46 @@ def prefix_split(items: DataFrame, key: str, prefix_a: str, prefix_b: str) -> Da
     return f0.unionByName(f1)
 
 
-def split_fallback(items: DataFrame, key: str, fold: int | str, stored: DataFrame | None,
-                   seed: int = KFOLD_SEED, train_share: float = 0.8) -> DataFrame:
-    """Split used for one requested fold: 'all' trains and validates on every
-    item; a fold present in ``stored`` is taken from there; any other fold
-    gets a seeded hold-out of int(0.8 n) training items."""
+def split_fallback(items: DataFrame, key: str, folds: Sequence[int | str], seed: int = KFOLD_SEED,
+                   train_share: float = 0.8) -> DataFrame:
+    """(fold, key, role) for each requested fold: 0 to 4 are those of the
+    five-fold split, 'all' trains and validates on every item, and any other
+    number is a hold-out with int(0.8 n) training items seeded by it."""
     base = items.select(key).distinct()
-    if str(fold) == "all":
-        return (base.select(key, F.lit("train").alias("role"))
-                .unionByName(base.select(key, F.lit("val").alias("role"))))
-    if stored is not None:
-        mine = stored.where(F.col("fold").cast("string") == str(fold)).select(key, "role")
-        if mine.limit(1).count() > 0:
-            return mine
-    return holdout(base, key, train_share, seed).select(
-        key, F.when(F.col("split") == "train", "train").otherwise("val").alias("role"))
-
-
-def split_files_equal(given: DataFrame, stored: DataFrame) -> DataFrame:
-    """Differences between a given split table and the stored one, fold by
-    fold for the folds the given table has (the stored one may hold more):
-    (fold, key columns, role, side) rows present on one side only; empty
-    means the splits are equal."""
-    cols = given.columns
-    folds = given.select("fold").distinct()
-    s = stored.select(*cols).join(folds, "fold", "left_semi")
-    return (given.select(*cols).exceptAll(s).withColumn("side", F.lit("given_only"))
-            .unionByName(s.exceptAll(given.select(*cols)).withColumn("side", F.lit("stored_only"))))
+    names = [str(f) for f in folds]
+    stored = [f for f in names if f in {"0", "1", "2", "3", "4"}]
+    parts = [kfold_random(base, key, 5, seed).withColumn("fold", F.col("fold").cast("string")).where(F.col("fold").isin(*stored))]
+    for fold in dict.fromkeys(names):
+        if fold == "all":
+            parts.append(base.select(F.lit(fold).alias("fold"), key, F.explode(F.array(F.lit("train"), F.lit("val"))).alias("role")))
+        elif fold not in stored:
+            parts.append(holdout(base, key, train_share, int(fold)).select(
+                F.lit(fold).alias("fold"), key, F.when(F.col("split") == "train", "train").otherwise("val").alias("role")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def split_files_equal(pred_pixels: DataFrame, model_runs: DataFrame) -> DataFrame:
+    """Per pair of models of a dataset and fold: how many cases each validated,
+    how many both did, and whether they are the same."""
+    model = F.concat_ws("__", "trainer", "plans", "configuration").alias("model")
+    runs = model_runs.select("run_id", "dataset", model, "fold").distinct()
+    cases = (pred_pixels.where("split = 'validation'").select("run_id", "case_id").distinct().join(runs, "run_id")
+             .select("dataset", "model", "fold", "case_id").distinct())
+    sizes = cases.groupBy("dataset", "model", "fold").agg(F.count("*").alias("n"))
+    first = (runs.groupBy("dataset", "model").agg(F.min("run_id").alias("first"))
+             .join(sizes.select("dataset", "model").distinct(), ["dataset", "model"]))
+    side = lambda s: first.select("dataset", F.col("model").alias(f"model_{s}"), F.col("first").alias(f"first_{s}"))
+    pairs = side("a").join(side("b"), "dataset").where("first_a < first_b").select("dataset", "model_a", "model_b")
+    none = F.lit(0)
+    of = lambda s, a, b: pairs.join(sizes.withColumnRenamed("model", f"model_{s}"), ["dataset", f"model_{s}"]).select(
+        "dataset", "model_a", "model_b", "fold", a.alias("a"), b.alias("b"), none.alias("both"))
+    shared = (cases.withColumnRenamed("model", "model_a").join(pairs, ["dataset", "model_a"])
+              .join(cases.withColumnRenamed("model", "model_b"), ["dataset", "model_b", "fold", "case_id"])
+              .groupBy("dataset", "model_a", "model_b", "fold").agg(none.alias("a"), none.alias("b"), F.count("*").alias("both")))
+    counts = (of("a", F.col("n"), none).unionByName(of("b", none, F.col("n"))).unionByName(shared)
+              .groupBy("dataset", "model_a", "model_b", "fold")
+              .agg(F.sum("a").alias("n_a"), F.sum("b").alias("n_b"), F.sum("both").alias("n_common")))
+    return counts.withColumn("equal", (F.col("n_a") == F.col("n_common")) & (F.col("n_b") == F.col("n_common")))
 
 
 # Reference SQL (DuckDB dialect) of the leakage check over all models.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "image_meta", "case_files", "case_geometry", "image_pixels", "mask_pixels",
     "pred_pixels", "model_runs", "epoch_log", "bench_records", "label_dict",
-    "plan_configs",
+    "plan_configs", "scan_orientation", "logit_pixels", "window_logits",
 )
 
 
@@ -37,6 +37,12 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
+def by_case(pixels: DataFrame) -> DataFrame:
+    """Pixels in the order to store them: those of a case lie in few files, side
+    by side, and a huge case is spread over several."""
+    return pixels.repartitionByRange("case_id", "z", "y").sortWithinPartitions("case_id", "z", "y", "x")
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True if ``path`` is a folder on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

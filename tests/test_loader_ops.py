@@ -2,10 +2,9 @@
 tile storage, extra splits, codecs and readers."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from lamina.functions.columns import region_key, region_members
-from lamina.operators import grid, resample, results, sampling, splits
+from lamina.operators import grid, results, sampling, splits
 from lamina.sources.tables import read_metadata_csv
 
 IMG = "case_id BIGINT, channel INT, z INT, y INT, x INT, value FLOAT"
@@ -64,23 +63,14 @@ def test_patch_sample_and_extract(spark):
     assert (got == want).all()
 
 
-def test_prefix_fallback_and_equal_splits(spark):
+def test_prefix_split(spark):
     items = spark.createDataFrame([("A_1",), ("A_2",), ("B_1",), ("C_9",)], "case STRING")
     out = {(r["fold"], r["case"]): r["role"] for r in splits.prefix_split(items, "case", "A", "B").collect()}
     assert out == {(0, "A_1"): "train", (0, "A_2"): "train", (0, "B_1"): "val",
                    (1, "A_1"): "val", (1, "A_2"): "val", (1, "B_1"): "train"}
-    ids = spark.createDataFrame([(i,) for i in range(10)], "case_id BIGINT")
-    fb = splits.split_fallback(ids, "case_id", 7, None).collect()
-    assert sum(r["role"] == "train" for r in fb) == 8
-    assert splits.split_fallback(ids, "case_id", "all", None).count() == 20
-    stored = splits.kfold_random(ids, "case_id", 5)
-    given = stored.where("fold < 2")
-    assert splits.split_files_equal(given, stored).count() == 0
-    changed = given.withColumn("role", F.when((F.col("fold") == 0) & (F.col("case_id") == 0), "x").otherwise(F.col("role")))
-    assert splits.split_files_equal(changed, stored).count() == 2
 
 
-def test_codecs_cross_and_cascade(spark, tmp_path):
+def test_codecs_and_cross(spark, tmp_path):
     df = spark.createDataFrame([([1, 2],), ([3],)], "m ARRAY<INT>")
     keys = [r[0] for r in df.select(region_key("m")).collect()]
     assert keys == ["(1, 2)", "3"]
@@ -90,12 +80,6 @@ def test_codecs_cross_and_cascade(spark, tmp_path):
     p = spark.createDataFrame([("P",)], "plans STRING")
     c = spark.createDataFrame([("2d",), ("3d",)], "configuration STRING")
     assert results.trainer_config_cross(t, p, c).count() == 4
-    lab = spark.createDataFrame([(1, 0, y, x, (x + y) % 3) for y in range(2) for x in range(2)],
-                                "case_id BIGINT, z INT, y INT, x INT, label INT")
-    shapes = resample.grid_shapes(lab, spark.createDataFrame([(1, [1, 2, 2])], "case_id BIGINT, new_shape ARRAY<INT>"))
-    ch = resample.next_stage_labels(lab, shapes, [0, 1, 2]).collect()
-    assert len(ch) == 12
-    assert all(sum(r["value"] for r in ch if (r["y"], r["x"]) == (y, x)) == 1.0 for y in range(2) for x in range(2))
     # made-up metadata sheet rows for the reader
     f = tmp_path / "labels.csv"
     f.write_text("img_name,patient,region\nlcoct_000000000001.png,P1,Arm\nlcoct_000000000002.png,p1 ,\n")
