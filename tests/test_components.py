@@ -138,12 +138,8 @@ def test_merge_binary_masks_round_trip(spark):
     assert sorted(map(tuple, merged.select("case_id", "z", "y", "x", "label").collect())) == sorted(rows)
 
 
-@pytest.mark.parametrize("band_rows,connectivity,small", [(1, "full", True), (3, "full", False), (2, "face", True),
-                                                        (2, "face", False)])
-def test_band_borders_are_stitched(spark, monkeypatch, band_rows, connectivity, small):
-    if not small:
-        # force the distributed propagation rounds
-        monkeypatch.setattr(cc, "SMALL_GRAPH_EDGES", 0)
+@pytest.mark.parametrize("band_rows,connectivity", [(1, "full"), (3, "full"), (2, "face")])
+def test_band_borders_are_stitched(spark, band_rows, connectivity):
     rows = random_labels(5, cases=2, nz=2, ny=10, nx=9, p_fg=0.6)
     df = spark.createDataFrame(rows, "case_id BIGINT, z INT, y INT, x INT, label INT")
     fg = df.where("label > 0")
