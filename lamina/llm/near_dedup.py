@@ -84,8 +84,9 @@ def _nodes(docs: DataFrame, width: int, scratch: Scratch) -> tuple[DataFrame, np
 
 
 def _prefixes(docs: DataFrame, width: int, similarity: Fraction, counts: np.ndarray) -> DataFrame:
-    """``node``, ``n``, ``level`` (shared shingles the node asks for) and
-    ``tokens`` (its rarest shingles, as many as the longest prefix has)."""
+    """``node``, ``n``, ``level`` (shared shingles the node asks for), ``common``
+    (how frequent its rarest shingles are) and ``tokens`` (these shingles, as many
+    as the longest prefix has)."""
     even = counts.sum() / COUNTERS  # what chance alone puts on a counter
     small = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
 
@@ -101,11 +102,12 @@ def _prefixes(docs: DataFrame, width: int, similarity: Fraction, counts: np.ndar
                 partners = np.cumsum(np.maximum(frequency[order[:base + levels]] - even, 1))[base:]
                 steps = np.arange(1, levels + 1)
                 level = int(np.argmin(partners * (1 + COMPARE_COST / steps))) + 1
-                rows.append((node, len(found), level, found[order[:base + levels]].view(np.int64)))
+                common = float(frequency[order[:base + 1]].mean())
+                rows.append((node, len(found), level, common, found[order[:base + levels]].view(np.int64)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["node", "n", "level", "tokens"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["node", "n", "level", "common", "tokens"])
 
-    return docs.select("text").mapInArrow(read, "node long, n long, level long, tokens array<long>").dropDuplicates(["node"])
+    return docs.select("text").mapInArrow(read, "node long, n long, level long, common double, tokens array<long>").dropDuplicates(["node"])
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, width: int, similarity: Fraction) -> DataFrame:
@@ -157,14 +159,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float | str = "
     nodes, counts = _nodes(texts, width, scratch)
     prefixes = scratch.save(_prefixes(texts, width, least, counts), "prefixes")
     base = F.col("n") - F.ceil(F.col("n") * F.lit(least.numerator) / F.lit(least.denominator)).cast("long")
-    postings = prefixes.select("node", "n", "level", base.alias("base"), F.posexplode("tokens").alias("at", "token")).select(
-        "node", "n", "level", "token", F.greatest(F.col("at") - F.col("base") + 1, F.lit(1)).alias("depth"))
+    postings = prefixes.select("node", "n", "level", "common", base.alias("base"), F.posexplode("tokens").alias("at", "token")).select(
+        "node", "n", "level", "common", "token", F.greatest(F.col("at") - F.col("base") + 1, F.lit(1)).alias("depth"))
 
-    # First one likely partner for each node: the smallest node of like size
-    # that shares most of its rarest shingles.
+    # First one likely partner for each node: the text that its copies were made
+    # from.  An edited copy has rare shingles of its own, while those of the
+    # original are shared by the whole group, so of the nodes of like size that
+    # share a shingle it is the one with the most common prefix.
     band = F.floor(F.log("n") / F.lit(float(-np.log(float(least)))))
-    first = postings.where("depth = 1").select("node", "token", band.alias("band"))
-    centres = first.groupBy("token", "band").agg(F.min("node").alias("centre"), F.count("*").alias("k")).where("k > 1")
+    first = postings.where("depth = 1").select("node", "common", "token", band.alias("band"))
+    centres = first.groupBy("token", "band").agg(F.max_by("node", F.struct("common", "node")).alias("centre"), F.count("*").alias("k")).where("k > 1")
     likely = (first.join(centres, ["token", "band"]).where("node != centre").groupBy("node", "centre").agg(F.count("*").alias("k"))
               .groupBy("node").agg(F.max_by("centre", F.struct("k", "centre")).alias("centre"))
               .select(F.col("node").alias("a"), F.col("centre").alias("b")))
@@ -172,7 +176,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float | str = "
     groups = scratch.save(connected(_similar(texts, likely, width, least), scratch, "first"), "groups")
 
     # Then all pairs between groups that share enough of their prefixes.
-    entries = postings.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    entries = postings.drop("common").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed_tokens = entries.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("token")
     entries = scratch.save(entries.join(mixed_tokens, "token", "left_semi"), "entries")
     probe = entries.where("depth <= level").select("token", F.col("node").alias("a"), F.col("n").alias("a_n"), "level", F.col("root").alias("a_root"))
