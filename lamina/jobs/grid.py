@@ -122,14 +122,16 @@ def transpose_grid(spark: SparkSession, root: str, perm=(0, 2, 1)) -> DataFrame:
 
 
 def _plan_shapes(t: Tables, pixels: DataFrame) -> DataFrame:
-    """New shape of every case at the configuration's spacing (z kept for 2-D)."""
+    """New shape of every case at the configuration's spacing (z kept for 2-D);
+    a case without a spacing of 3 entries keeps its shape."""
     target = spacing_3d(plan_props(t))
     sp = fingerprint.image_spacing(t.case_geometry)
     shapes = fingerprint.case_shapes(pixels)
-    new = F.array(*[(F.col("shape")[i] if target[i] is None else
-                     F.bround(F.col("spacing")[i] / F.lit(target[i]) * F.col("shape")[i], 0)).cast("int")
+    old = [F.col("shape")[i] for i in range(3)]
+    new = F.array(*[old[i] if target[i] is None else
+                    F.coalesce(F.bround(F.col("spacing")[i] / F.lit(target[i]) * old[i], 0).cast("int"), old[i])
                     for i in range(3)])
-    return shapes.join(sp, "case_id").select("case_id", new.alias("new_shape"))
+    return shapes.join(sp, "case_id", "left").select("case_id", new.alias("new_shape"))
 
 
 def resample_nearest(spark: SparkSession, root: str) -> DataFrame:

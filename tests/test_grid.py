@@ -5,6 +5,8 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from lamina.jobs import grid as jobs
+from lamina.jobs import plans
 from lamina.operators import grid, resample
 
 IMG = "case_id BIGINT, channel INT, z INT, y INT, x INT, value FLOAT"
@@ -230,6 +232,28 @@ def test_separate_axis_is_nearest_along_that_axis(spark):
     assert np.allclose(got, brute_nearest(arr, new))
 
 
+def test_cases_without_spacing_keep_their_shape(spark, smoke_dir, tmp_path):
+    arr = np.arange(1, 25).reshape(4, 6)
+    spacing = {1: [1.0, 2.3, 2.3], 2: None, 3: [2.3, 2.3], 4: "no row"}
+    geometry = [("image", case, s) for case, s in spacing.items() if s != "no row"]
+    tables = {
+        "image_pixels": spark.createDataFrame([row for case in spacing for row in image_rows(case, arr)], IMG),
+        "mask_pixels": spark.createDataFrame([(case, 0, y, x, 255, 0, 0) for case in spacing for y in range(4) for x in range(6)], MASK),
+        "case_geometry": spark.createDataFrame(geometry, "file_role STRING, case_id BIGINT, spacing ARRAY<DOUBLE>"),
+        "plan_configs": spark.read.parquet(f"{smoke_dir}/plan_configs.parquet"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.resample_nearest, jobs.resample_linear, jobs.resample_separate_axis, jobs.resample_labels):
+        found = job(spark, str(tmp_path)).toPandas()
+        assert found.groupby("case_id").size().to_dict() == {1: 96, 2: 24, 3: 24, 4: 24}, job.__name__
+        if "value" in found:
+            same = found[found.case_id > 1]
+            assert (same.value == arr[same.y, same.x]).all()
+    prepared = {r["case_id"]: (r["image_pixels"], r["label_pixels"]) for r in plans.plan_and_preprocess(spark, str(tmp_path)).collect()}
+    assert prepared == {1: (96, 96), 2: (24, 24), 3: (24, 24), 4: (24, 24)}
+
+
 def test_softmax_sigmoid_and_outside_mask(spark):
     from lamina.functions.columns import sigmoid, softmax
     df = spark.createDataFrame([([1000.0, 1000.0, 998.0],), ([0.0, math.log(3.0), -50.0],)], "l ARRAY<DOUBLE>")
