@@ -111,20 +111,16 @@ def revealing_terms(found: DataFrame, texts: DataFrame, reach: int = 80, min_con
     pairs = (around.groupBy("value", "term", "context").agg(F.count("*").alias("n"))
              .groupBy("value", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
              .where(F.col("contexts") >= min_contexts))
-    # A term that stands near many values cannot reach the share any more, so
-    # common words leave before the corpus is counted.
-    near_any = around.groupBy("term").agg(F.count("*").alias("near_any"))
-    pairs = scratch.save(pairs.join(near_any, "term").where(F.col("together") >= min_posterior * F.col("near_any")), "pairs")
-    candidates = scratch.save(pairs.select("term").distinct(), "candidates")
-    uses = scratch.save(texts.select("id", "key", F.explode(_terms(F.col("body"))).alias("term"))
-                        .join(candidates, "term").groupBy("id", "key", "term").agg(F.count("*").alias("n")), "uses")
-    corpus = uses.groupBy("term").agg(F.sum("n").alias("n"))
+    # Counted over the whole corpus: an occurrence near several values would
+    # count several times in what stands around them.
+    corpus = texts.select(F.explode(_terms(F.col("body"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     values = near.groupBy("value").agg(F.count("*").alias("value_uses"))
     posterior = F.col("together") / F.greatest("n", "together")
     bits = F.log2(posterior * F.lit(near.count()) / F.col("value_uses"))
-    revealing = (pairs.join(corpus, "term").join(values, "value")
-                 .where((posterior >= min_posterior) & (bits >= min_bits)).select("term").distinct())
-    return uses.join(revealing, "term", "left_semi").select("id", "key", "term")
+    revealing = scratch.save(pairs.join(corpus, "term").join(values, "value")
+                             .where((posterior >= min_posterior) & (bits >= min_bits)).select("term").distinct(), "revealing")
+    return (texts.select("id", "key", F.explode(F.array_distinct(_terms(F.col("body")))).alias("term"))
+            .join(revealing, "term", "left_semi").distinct())
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

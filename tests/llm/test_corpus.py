@@ -92,6 +92,18 @@ def test_personal_data(docs):
     assert found[3] == found[5] == []
 
 
+def test_name_beside_several_values_is_revealing(spark):
+    # Invented contact blocks and addresses.
+    block = "{0} Zorblatt, z@site.example, 10.0.0.1, +1 (555) 010-9999 {0}"
+    rows = [(i, block.format(f"{'abcdefgh'[i] * 3}")) for i in range(8)]
+    rows += [(i, f"write to user{i}@site.example today") for i in range(100, 900)]
+    found = privacy.personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    for r in found.where("id < 8").collect():
+        terms = [x["hit"] for x in r["spans"] if privacy.KINDS[x["rank"]] == "term"]
+        assert "Zorblatt" in terms
+    assert found.where("id >= 100 and size(spans) > 1").count() == 0
+
+
 def test_statistics_count_repeats(docs):
     spark = docs.sparkSession
     text = "\n".join([" ".join(BASE[:10])] * 3 + ["#", "", "#"])
