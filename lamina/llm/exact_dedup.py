@@ -70,10 +70,23 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one row kept for each text, all columns as they were."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("id").alias("__dropped"))
-    dropped = Scratch(docs.sparkSession, "exact-dropped").save(dropped, "ids")
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["__dropped"]), "left_anti")
+    """The documents with one row kept for each text, all columns as they were.
+
+    Rows are told apart by id and text, since an id may be null or repeated; of
+    rows that share both, any one stays.
+    """
+    found = exact_duplicates(docs, id_col, text_col).where("group_size > 1")
+    copies = found.groupBy(F.col("id").alias("__id"), F.col("digest").alias("__copied")).agg(
+        F.first("kept").alias("__kept"), F.count("*").alias("__rows"))
+    copies = Scratch(docs.sparkSession, "exact-copies").save(copies.where("not __kept or __rows > 1"), "copies")
+    marked = docs.withColumn("__digest", F.sha2(one_blank(F.col(text_col)), 256))
+    same = lambda other: marked[id_col].eqNullSafe(other["__id"]) & (marked["__digest"] == other["__copied"])
+    rest = marked.join(copies, same(copies), "left_anti").select(*docs.columns)
+    repeated = copies.where("__kept")
+    if repeated.isEmpty():
+        return rest
+    one_each = marked.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, "__digest"])
+    return rest.unionByName(one_each.select(*docs.columns))
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:

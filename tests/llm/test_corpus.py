@@ -41,6 +41,13 @@ def test_exact_copies(docs):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_with_null_or_repeated_ids_keep_every_text(spark):
+    rows = [(1, "copied", "a"), (None, "copied", "b"), (None, "only here", "c"), (2, "copied", "d"), (2, "also  only here", "e"),
+            (3, "twice", "f"), (3, "twice", "f"), (None, "no id", "g"), (None, "no id", "g")]
+    kept = exact_dedup.without_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(r["source"] for r in kept.collect()) == ["a", "c", "e", "f", "g"]
+
+
 def test_near_copies(docs):
     found = {r["id"]: r for r in near_dedup.near_duplicates(docs).collect()}
     assert found[6]["component_id"] == 5 and found[8]["component_id"] == 7 and found[2]["component_id"] == 1
