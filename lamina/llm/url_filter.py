@@ -1,9 +1,11 @@
 """URL filter: fixed rules, and trust that spreads along links between hosts.
 
-Pages that a rule decides make their hosts seeds.  Personalised PageRank from
-trusted seeds follows the links; from blocked seeds it follows them backwards,
-since a host that links to blocked ones is suspect.  A host without a rule is
-blocked if its distrust exceeds both its trust and a threshold.
+Pages that a rule decides make their hosts seeds.  Trust follows the links: a
+host has the mean trust of the hosts that link to it.  Distrust follows them
+backwards, since a host that links to blocked ones is suspect: it has the mean
+distrust of what its links lead to.  Both fade with each link and lie between 0
+and 1, however many seeds or links there are.  A host is blocked, where no rule
+decides, if its distrust exceeds both its trust and a threshold.
 """
 
 from __future__ import annotations
@@ -57,19 +59,20 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 def propagated(edges: DataFrame, seeds: DataFrame, scratch: Scratch, name: str, damping: float = 0.85,
                tolerance: float = 1e-6, most_steps: int = 100) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``score``.
+    """Scores that spread from seeds: ``host`` and ``score``.
 
-    ``seeds`` has ``host`` and ``weight`` (sums to 1 or is empty).  Each step
-    passes ``damping`` of a host's score on along ``edges``; steps end when what
-    is still under way is below ``tolerance``, which ``damping`` guarantees.
+    ``seeds`` has ``host`` and ``weight`` (at most 1).  Each step passes
+    ``damping`` of a host's score on along ``edges``, whose shares sum to 1 at
+    most for each target; steps end when no host gets ``tolerance`` any more,
+    which ``damping`` guarantees.
     """
-    moving = scratch.save(seeds.select("host", (F.col("weight") * (1 - damping)).alias("score")), f"{name}-0")
+    moving = scratch.save(seeds.select("host", F.col("weight").alias("score")), f"{name}-0")
     score = moving
     for step in range(1, most_steps):
         moving = scratch.save(moving.join(edges, F.col("host") == F.col("source"))
                               .groupBy(F.col("target").alias("host")).agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score")),
                               f"{name}-{step}")
-        rest = moving.agg(F.sum("score")).first()[0] or 0.0
+        rest = moving.agg(F.max("score")).first()[0] or 0.0
         score = scratch.save(score.unionByName(moving).groupBy("host").agg(F.sum("score").alias("score")), f"{name}-sum-{step}")
         scratch.drop(f"{name}-sum-{step - 1}")
         if rest < tolerance:
@@ -77,26 +80,28 @@ def propagated(edges: DataFrame, seeds: DataFrame, scratch: Scratch, name: str,
     return score
 
 
-def judged_hosts(pages: DataFrame, scratch: Scratch, threshold: float = 3.0, damping: float = 0.85) -> DataFrame:
+def judged_hosts(pages: DataFrame, scratch: Scratch, threshold: float = 0.5, damping: float = 0.85) -> DataFrame:
     """``host``, ``trust``, ``distrust`` and ``blocked``.
 
     ``pages`` has ``host``, ``html`` and ``verdict`` (of a rule, or null).
-    A host weighs as a seed by the share of its pages that rules decide.
-    Scores are multiples of an even distribution over all hosts; a host whose
-    distrust exceeds its trust and ``threshold`` is blocked.
+    A host weighs as a seed by the share of its pages that rules decide; links
+    count for the rest of its pages.  A host whose distrust exceeds its trust
+    and ``threshold`` is blocked.
     """
     share = lambda verdict: F.avg((F.coalesce("verdict", F.lit("")) == verdict).cast("double")).alias(verdict)
     hosts = scratch.save(pages.groupBy("host").agg(share("allow"), share("block")), "hosts")
-    totals = hosts.agg(F.count("*"), F.sum("allow"), F.sum("block")).first()
     edges = scratch.save(host_links(pages), "links")
-    incoming = edges.groupBy("target").agg(F.sum("share").alias("all"))
-    backwards = scratch.save(edges.join(incoming, "target").select(
-        F.col("target").alias("source"), F.col("source").alias("target"), (F.col("share") / F.col("all")).alias("share")), "backwards")
+    undecided = hosts.select(F.col("host").alias("target"), (1 - F.col("allow") - F.col("block")).alias("open")).where("open > 0")
+    linking = edges.groupBy("target").agg(F.count("*").alias("hosts"))
+    forwards = edges.join(linking, "target").select("source", "target", (1 / F.col("hosts")).alias("share"))
+    backwards = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
     found = hosts.select("host")
-    for name, verdict, links, total in (("trust", "allow", edges, totals[1]), ("distrust", "block", backwards, totals[2])):
-        seeds = hosts.where(F.col(verdict) > 0).select("host", (F.col(verdict) / F.lit(total or 1.0)).alias("weight"))
+    for name, verdict, links in (("trust", "allow", forwards), ("distrust", "block", backwards)):
+        links = scratch.save(links.join(undecided, "target").select(
+            "source", "target", (F.col("share") * F.col("open")).alias("share")), f"{name}-links")
+        seeds = hosts.where(F.col(verdict) > 0).select("host", F.col(verdict).alias("weight"))
         scores = propagated(links, seeds, scratch, name, damping)
-        found = found.join(scores.select("host", (F.col("score") * totals[0] / (1 - damping)).alias(name)), "host", "left")
+        found = found.join(scores.select("host", F.col("score").alias(name)), "host", "left")
     found = found.fillna(0.0, ["trust", "distrust"])
     return found.withColumn("blocked", (F.col("distrust") > F.col("trust")) & (F.col("distrust") > threshold))
 

@@ -157,6 +157,16 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
     assert found == {"a": False, "b": False, "x": True, "y": True, "z": False}
 
 
+@pytest.mark.parametrize("blocked, linking", [(10, 1), (1, 40)])
+def test_distrust_holds_for_many_blocked_or_linking_hosts(spark, blocked, linking):
+    rows = [(f"bad{i}", "block", "") for i in range(blocked)] + [(f"plain{i}", None, "") for i in range(20 - linking // 2)]
+    rows += [(f"near{i}", None, '<a href="http://bad0/">') for i in range(linking)]
+    rows.append(("mixed", None, '<a href="http://bad0/">' + "".join(f'<a href="http://plain{i % 2}/{i}">' for i in range(9))))
+    pages = spark.createDataFrame(rows, "host string, verdict string, html string")
+    found = url_filter.judged_hosts(pages, Scratch(spark, "test-distrust")).where("blocked").collect()
+    assert {r["host"] for r in found} == {f"bad{i}" for i in range(blocked)} | {f"near{i}" for i in range(linking)}
+
+
 def test_archives_round_trip_and_lookup(spark):
     rows = [(1, "http://a.example/1", "same"), (2, "http://b.example/", "same"), (3, None, None), (4, "http://a.example/1", "é" * 9)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
