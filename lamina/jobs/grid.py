@@ -12,10 +12,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.functions.columns import argmax_index
+from lamina.functions.columns import argmax_index, softmax
 from lamina.jobs.defaults import SKIN_DATASET, probability_runs
 from lamina.operators.labels import load_descriptor
-from lamina.operators import export, grid, normalize, resample
+from lamina.operators import export, grid, logits, normalize, resample
 from lamina.plans import configs, fingerprint
 from lamina.session import checkpointed
 from lamina.sources.tables import Tables, by_case
@@ -23,6 +23,8 @@ from lamina.sources.tables import Tables, by_case
 DEFAULT_PLANS = "DefaultPlans"
 DEFAULT_CONFIGURATION = "2d"
 DEFAULT_CHANNELS = {0: "lc_oct"}
+#: Size (z, y, x) of the windows whose outputs are stored.
+OUTPUT_WINDOW = (1, 32, 48)
 
 
 def plan_props(t: Tables, plans: str = DEFAULT_PLANS, configuration: str = DEFAULT_CONFIGURATION) -> dict[str, str]:
@@ -180,50 +182,37 @@ def _n_heads(t: Tables) -> int:
     return len(load_descriptor(t.label_dict, SKIN_DATASET).plain_labels)
 
 
-def _window_logits(t: Tables, patch: list[int]) -> DataFrame:
-    """Window-wise logits of the validation cases: every fold run that saved
-    probabilities predicts every window; its log-probabilities are the
-    window's logits at each covered pixel."""
-    runs = probability_runs(t.model_runs)
-    pred = (t.pred_pixels.where((F.col("split") == "validation") & F.col("probs").isNotNull()
-                                & F.col("run_id").isin(runs))
-            .select("run_id", "case_id", "z", "y", "x", "probs"))
-    steps = grid.tile_steps(pred, patch, 0.5)
-    cov = grid.covering_windows(pred, steps, patch)
-    return cov.select("case_id", "z", "y", "x", "oz", "oy", "ox",
-                      F.transform("probs", lambda p: F.log(F.greatest(p.cast("double"), F.lit(1e-8)))).alias("logits"))
+def _window_logits(t: Tables) -> DataFrame:
+    """Outputs of every window and mirrored pass as the network returned them,
+    without the cases that have an output that is not finite."""
+    windows = t.window_logits
+    rejected = windows.groupBy("case_id").agg(F.max(logits.not_finite("logits")).alias("faulty")).where("faulty")
+    return windows.join(rejected, "case_id", "left_anti").withColumn("logits", logits.doubles("logits"))
 
 
 def blend_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Gaussian-weighted blend of all window logits of every validation case, and
-    the label the blended logits decide."""
+    """Gaussian-weighted blend of the outputs of all windows, passes and runs at
+    every pixel, and the label the blended outputs decide."""
     t = Tables(spark, root)
-    patch = patch_3d(plan_props(t))
-    blended = grid.blend_windows(_window_logits(t, patch), patch, _n_heads(t))
+    _, height, width = OUTPUT_WINDOW
+    turned = (_window_logits(t)
+              .withColumn("oy", F.when(F.col("flip_y"), height - 1 - F.col("y")).otherwise(F.col("y")))
+              .withColumn("ox", F.when(F.col("flip_x"), width - 1 - F.col("x")).otherwise(F.col("x"))))
+    placed = turned.select("case_id", "z", (F.col("window_y") + F.col("oy")).alias("y"), (F.col("window_x") + F.col("ox")).alias("x"),
+                           F.lit(0).alias("oz"), "oy", "ox", "logits")
+    blended = grid.blend_windows(placed, OUTPUT_WINDOW, _n_heads(t))
     return blended.select("case_id", "z", "y", "x", "logits", argmax_index("logits").alias("label"))
 
 
 def tta_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Mirror-averaged probabilities of the validation cases: the saved
-    probabilities of each fold run that saved them stand for the prediction
-    made on one mirrored copy of the input (fold i -> i-th axis subset), are
-    put in that mirrored frame, and the merge flips each back and averages."""
+    """Mean probabilities of the mirrored passes of every window, turned back:
+    one row per run, window and pixel of the window."""
     t = Tables(spark, root)
-    runs = probability_runs(t.model_runs)
-    subsets = grid.mirror_subsets(["y", "x"])
-    pick = F.create_map(*[e for i, s in enumerate(subsets) for e in (F.lit(i), F.array(*[F.lit(a) for a in s]).cast("array<string>"))])
-    pred = (t.pred_pixels.where((F.col("split") == "validation") & F.col("probs").isNotNull()
-                                & F.col("run_id").isin(runs))
-            .withColumn("mirror", pick[F.pmod(F.col("run_id"), F.lit(len(subsets))).cast("int")]))
-    parts = []
-    for s in subsets:
-        sub = pred.where(F.col("mirror") == F.array(*[F.lit(a) for a in s]).cast("array<string>"))
-        parts.append(grid.mirror_grid(sub.select("case_id", "mirror", "z", "y", "x", "probs"), s))
-    mirrored = parts[0]
-    for p in parts[1:]:
-        mirrored = mirrored.unionByName(p)
-    merged = grid.tta_merge(mirrored, _n_heads(t))
-    return merged.select("case_id", "z", "y", "x", "probs", "n", argmax_index("probs").alias("label"))
+    window = ["run_id", "case_id", "window_y", "window_x"]
+    axes = F.array(*[F.when(F.col(f"flip_{a}"), F.lit(a)) for a in ("y", "x")])
+    passes = _window_logits(t).select(*window, F.array_compact(axes).alias("mirror"), "z", "y", "x", softmax("logits").alias("probs"))
+    merged = grid.tta_merge(passes, _n_heads(t), window)
+    return merged.select(*window, "z", "y", "x", "probs", "n", argmax_index("probs").alias("label"))
 
 
 def _export_inputs(t: Tables):

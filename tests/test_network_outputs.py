@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from lamina.jobs import grid as jobs
 from lamina.operators import logits as lg
 from lamina.operators import orientation as ori
 
@@ -68,6 +69,32 @@ def test_windows_merge_like_numpy(spark):
         assert merged[at]["label"] == mean.argmax()
 
 
+def test_stored_windows_are_turned_back_and_weighted(spark, smoke_dir, tmp_path):
+    h, w, heads = 32, 48, 4
+    rng = np.random.default_rng(5)
+    rows, total, weights, passes = [], np.zeros((h + 16, w, heads)), np.zeros((h + 16, w, 1)), {}
+    y, x = np.mgrid[:h, :w]
+    weight = np.exp(-(y - 16) ** 2 / 32 - (x - 24) ** 2 / 72)[..., None]
+    for top in (0, 16):
+        for fy, fx in ((False, False), (True, False), (False, True), (True, True)):
+            values = rng.integers(-4, 5, size=(h, w, heads)).astype(float)
+            stored = values[::-1 if fy else 1, ::-1 if fx else 1]
+            rows += [(1, 1, 0, top, 0, fy, fx, i, j, stored[i, j].tolist()) for i in range(h) for j in range(w)]
+            total[top:top + h] += weight * values
+            weights[top:top + h] += weight
+            passes.setdefault(top, []).append(np.exp(values) / np.exp(values).sum(-1, keepdims=True))
+    rows.append((1, 2, 0, 0, 0, False, False, 0, 0, [float("inf"), 0.0, 0.0, 0.0]))
+    spark.createDataFrame(rows, "run_id BIGINT, case_id BIGINT, z INT, window_y INT, window_x INT, flip_y BOOLEAN, flip_x BOOLEAN, "
+                                "y INT, x INT, logits ARRAY<FLOAT>").write.parquet(f"{tmp_path}/window_logits.parquet")
+    spark.read.parquet(f"{smoke_dir}/label_dict.parquet").write.parquet(f"{tmp_path}/label_dict.parquet")
+    blended = rows_of(jobs.blend_windows(spark, str(tmp_path)), "case_id", "y", "x")
+    assert len(blended) == (h + 16) * w
+    assert all(np.allclose(r["logits"], (total / weights)[k[1:]]) for k, r in blended.items())
+    merged = rows_of(jobs.tta_merge(spark, str(tmp_path)), "window_y", "y", "x")
+    assert len(merged) == 2 * h * w
+    assert all(r["n"] == 4 and np.allclose(r["probs"], np.mean(passes[k[0]], axis=0)[k[1:]]) for k, r in merged.items())
+
+
 @pytest.mark.parametrize("shape", [(1, 1), (1, 4), (5, 3)])
 def test_labels_at_double_size_like_numpy(spark, shape):
     values = np.random.default_rng(1).integers(-4, 5, size=(*shape, 4)).astype(float)
