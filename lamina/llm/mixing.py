@@ -50,20 +50,29 @@ def _uniform(key: Column, seed: int) -> Column:
 
 
 def sample_copies(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", source_col: str = "source",
-                  text_col: str = "text", seed: int = 7) -> DataFrame:
+                  text_col: str = "text", seed: int = 7, weight_col: str | None = None) -> DataFrame:
     """Copies of each document in the mix: ``id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` and ``copies``.
 
     ``targets`` has ``source``, ``source_size`` and ``target``.  Null sources
     form a source of their own, empty texts have size 0.  Rows that repeat an
     id are taken together.  The same seed gives the same mix.
+
+    Within a source, a document is expected as often as ``weight_col`` says in
+    proportion (null counts as 0); without it all are expected equally often.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     top = 1 << (DIGITS * DIGIT_BITS)
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("doc_source"),
-                        word_count(F.col(text_col)).alias("size"))
-    ranked = sized.join(targets, F.col("doc_source").eqNullSafe(F.col("source")))
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+                        word_count(F.col(text_col)).alias("size"),
+                        (F.greatest(F.col(weight_col).cast("double"), F.lit(0.0)) if weight_col else F.lit(1.0)).alias("weight"))
+    sized = sized.fillna(0.0, ["weight"])
+    scales = targets.withColumn("mass", F.col("source_size"))
+    if weight_col:
+        masses = sized.groupBy(F.col("doc_source").alias("m")).agg(F.sum(F.col("size") * F.col("weight")).alias("mass"))
+        scales = targets.join(masses, F.col("source").eqNullSafe(F.col("m")), "left")
+    ranked = sized.join(scales, F.col("doc_source").eqNullSafe(F.col("source")))
+    expected = F.when(F.col("mass") > 0, F.col("weight") * F.col("target") / F.col("mass")).otherwise(F.lit(0.0))
     u = _uniform(F.col("id"), seed)
     ranked = (
         ranked.withColumn("whole", F.floor(expected))
@@ -76,10 +85,8 @@ def sample_copies(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", s
 
     # The rank at which a source is full, one digit at a time: each step adds up
     # the words by digit, so no source is ever sorted.
-    cut = targets.select(
-        F.col("source").alias("s"), F.lit(0).cast("long").alias("prefix"),
-        (F.col("target") - F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
-                                   .otherwise(0.0)) * F.col("source_size")).alias("left"))
+    cut = ranked.groupBy(F.col("source").alias("s"), "target").agg(F.sum(F.col("whole") * F.col("size")).alias("certain")).select(
+        "s", F.lit(0).cast("long").alias("prefix"), (F.col("target") - F.col("certain")).alias("left"))
     for step in range(DIGITS):
         shift = (DIGITS - 1 - step) * DIGIT_BITS
         digits = (

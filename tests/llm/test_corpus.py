@@ -142,6 +142,18 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed_corpus(docs.limit(0)).count() == 0
 
 
+def test_mix_follows_the_weights_of_documents(spark):
+    rows = [(i, "w " * (1 + i % 9), "s", 3.0 if i % 2 else 1.0) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, weight double")
+    size = sum(1 + i % 9 for i in range(4000))
+    for share, heavy, light in ((0.5, 0.75, 0.25), (1.0, 1.5, 0.5)):
+        targets = spark.createDataFrame([("s", size, share * size)], "source string, source_size long, target double")
+        found = mixing.sample_copies(docs, targets, weight_col="weight").toPandas()
+        assert abs((found["size"] * found.copies).sum() - share * size) <= 9
+        means = found.groupby(found.id % 2).copies.mean()
+        assert abs(means[1] - heavy) < 0.04 and abs(means[0] - light) < 0.04
+
+
 def test_model_is_better_than_words_alone(spark):
     rows = [(i, " ".join(f"a{(i * 7 + k) % 50}" for k in range(40))) for i in range(100)] + [(100, None), (101, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
