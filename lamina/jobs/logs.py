@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lamina.operators import logs
 from lamina.session import scratch_path
 from lamina.sources.tables import Tables, stream_table
 from lamina.streaming import epoch_log as stream
+from lamina.streaming import run_state
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
@@ -53,11 +56,28 @@ def training_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     return stream.current_only(_ingested(spark, root))
 
 
-def stream_ema(spark: SparkSession, root: str) -> DataFrame:
-    """Moving-average Dice kept on the streamed current log."""
-    return stream.stream_ema(_ingested(spark, root))
+def run_training_log_ingest(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Bring the current-value table below ``folder`` up to date with the log and
+    write which epochs are missing, as a new table ``gaps/<time>``."""
+    current = _ingested(spark, root, folder)
+    gaps = f"{folder.rstrip('/')}/gaps/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    stream.ingest_report(current).write.parquet(gaps)
+    return stream.current_only(current)
+
+
+def stream_ema(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Moving-average Dice of every run, kept up to date while the log streams in."""
+    folder = folder or scratch_path(spark, "running-average")
+    return run_state.stream_ema(spark, stream_table(spark, root, "epoch_log"), folder)
+
+
+def stream_epoch_windows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Finished epochs of each hour and their mean duration, from the streaming log."""
+    folder = folder or scratch_path(spark, "epoch-windows")
+    return run_state.stream_epoch_windows(spark, stream_table(spark, root, "epoch_log"), folder)
 
 
-def stream_epoch_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly finished-epoch counts and mean durations over the streamed log."""
-    return stream.stream_epoch_windows(_ingested(spark, root))
+def training_sessions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """When each run was training, and how many epochs it finished each time."""
+    folder = folder or scratch_path(spark, "training-sessions")
+    return run_state.training_sessions(spark, stream_table(spark, root, "epoch_log"), folder)

@@ -28,8 +28,9 @@ def current_log(epoch_log: DataFrame) -> DataFrame:
     """Latest write per (run_id, key, epoch) with first write time and write count.
 
     Writes with the same time should be copies; when they are not, the one
-    holding a value wins, then the larger value, so the choice is repeatable."""
-    order = F.struct("logged_at", F.col("value").isNotNull(), F.col("values").isNotNull(), "value")
+    holding a value wins, then the larger value, then one holding a list, then the
+    larger list, so the choice is repeatable."""
+    order = F.struct("logged_at", F.col("value").isNotNull(), "value", F.col("values").isNotNull(), "values")
     latest = F.max_by(F.struct("value", "values"), order)
     return (epoch_log.groupBy(*LOG_KEY)
             .agg(latest.alias("_w"), F.max("logged_at").alias("logged_at"),
@@ -115,7 +116,7 @@ def best_checkpoint(ema_rows: DataFrame) -> DataFrame:
     bmax = bmax.withColumn("_prev_blocks", F.max("_bmax").over(wb)).drop("_bmax")
     j = b.join(bmax, ["run_id", "blk"])
     prev = F.greatest("_prev_in_blk", "_prev_blocks")
-    keep = (F.col("gpos") == 0) | (~F.isnan("v") & (prev.isNull() | (F.col("v") > prev)))
+    keep = (F.col("gpos") == 0) | (F.col("v").isNotNull() & ~F.isnan("v") & (prev.isNull() | (F.col("v") > prev)))
     return j.where(keep).select("run_id", "epoch", F.col("v").alias("ema"))
 
 
@@ -175,7 +176,7 @@ def hourly_epochs(durations: DataFrame) -> DataFrame:
 CURRENT_LOG_SQL = """
 SELECT run_id, key, epoch, w.value AS value, w."values" AS "values", logged_at, first_logged_at, n_writes
 FROM (SELECT run_id, key, epoch, arg_max({'value': value, 'values': "values"},
-                     {'t': logged_at, 'a': value IS NOT NULL, 'b': "values" IS NOT NULL, 'v': value}) AS w,
+                     {'t': logged_at, 'a': value IS NOT NULL, 'v': value, 'b': "values" IS NOT NULL, 'w': "values"}) AS w,
              max(logged_at) AS logged_at, min(logged_at) AS first_logged_at, count(*) AS n_writes
       FROM epoch_log GROUP BY run_id, key, epoch)
 """
@@ -236,7 +237,7 @@ WHERE key = 'dice_per_class_or_region' AND "values" IS NOT NULL
 STREAM_EPOCH_WINDOWS_SQL = f"""
 WITH cur AS ({CURRENT_LOG_SQL}),
 d AS (SELECT a.value AS start_s, b.value AS end_s FROM cur a JOIN cur b ON a.run_id = b.run_id AND a.epoch = b.epoch
-      WHERE a.key = 'epoch_start_timestamps' AND b.key = 'epoch_end_timestamps')
+      WHERE a.key = 'epoch_start_timestamps' AND b.key = 'epoch_end_timestamps' AND b.value IS NOT NULL)
 SELECT time_bucket(INTERVAL 1 HOUR, make_timestamp(CAST(end_s * 1000000 AS BIGINT))) AS window_start,
        count(*) AS epochs, avg(end_s - start_s) AS mean_seconds
 FROM d GROUP BY 1

@@ -1,11 +1,9 @@
 """The epoch log as a stream: a restartable upsert of the current value per
-(run, key, epoch), and the views kept on top of it.
+(run, key, epoch).
 
 The only state is the per-(run, key, epoch) aggregate (latest write, first
 write time, write count).  It lives in the streaming state store, is
-checkpointed, and is mirrored to an upsert table; moving averages, gaps and
-hourly windows are recomputed from that table, so late and rewritten epochs
-change them exactly as in the batch jobs.
+checkpointed, and is mirrored to an upsert table.
 """
 
 from __future__ import annotations
@@ -45,14 +43,6 @@ def ingest_report(current: DataFrame) -> DataFrame:
     return logs.log_gaps(current)
 
 
-def stream_ema(current: DataFrame) -> DataFrame:
-    return logs.ema(logs.key_series(current, "mean_fg_dice"))
-
-
-def stream_epoch_windows(current: DataFrame) -> DataFrame:
-    return logs.hourly_epochs(logs.epoch_durations(current))
-
-
 def current_only(current: DataFrame) -> DataFrame:
     return current.select("run_id", "key", "epoch", "value", "values", "logged_at", "first_logged_at",
                           F.col("n_writes").cast("bigint"))
