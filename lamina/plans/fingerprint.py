@@ -3,7 +3,7 @@ intensity statistics, crop ratio, target spacing, resampled shapes, the
 separate-axis decision and the axis order.
 
 Per-case facts (shape, spacing, box) are small tables with one row per case.
-Exact percentiles go through ``quantiles.percentiles`` (bucketed ranks), never
+Exact percentiles go through ``quantiles.percentiles`` (ranks found digit by digit), never
 through a single-task sort, so a channel holding all pixels of a large dataset
 is still split over many tasks.
 """
