@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from lamina.functions.columns import mask_label
 from lamina.operators.components import component_runs
+from lamina.session import checkpointed
 
 AXES = ("z", "y", "x")
+#: Pixels inside the box of their case.
+IN_BOX = "z >= z0 and z < z1 and y >= y0 and y < y1 and x >= x0 and x < x1"
 
 
 def is_nonzero(value: str | Column = "value") -> Column:
@@ -60,29 +63,32 @@ def nonzero_pixels(image_pixels: DataFrame) -> DataFrame:
             .agg(F.max(is_nonzero("value").cast("int")).cast("boolean").alias("nz")))
 
 
+def filled_box_mask(image_pixels: DataFrame) -> DataFrame:
+    """Non-zero mask with holes filled: one row per pixel of the non-zero box with
+    ``inside``.
+
+    A zero pixel is a hole when no face-connected path of zero pixels leads from
+    it to the border of the case grid (4 neighbours per slice, 6 in stacks; the
+    first and last slice count as border only in stacks).  Everything around the
+    box is zero, so a path that reaches a side of the box reaches the border: only
+    runs of zero pixels inside the box are followed."""
+    px = nonzero_pixels(image_pixels).join(nonzero_bbox(image_pixels), "case_id").where(IN_BOX)
+    stacks = case_extent(image_pixels).where("nz > 1").select("case_id", F.lit(True).alias("stack"))
+    px = checkpointed(px.join(stacks, "case_id", "left"), "nonzero-box")
+    runs = component_runs(px.where(~F.col("nz")).select("case_id", "z", "y", "x"), ["case_id"], connectivity="face")
+    sides = px.select("case_id", "z0", "z1", "y0", "y1", F.col("x0").alias("left"), F.col("x1").alias("right"), "stack").distinct()
+    on_side = ((F.col("y") == F.col("y0")) | (F.col("y") == F.col("y1") - 1) | (F.col("x0") == F.col("left")) | (F.col("x1") == F.col("right") - 1)
+               | (F.coalesce("stack", F.lit(False)) & ((F.col("z") == F.col("z0")) | (F.col("z") == F.col("z1") - 1))))
+    closed = (runs.runs.join(sides, "case_id").groupBy("case_id", "comp").agg(F.max(on_side).alias("open")).where(~F.col("open")))
+    holes = runs.pixels.join(runs.runs.join(closed, ["case_id", "comp"]).select("case_id", "z", "y", "run_g"), ["case_id", "z", "y", "run_g"])
+    return (px.join(holes.select("case_id", "z", "y", "x", F.lit(True).alias("hole")), ["case_id", "z", "y", "x"], "left")
+            .select("case_id", "z", "y", "x", (F.col("nz") | F.coalesce("hole", F.lit(False))).alias("inside")))
+
+
 def filled_nonzero_mask(image_pixels: DataFrame) -> DataFrame:
-    """Non-zero mask with holes filled: one row per pixel with ``inside``.
-
-    A zero pixel is a hole when no face-connected path of zero pixels leads
-    from it to the border of the case grid (4 neighbours per slice, 6 in
-    stacks; the first and last slice count as border only in stacks).  The
-    border test runs on runs of zero pixels, so only one pixel-level join
-    brings the answer back to the pixels."""
-    px = nonzero_pixels(image_pixels)
-    ext = case_extent(px)
-    zeros = px.where(~F.col("nz")).select("case_id", "z", "y", "x")
-    cr = component_runs(zeros, ["case_id"], connectivity="face")
-    touches = ((F.col("y") == 0) | (F.col("y") == F.col("ny") - 1)
-               | (F.col("x0") == 0) | (F.col("x1") == F.col("nx") - 1)
-               | ((F.col("nz") > 1) & ((F.col("z") == F.col("zmin")) | (F.col("z") == F.col("zmax")))))
-    runs = cr.runs.join(ext, "case_id")
-    open_comps = (runs.groupBy("case_id", "comp").agg(F.max(touches.cast("int")).alias("_t"))
-                  .where(F.col("_t") == 1).select("case_id", "comp"))
-    outside_runs = cr.runs.join(open_comps, ["case_id", "comp"]).select("case_id", "z", "y", "run_g")
-    background = (cr.pixels.join(outside_runs, ["case_id", "z", "y", "run_g"])
-                  .select("case_id", "z", "y", "x", F.lit(True).alias("bg")))
-    return (px.join(background, ["case_id", "z", "y", "x"], "left")
-            .select("case_id", "z", "y", "x", F.col("bg").isNull().alias("inside")))
+    """The filled mask for every pixel; around the box it is False."""
+    around = nonzero_pixels(image_pixels).join(nonzero_bbox(image_pixels), "case_id").where(~F.coalesce(F.expr(IN_BOX), F.lit(False)))
+    return filled_box_mask(image_pixels).unionByName(around.select("case_id", "z", "y", "x", F.lit(False).alias("inside")))
 
 
 class Crop(NamedTuple):
@@ -99,18 +105,16 @@ def crop_nonzero(image_pixels: DataFrame, mask_pixels: DataFrame | None) -> Crop
     box = nonzero_bbox(image_pixels).where(F.col("z0").isNotNull())
     ext = case_extent(image_pixels)
     boxes = box.join(ext.select("case_id", F.array("nz", "ny", "nx").alias("shape_before")), "case_id")
-    in_box = ((F.col("z") >= F.col("z0")) & (F.col("z") < F.col("z1")) & (F.col("y") >= F.col("y0"))
-              & (F.col("y") < F.col("y1")) & (F.col("x") >= F.col("x0")) & (F.col("x") < F.col("x1")))
     shifted = [(F.col("z") - F.col("z0")).alias("z"), (F.col("y") - F.col("y0")).alias("y"),
                (F.col("x") - F.col("x0")).alias("x")]
-    image = (image_pixels.join(box, "case_id").where(in_box)
+    image = (image_pixels.join(box, "case_id").where(IN_BOX)
              .select("case_id", "channel", *shifted, F.col("value").cast("double").alias("value")))
-    inside = filled_nonzero_mask(image_pixels)
+    inside = filled_box_mask(image_pixels)
     if mask_pixels is None:
         src = inside.select("case_id", "z", "y", "x", F.lit(0).alias("label"))
     else:
         src = mask_pixels.select("case_id", "z", "y", "x", mask_label().alias("label"))
-    labels = (src.join(box, "case_id").where(in_box)
+    labels = (src.join(box, "case_id").where(IN_BOX)
               .join(inside, ["case_id", "z", "y", "x"], "left")
               .select("case_id", *shifted,
                       F.when((F.col("label") == 0) & ~F.coalesce("inside", F.lit(False)), F.lit(-1))
