@@ -65,7 +65,7 @@ def cross_domain_splits(spark: SparkSession, root: str) -> DataFrame:
     """Per-device hold-out splits and one mixed split over the imaged cases."""
     t = Tables(spark, root)
     imaged = t.image_pixels.select("case_id").distinct()
-    cases = t.image_meta.select("case_id", "device").join(imaged, "case_id", "left_semi")
+    cases = t.image_meta.select("case_id", "patient", "device").join(imaged, "case_id", "left_semi")
     return sp.cross_domain_splits(cases)
 
 

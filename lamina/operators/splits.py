@@ -128,33 +128,37 @@ def normalized_device(device: F.Column) -> F.Column:
     return F.nullif(F.regexp_replace(F.lower(device), r"[^a-z0-9]", ""), F.lit(""))
 
 
-MAX_DEVICES = 1000
-
-
 def cross_domain_splits(cases: DataFrame, seed: int = KFOLD_SEED) -> DataFrame:
-    """Per-device hold-out splits over (case_id, device).
-
-    For each known device d: split 'holdout_<d>' validates on d's cases and
-    trains on all others.  Split 'mixed' validates on a seeded half of every
-    device's cases (unknown device included) and trains on the other half.
+    """Splits that show how a model does on another device, over (case_id, patient, device).
+
+    For each known device d, ``holdout_<d>`` validates on the cases of d and trains
+    on those of other devices; patients seen on d are left out of training.  ``mixed``
+    validates on half the patients of every device, unknown devices included, and
+    trains on the other half.  So no patient is on both sides of a split.  The halves
+    differ, for each device, by the cases of one patient at most; a patient seen on
+    several devices counts for the one with most of their cases.  A case without a
+    patient stands for itself.
     """
-    c = cases.select("case_id", normalized_device(F.col("device")).alias("device")).distinct()
-    c = c.groupBy("case_id").agg(F.min("device").alias("device"))
-    # one split per device: the device list is bounded by the number of device models
-    names = [r["device"] for r in c.where(F.col("device").isNotNull()).select("device").distinct()
-             .orderBy("device").limit(MAX_DEVICES + 1).collect()]
-    if len(names) > MAX_DEVICES:
-        raise ValueError("too many devices for per-device splits")
-    held = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-    hold = c.select("case_id", "device", F.explode(held).alias("held")).select(F.concat(F.lit("holdout_"), F.col("held")).alias("split_name"), "case_id",
-                       F.when(F.col("device") == F.col("held"), F.lit("val")).otherwise(F.lit("train")).alias("role"))
-    g = c.withColumn("_dev", F.coalesce("device", F.lit("unknown")))
-    pos = seeded_positions(g, ["case_id"], seed, ["_dev"])
-    mixed = pos.select(F.lit("mixed").alias("split_name"), "case_id",
-                       F.when(F.col("pos") < F.floor(F.col("n") / 2), F.lit("val")).otherwise(F.lit("train"))
-                       .alias("role"))
-    return hold.unionByName(mixed)
-
+    c = cases.groupBy("case_id").agg(F.min(normalized_device(F.col("device"))).alias("device"),
+                                     F.min(F.nullif(F.upper(F.trim("patient")), F.lit(""))).alias("patient"))
+    c = c.withColumn("patient", F.coalesce("patient", F.concat(F.lit("case "), F.col("case_id").cast("string"))))
+    # One split for each device model, so the list is as long as the result has splits.
+    held = F.array(*[F.lit(r["device"]) for r in c.where("device is not null").select("device").distinct().orderBy("device").collect()])
+    seen = c.groupBy("patient").agg(F.collect_set("device").alias("devices"))
+    side = F.when(F.col("device").eqNullSafe(F.col("held")), "val").when(~F.array_contains("devices", F.col("held")), "train")
+    holdout = (c.join(seen, "patient").select("*", F.explode(held.cast("array<string>")).alias("held"))
+               .select(F.concat(F.lit("holdout_"), F.col("held")).alias("split_name"), "case_id", side.alias("role")).where("role is not null"))
+
+    per_device = c.groupBy("patient", F.coalesce("device", F.lit("unknown")).alias("home")).agg(F.count("*").alias("n_cases"))
+    patients = per_device.groupBy("patient").agg(F.max_by("home", F.struct("n_cases", "home")).alias("home"), F.sum("n_cases").alias("n_cases"))
+    # Patients of a device in order of size take turns, so the halves stay level.
+    same_size = seeded_positions(patients, ["patient"], seed, ["home", "n_cases"])
+    sizes = patients.groupBy("home", "n_cases").agg(F.count("*").alias("_k"))
+    before = F.sum("_k").over(Window.partitionBy("home").orderBy("n_cases")) - F.col("_k")
+    turns = same_size.join(sizes.select("home", "n_cases", before.alias("before")), ["home", "n_cases"])
+    halves = turns.select("patient", F.when((F.col("before") + F.col("pos")) % 2 == 1, "val").otherwise("train").alias("role"))
+    mixed = c.join(halves, "patient").select(F.lit("mixed").alias("split_name"), "case_id", "role")
+    return holdout.unionByName(mixed)
 
 
 def prefix_split(items: DataFrame, key: str, prefix_a: str, prefix_b: str) -> DataFrame:

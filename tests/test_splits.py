@@ -46,3 +46,30 @@ def test_stratified_holdout_every_stratum(spark):
     assert test["Arm"] == 1 and test["Leg"] == 0
     assert abs(test["Head"] - 0.25 * 9) <= 1
     assert len(out) == 12
+
+
+def test_device_splits_keep_patients_apart(spark):
+    import random
+    from lamina.operators.splits import cross_domain_splits
+    draw = random.Random(2)
+    patients = {f"p{i}": (draw.choice(["Scanner A", "scanner-a", "B", None]), draw.randint(1, 9)) for i in range(80)}
+    rows = [(1000 * i + k, p, device) for i, (p, (device, n)) in enumerate(patients.items()) for k in range(n)]
+    # Invented: two patients seen on both devices, one written differently, and a case without a patient.
+    rows += [(900_000, "P3 ", "B"), (900_001, "p3", "Scanner A"), (900_002, "p5", "B"), (900_003, "p5", "scanner a"), (900_004, None, "B"), (900_004, None, "B")]
+    patient_of = {c: (p or f"case {c}").strip().upper() for c, p, _ in rows}
+    device_of = {c: "".join(ch for ch in (d or "unknown").lower() if ch.isalnum()) for c, _, d in rows}
+    found = {}
+    for r in cross_domain_splits(spark.createDataFrame(rows, "case_id long, patient string, device string")).collect():
+        assert r["case_id"] not in found.setdefault(r["split_name"], {})
+        found[r["split_name"]][r["case_id"]] = r["role"]
+    assert set(found) == {"holdout_scannera", "holdout_b", "mixed"}
+    for name, roles in found.items():
+        side = lambda role: {patient_of[c] for c in roles if roles[c] == role}
+        assert not side("train") & side("val")
+        if name != "mixed":
+            assert {c for c in roles if roles[c] == "val"} == {c for c in device_of if f"holdout_{device_of[c]}" == name}
+    mixed = found["mixed"]
+    assert set(mixed) == set(device_of)
+    for device in ("scannera", "b", "unknown"):
+        counts = [sum(mixed[c] == role and device_of[c] == device for c in mixed) for role in ("train", "val")]
+        assert abs(counts[0] - counts[1]) <= 9 + 4, (device, counts)
