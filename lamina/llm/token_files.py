@@ -5,6 +5,8 @@ whole corpus.  A file holds independent blocks; a block lists its documents,
 the bit offset of every 256th id, and the coded ids.  The offsets let a reader
 decode all stretches of a block side by side with one table lookup per id.
 
+A file begins with the code lengths of all ids, one byte each, compressed, behind
+their compressed size (32 bits), so that it can be read without anything else.
 A block is: five little-endian unsigned 32-bit numbers (documents, ids,
 offsets, bytes of code, longest code), document ids (64 bits), ids per document
 (32 bits), bit offsets (32 bits), and the code, highest bit first.
@@ -13,7 +15,9 @@ offsets, bytes of code, longest code), document ids (64 bits), ids per document
 from __future__ import annotations
 
 import math
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lamina.llm.tokens import vocabulary_path, word_encoder
+from lamina.llm.tokens import id_type, vocabulary_path, word_encoder
 from lamina.session import Scratch
 from lamina.sources.tables import read_table
 
@@ -112,30 +116,31 @@ def decode_ids(code: bytes, offsets: np.ndarray, n: int, table: tuple[np.ndarray
     return out.reshape(-1)[:n]
 
 
-def tokenized(docs: DataFrame, vocabulary: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``token_ids`` (little-endian unsigned 32-bit integers, closed
-    by ``end_id``) of each document; a null text counts as empty."""
+def tokenized(docs: DataFrame, vocabulary: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
+              ids_as: str = "<u4") -> DataFrame:
+    """``id`` and ``token_ids`` (integers of type ``ids_as``, closed by ``end_id``) of
+    each document; a null text counts as empty."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(vocabulary), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                ids = [x + end for x in encoder.encode(part.column(1).to_pylist())]
+                ids = [np.frombuffer(x + end, dtype="<u4").astype(ids_as).tobytes() for x in encoder.encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["id", "token_ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
         encode, "id long, token_ids binary")
 
 
-def id_counts(tokens: DataFrame) -> np.ndarray:
+def id_counts(tokens: DataFrame, ids_as: str = "<u4") -> np.ndarray:
     """How often each id occurs; one number per entry of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for x in batch.column(0):
-                found = np.bincount(np.frombuffer(x.as_buffer(), dtype="<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(x.as_buffer(), dtype=ids_as), minlength=len(total))
                 found[:len(total)] += total
                 total = found
         used = np.flatnonzero(total)
@@ -147,16 +152,19 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-def write_token_files(tokens: DataFrame, folder: str, counts: np.ndarray, block_ids: int = 1 << 20) -> tuple[DataFrame, np.ndarray]:
+def write_token_files(tokens: DataFrame, folder: str, counts: np.ndarray, block_ids: int = 1 << 20,
+                      ids_as: str = "<u4") -> DataFrame:
     """Write one file per range of document ids, in ascending order of id.
 
-    Returns the lazy list of files, ``part`` (in order), ``path`` and ``n_ids``,
-    and the code lengths that a reader needs.  Reading the list writes the
-    files, so store it before use.  A null id comes first.  A retried task
+    Returns the lazy list of files: ``part`` (in order), ``path`` and ``n_ids``.
+    Reading the list writes the files, so store it before use.  A null id comes first.  A retried task
     writes a file of its own; only the listed one counts.
     """
     lengths = code_lengths(counts, max(16, math.ceil(math.log2(max(2, np.count_nonzero(counts)))) + 2))
     codes = canonical_codes(lengths)
+    packed = zlib.compress(lengths.tobytes())
+    width = np.dtype(ids_as).itemsize
+    opening = struct.pack("<I", len(packed)) + packed
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -167,18 +175,20 @@ def write_token_files(tokens: DataFrame, folder: str, counts: np.ndarray, block_
         total = waiting = 0
 
         def block() -> bytes:
-            code, offsets = encode_ids(np.frombuffer(b"".join(texts), dtype="<u4"), codes, lengths)
-            sizes = np.array([len(x) // 4 for x in texts], dtype="<u4")
+            code, offsets = encode_ids(np.frombuffer(b"".join(texts), dtype=ids_as), codes, lengths)
+            sizes = np.array([len(x) // width for x in texts], dtype="<u4")
             head = np.array([len(keys), sizes.sum(), len(offsets), len(code), lengths.max()], dtype="<u4")
             return b"".join([head.tobytes(), np.array(keys, dtype="<i8").tobytes(), sizes.tobytes(), offsets.tobytes(), code])
 
         out = None
         for batch in batches:
             for key, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                out = out or store.open_output_stream(f"{base}/{name}")
+                if out is None:
+                    out = store.open_output_stream(f"{base}/{name}")
+                    out.write(opening)
                 keys.append(_NO_ID if key is None else key)
                 texts.append(ids.as_py())
-                waiting += len(texts[-1]) // 4
+                waiting += len(texts[-1]) // width
                 if waiting >= block_ids:
                     out.write(block())
                     total, waiting = total + waiting, 0
@@ -191,19 +201,19 @@ def write_token_files(tokens: DataFrame, folder: str, counts: np.ndarray, block_
             yield pa.RecordBatch.from_pylist([{"part": part, "path": f"{folder}/{name}", "n_ids": total + waiting}])
 
     ordered = tokens.repartitionByRange("id").sortWithinPartitions("id")
-    return ordered.mapInArrow(write, "part long, path string, n_ids long"), lengths
+    return ordered.mapInArrow(write, "part long, path string, n_ids long")
 
 
-def read_token_files(files: DataFrame, lengths: np.ndarray) -> DataFrame:
-    """Every document in the files: ``part``, ``id``, ``start`` (ids before it
-    in its file) and ``token_ids``."""
+def read_token_files(files: DataFrame) -> DataFrame:
+    """Every document in the files: ``id``, ``start`` (ids before it in all files)
+    and ``token_ids``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = decoding_table(lengths)
-        for part, path in ((r["part"], r["path"]) for batch in batches for r in batch.to_pylist()):
+        for path, before in ((r["path"], r["before"]) for batch in batches for r in batch.to_pylist()):
             store, name = fs.FileSystem.from_uri(path)
-            before = 0
             with store.open_input_stream(name) as f:
+                (size,) = struct.unpack("<I", f.read(4))
+                table = decoding_table(np.frombuffer(zlib.decompress(f.read(size)), dtype=np.uint8))
                 while head := f.read(20):
                     n_docs, n_ids, n_offsets, n_code, _ = np.frombuffer(head, dtype="<u4").tolist()
                     keys = np.frombuffer(f.read(8 * n_docs), dtype="<i8")
@@ -212,25 +222,24 @@ def read_token_files(files: DataFrame, lengths: np.ndarray) -> DataFrame:
                     ids = decode_ids(f.read(n_code), offsets, n_ids, table).astype("<u4").tobytes()
                     ends = np.cumsum(sizes)
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(n_docs, part)), pa.array(keys, mask=keys == _NO_ID), pa.array(before + ends - sizes),
+                        pa.array(keys, mask=keys == _NO_ID), pa.array(before + ends - sizes),
                         pa.array([ids[4 * (e - s):4 * e] for e, s in zip(ends.tolist(), sizes.tolist(), strict=True)], pa.binary()),
-                    ], ["part", "id", "start", "token_ids"])
+                    ], ["id", "start", "token_ids"])
                     before += n_ids
 
-    spread = files.select("part", "path").repartition("part")
-    return spread.mapInArrow(read, "part long, id long, start long, token_ids binary")
+    before = F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")  # one row per file
+    # One task for each file; the list itself is so small that Spark would read it in one.
+    spread = files.select("path", before.alias("before")).repartition(max(1, files.count()))
+    return spread.mapInArrow(read, "id long, start long, token_ids binary")
 
 
 def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Write the ids of ``documents`` to token files, read them back, and say
     where each document lies."""
-    scratch = Scratch(spark, "token-files")
-    tokens = scratch.save(tokenized(read_table(spark, root, "documents"), vocabulary_path(), end_id=2), "tokens")
-    files, lengths = write_token_files(tokens, scratch.folder("files"), id_counts(tokens))
-    files = scratch.save(files, "list")
+    scratch, vocabulary = Scratch(spark, "token-files"), vocabulary_path()
+    ids_as = id_type(vocabulary)
+    tokens = scratch.save(tokenized(read_table(spark, root, "documents"), vocabulary, end_id=2, ids_as=ids_as), "tokens")
+    files = scratch.save(write_token_files(tokens, scratch.folder("files"), id_counts(tokens, ids_as), ids_as=ids_as), "list")
     scratch.drop("tokens")
-    # One row per file.
-    before = files.select("part", (F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")).alias("before"))
-    return read_token_files(files, lengths).join(before, "part").select(
-        F.col("id").alias("doc_id"), (F.col("before") + F.col("start")).alias("start"),
-        (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
+    return read_token_files(files).select(F.col("id").alias("doc_id"), "start", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                                          F.crc32("token_ids").alias("ids_crc32"))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 #: These separate words for Python but are ordinary characters for the vocabulary.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
+_MARK = "~"
 
 
 def vocabulary_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -32,6 +35,27 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._limit = limit
         self._known: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
+        self.size = self._tokenizer.get_vocab_size()
+        self._mark_id = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids.  Small ASCII letters need no normalising or
+        splitting and go straight to the model; other words are encoded as one text,
+        with a mark of a single id between them."""
+        joined, alone = [], []
+        for word in words:
+            if word.isascii() and word.isalpha() and word.islower():
+                yield word, array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
+            else:
+                (alone if _MARK in word or len(self._mark_id) != 1 else joined).append(word)
+        yield from zip(alone, self._encode(alone), strict=True)
+        for at in range(0, len(joined), 4096):
+            part = joined[at:at + 4096]
+            ids = np.frombuffer(self._encode([f" {_MARK} ".join(part)])[0], dtype="<u4")
+            ends = np.append(np.flatnonzero(ids == self._mark_id[0]), len(ids)) * 4
+            starts, ids = np.append(0, ends[:-1] + 4), ids.tobytes()
+            yield from zip(part, (ids[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)), strict=True)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
@@ -42,33 +66,38 @@ class WordEncoder:
         # A comma or stop after a letter is a token of its own; case does not matter.
         parts = {w: (w[:-1], w[-1]) if w[-1] in ",." and w[-2:-1].isalpha() else (w, "") for w in new}
         parts = {w: (a.lower() if a.isascii() else a, b) for w, (a, b) in parts.items()}
-        missing = list({x for pair in parts.values() for x in pair if x and x not in known})
-        for at in range(0, len(missing), 4096):
-            part = missing[at:at + 4096]
-            known.update(zip(part, self._encode(part), strict=True))
+        known.update(self._encode_words([x for x in {x for pair in parts.values() for x in pair} if x and x not in known]))
         known[""] = b""
         for w, (a, b) in parts.items():
             known[w] = known[a] + known[b]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            if not text:
-                yield b""
-            elif _NOT_SPACE.search(text):
-                yield self._encode([text])[0]
-            else:
-                found = text.split()
-                try:
-                    yield b"".join(map(self._known.__getitem__, found))
-                except KeyError:
-                    if len(self._known) > self._limit:
-                        self._known.clear()
-                    self._learn({w for w in found if w not in self._known})
-                    yield b"".join(map(self._known.__getitem__, found))
+        texts = iter(texts)
+        while part := list(islice(texts, 512)):
+            if len(self._known) > self._limit:
+                self._known.clear()
+            found = [None if text and _NOT_SPACE.search(text) else (text or "").split() for text in part]
+            ids = [words and list(map(self._known.get, words)) for words in found]
+            new: list[tuple[list, int, str]] = []
+            for words, of in zip(found, ids, strict=True):
+                at = -1
+                for _ in range(of.count(None) if of else 0):
+                    at = of.index(None, at + 1)
+                    new.append((of, at, words[at]))
+            self._learn({word for *_, word in new})
+            for of, at, word in new:
+                of[at] = self._known[word]
+            for text, of in zip(part, ids, strict=True):
+                yield self._encode([text])[0] if of is None else b"".join(of)
 
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """One encoder for all tasks of a Python worker."""
     return WordEncoder(path)
+
+
+def id_type(path: str) -> str:
+    """The smallest unsigned type that holds every id of a vocabulary."""
+    return "<u2" if word_encoder(path).size <= 1 << 16 else "<u4"

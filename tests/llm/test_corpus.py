@@ -86,8 +86,8 @@ def test_codes_round_trip(n):
 def test_token_files_round_trip(spark, docs, vocabulary):
     scratch = Scratch(spark, "test-token-files")
     tokens = scratch.save(token_files.tokenized(docs, vocabulary, 2), "tokens")
-    files, lengths = token_files.write_token_files(tokens, scratch.folder("files"), token_files.id_counts(tokens), block_ids=1000)
-    back = token_files.read_token_files(scratch.save(files, "list"), lengths)
+    files = token_files.write_token_files(tokens, scratch.folder("files"), token_files.id_counts(tokens), block_ids=1000)
+    back = token_files.read_token_files(scratch.save(files, "list"))
     key = lambda r: (r["id"] or -1, bytes(r["token_ids"]))
     assert sorted(map(key, back.collect())) == sorted(map(key, tokens.collect()))
 
