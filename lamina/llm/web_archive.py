@@ -85,12 +85,16 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
     an id are written each; a payload that only they share stays with all.
     """
     body = filled(F.col("html"))
-    rows = pages.select("page_id", "url", "html", F.sha1(body).alias("digest"), F.octet_length(body).alias("payload_bytes"),
-                        url_key(F.col("url")).alias("key"))
-    firsts = (pages.select("page_id", F.sha1(body).alias("digest"), F.octet_length(body).alias("n"))
-              .where(F.col("n") >= min_bytes).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
-    rows = rows.join(firsts, "digest", "left").withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first"))).drop("first")
+    rows = pages.select(url_key(F.col("url")).alias("key"), "page_id", F.sha1(body).alias("digest"), "url", "html",
+                        F.octet_length(body).alias("payload_bytes"), F.lit(None).cast("long").alias("refers_to"))
+    light = rows.select("key", "page_id", "digest", "payload_bytes").where(F.col("payload_bytes") >= min_bytes)
+    firsts = (light.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+              .where("copies > 1").select("digest", "first"))
+    # A revisit is announced by a row without payload that is sorted in front of
+    # its page, so pages need no join and are shuffled only once.
+    empty = F.lit(None).cast("string")
+    announced = light.join(firsts, "digest").where("first != page_id").select(
+        "key", "page_id", "digest", empty.alias("url"), empty.alias("html"), "payload_bytes", F.col("first").alias("refers_to")).distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -100,6 +104,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
         first = last = None
         block: list[tuple] = []
         directory: list[tuple] = []
+        revisits: dict[tuple, int] = {}
 
         def close_block() -> None:
             nonlocal index_at
@@ -111,6 +116,11 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
 
         for batch in batches:
             for row in (r for i in range(0, batch.num_rows, 256) for r in batch.slice(i, 256).to_pylist()):
+                page = (row["key"], row["page_id"], row["digest"])
+                if row["refers_to"] is not None:
+                    revisits = {k: v for k, v in revisits.items() if k[:2] == page[:2]} | {page: row["refers_to"]}
+                    continue
+                row["refers_to"] = revisits.get(page)
                 if out is None:
                     out = store.open_output_stream(f"{base}/{name}.warc.gz", compression=None)
                     index = store.open_output_stream(f"{base}/{name}.idx")
@@ -131,7 +141,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
             yield pa.RecordBatch.from_pylist([{"first_key": first, "last_key": last, "archive": f"{folder}/{name}.warc.gz",
                                                "index": f"{folder}/{name}.idx", "captures": captures}])
 
-    return rows.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(write, _ARCHIVES)
+    ordered = rows.union(announced).repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id", F.desc_nulls_last("refers_to"))
+    return ordered.mapInArrow(write, _ARCHIVES)
 
 
 class _Captures:
@@ -151,6 +162,14 @@ class _Captures:
     def record(self, at: int, length: int) -> dict:
         return _parsed(self._archive.read_at(length, at))
 
+    def records(self, i: int) -> Iterator[dict]:
+        """All records of a block, which lie side by side, with one read."""
+        block = self.block(i)
+        start, end = block[0][1], block[-1][1] + block[-1][2]
+        data = self._archive.read_at(end - start, start)
+        for key, at, length in block:
+            yield {"key": key, **_parsed(data[at - start:at - start + length])}
+
     def find(self, key: str) -> Iterator[dict]:
         first_keys = [entry[0] for entry in self.directory]
         # Equal keys can fill several blocks, and begin in the block before the first that starts with them.
@@ -174,9 +193,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for row in (r for batch in batches for r in batch.to_pylist()):
             captures = _Captures(row["archive"], row["index"])
             for i in range(len(captures.directory)):
-                yield _batch([{"key": key, **captures.record(at, length)} for key, at, length in captures.block(i)])
+                yield _batch(list(captures.records(i)))
 
-    return archives.select("archive", "index").repartition("archive").mapInArrow(read, _RECORDS)
+    # One task for each archive; the list itself is so small that Spark would read it in one.
+    return archives.select("archive", "index").repartition(max(1, archives.count())).mapInArrow(read, _RECORDS)
 
 
 def find_captures(archives: DataFrame, urls: DataFrame) -> DataFrame:
