@@ -174,6 +174,7 @@ def similar_vectors(distinct: DataFrame, cosine: float, scratch: Scratch) -> Dat
     key = ["label", "dims", "list"]
     crowded = (listed.select("label", "dims", F.explode("lists").alias("list")).groupBy(*key).count()
                .where(F.col("count") > BLOCK).select(*key, F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
+    crowded = scratch.save(crowded, "crowded")  # its size decides how it is joined
     rows = listed.select("*", F.posexplode("lists").alias("at", "list")).withColumn("value", F.col("projections")[F.col("at")])
     rows = rows.join(crowded, key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
