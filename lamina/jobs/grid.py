@@ -224,7 +224,10 @@ def _export_inputs(t: Tables):
     pred = (t.pred_pixels.where((F.col("run_id") == run) & (F.col("split") == "validation")
                                 & F.col("probs").isNotNull())
             .select("case_id", "z", "y", "x", "probs"))
-    orders = fingerprint.axis_order(t.case_geometry)
+    # Cases without a spacing for three axes keep their axes and their shape.
+    known, straight = fingerprint.axis_order(t.case_geometry), F.array(*map(F.lit, range(3)))
+    orders = (pred.select("case_id").distinct().join(known, "case_id", "left")
+              .select("case_id", F.coalesce("order", straight).alias("order"), F.coalesce("inverse", straight).alias("inverse")))
     img = export.permute_axes(t.image_pixels.select("case_id", "channel", "z", "y", "x", "value"), orders)
     box = grid.nonzero_bbox(img).where(F.col("z0").isNotNull())
     permuted = checkpointed(export.permute_axes(pred, orders), "export-permuted")
@@ -238,9 +241,9 @@ def _export_inputs(t: Tables):
     target = spacing_3d(plan_props(t))
     sp = (fingerprint.image_spacing(t.case_geometry).join(orders, "case_id")
           .select("case_id", F.transform("order", lambda i: F.col("spacing")[i]).alias("spacing")))
-    pre_shape = crop_shape.join(sp, "case_id").select("case_id", F.array(*[
+    pre_shape = crop_shape.join(sp, "case_id", "left").select("case_id", F.array(*[
         (F.col("new_shape")[i] if target[i] is None else
-         F.bround(F.col("spacing")[i] / F.lit(target[i]) * F.col("new_shape")[i], 0)).cast("int")
+         F.coalesce(F.bround(F.col("spacing")[i] / F.lit(target[i]) * F.col("new_shape")[i], 0), F.col("new_shape")[i])).cast("int")
         for i in range(3)]).alias("new_shape"))
     # the preprocessed grid is stored, as the network reads it from storage
     pre = checkpointed(resample.resample_linear(values, resample.grid_shapes(values, pre_shape), keys=("head",)),
