@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lamina.llm.components import connected
 from lamina.llm.shingles import mixed, shingle_set
+from lamina.llm.text import filled
 from lamina.session import Scratch
 from lamina.sources.tables import read_table
 
@@ -145,13 +146,14 @@ def _similar(docs: DataFrame, pairs: DataFrame, width: int, similarity: Fraction
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float | str = "0.8", id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """``id``, ``n_shingles`` and ``component_id`` of every document.
+    """``id``, ``n_shingles``, ``component_id`` and ``root`` of every document.
 
     Documents link when the Jaccard similarity of their sets of ``width``-word
     shingles is at least ``similarity``; the component is named by its smallest
     id.  A text with fewer words is one shingle; a null text or one without
     words links with nothing.  Rows that repeat an id are compared each by
-    their own text.
+    their own text.  ``root`` names the component by its content, so it also
+    holds where ids are null; it is null for texts without words.
     """
     least = Fraction(str(similarity))
     scratch = Scratch(docs.sparkSession, "near-duplicates")
@@ -174,6 +176,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float | str = "
               .select(F.col("node").alias("a"), F.col("centre").alias("b")))
     likely = scratch.save(likely, "likely")
     groups = scratch.save(connected(_similar(texts, likely, width, least), scratch, "first"), "groups")
+    scratch.drop("likely")
 
     # Then all pairs between groups that share enough of their prefixes.
     entries = postings.drop("common").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -187,6 +190,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float | str = "
                    & (F.col("b_n") * least.denominator >= F.col("a_n") * least.numerator))
             .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("level").alias("level")).where("shared >= level").select("a", "b"))
     rest = scratch.save(rest, "rest")
+    scratch.drop("prefixes", "entries")
     more = _similar(texts, rest, width, least)
     links = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)
     final = scratch.save(connected(links, scratch, "final"), "components")
@@ -196,16 +200,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float | str = "
     smallest = nodes.where("n > 0").groupBy("node").agg(F.min("id").alias("low")).join(final, "node", "left")
     smallest = smallest.withColumn("root", F.coalesce("root", "node"))
     named = smallest.select("node", "root").join(smallest.groupBy("root").agg(F.min("low").alias("component_id")), "root")
-    rows = nodes.join(named.select("node", "component_id"), (nodes["node"] == named["node"]) & (nodes["n"] > 0), "left")
-    return rows.select("id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    rows = nodes.join(named.select("node", "root", "component_id"), (nodes["node"] == named["node"]) & (nodes["n"] > 0), "left")
+    return rows.select("id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), "root")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents with one of each group of near duplicates, all columns as they were."""
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    dropped = found.where("id != component_id").select(F.col("id").alias("__dropped"))
-    dropped = Scratch(docs.sparkSession, "near-dropped").save(dropped, "ids")
-    return docs.join(dropped, docs[id_col] == dropped["__dropped"], "left_anti")
+    """The documents with one row of each group of near duplicates, all columns
+    as they were.
+
+    The row with the smallest id stays, null ids last.  Rows are told apart by
+    id and text, since an id may be null or repeated; of rows that share both,
+    any one stays.  Texts without words all stay.
+    """
+    scratch = Scratch(docs.sparkSession, "near-kept")
+    keyed = docs.select(F.col(id_col).cast("long").alias("__id"), F.sha2(filled(F.col(text_col)), 256).alias("__digest"), F.col(text_col).alias("text"))
+    # A row's own key stands in for its id, so that its group leads back to it.
+    keyed = keyed.select(F.xxhash64("__id", F.col("__id").isNull(), "__digest").alias("key"), "__id", "text")
+    found = scratch.save(near_duplicates(keyed, id_col="key", text_col="text", **options).select("id", "root").where("root is not null"), "groups")
+    several = found.groupBy("root").agg(F.count("*").alias("rows")).where("rows > 1").select("root")
+    members = found.join(several, "root").distinct().join(keyed.select(F.col("key").alias("id"), "__id").distinct(), "id")
+    kept = members.groupBy("root").agg(F.min(F.struct(F.col("__id").isNull(), "__id", "id")).alias("first"))
+    marks = scratch.save(members.join(kept, "root").select(F.col("id").alias("__key"), (F.col("id") == F.col("first.id")).alias("__first")), "marks")
+    own = F.col(id_col).cast("long")
+    marked = docs.withColumn("__key_of_row", F.xxhash64(own, own.isNull(), F.sha2(filled(F.col(text_col)), 256)))
+    rest = marked.join(marks, F.col("__key_of_row") == F.col("__key"), "left_anti")
+    firsts = marked.join(marks.where("__first"), F.col("__key_of_row") == F.col("__key"), "left_semi").dropDuplicates(["__key_of_row"])
+    return rest.unionByName(firsts).select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,9 @@
 The patterns find e-mail addresses, IP addresses, card and phone numbers.
 Words around them can reveal the same person: if nearly every occurrence of a
 word in the whole corpus stands next to one protected value, the word discloses
-it.  Such terms are found from co-occurrence counts and masked as well.
+it.  Such terms are found from co-occurrence counts.  The sanitised text names the
+kind of a protected value in its place, cuts terms down to their initial, and
+leaves out those that give nearly everything away.
 """
 
 from __future__ import annotations
@@ -90,7 +92,8 @@ def _terms(text: Column) -> Column:
 def revealing_terms(found: DataFrame, texts: DataFrame, reach: int = 80, min_contexts: int = 3,
                     min_posterior: float = 0.5, min_bits: float = 6.0) -> DataFrame:
     """Texts with the terms in them that disclose a protected value: ``id``,
-    ``key`` and ``term``.
+    ``key``, ``term`` and ``disclosed`` (the part of the term's occurrences that
+    stand next to the value).
 
     ``found`` has ``body`` and ``base`` (spans of the patterns); ``texts`` has
     ``id``, ``key`` and ``body`` for the whole corpus.  A term is revealing if
@@ -118,14 +121,19 @@ def revealing_terms(found: DataFrame, texts: DataFrame, reach: int = 80, min_con
     posterior = F.col("together") / F.greatest("n", "together")
     bits = F.log2(posterior * F.lit(near.count()) / F.col("value_uses"))
     revealing = scratch.save(pairs.join(corpus, "term").join(values, "value")
-                             .where((posterior >= min_posterior) & (bits >= min_bits)).select("term").distinct(), "revealing")
+                             .where((posterior >= min_posterior) & (bits >= min_bits))
+                             .groupBy("term").agg(F.max(posterior).alias("disclosed")), "revealing")
     return (texts.select("id", "key", F.explode(F.array_distinct(_terms(F.col("body")))).alias("term"))
-            .join(revealing, "term", "left_semi").distinct())
+            .join(revealing, "term").distinct())
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove_from: float = 0.9) -> DataFrame:
     """Every document with its spans: ``id``, ``key`` (hash of the text),
-    ``base`` (patterns) and ``spans`` (patterns and revealing terms).
+    ``base`` (patterns), ``spans`` (patterns and revealing terms) and ``clean``
+    (the sanitised text; null if there is nothing to hide).
+
+    Terms of which at least ``remove_from`` of all occurrences stand next to one
+    value are removed, the other revealing ones are generalised.
 
     Spans are sorted by start, then kind.  A null or empty text has none.  Rows
     that repeat an id are judged each by their own text.
@@ -138,25 +146,41 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "body", F.when(F.size("base") > 0, F.col("body"))), "found")
     terms = revealing_terms(found.where("body is not null"), texts)
     holders = scratch.save(terms.groupBy(F.col("id").alias("h"), F.col("key").alias("k"))
-                           .agg(F.concat_ws("|", F.sort_array(F.collect_set("term"))).alias("any")), "holders")
+                           .agg(F.concat_ws("|", F.sort_array(F.collect_set("term"))).alias("any"),
+                                F.collect_set(F.when(F.col("disclosed") >= remove_from, F.col("term"))).alias("removed")), "holders")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}])(?:"), F.col("any"), F.lit(r")(?![\p{L}\p{M}])"))
     extra = (texts.join(holders, F.col("id").eqNullSafe(F.col("h")) & (F.col("key") == F.col("k")))
-             .select("h", "k", ranked(match_spans(F.col("body"), pattern), "term").alias("more"))
+             .select("h", "k", "removed", F.col("body").alias("whole"), ranked(match_spans(F.col("body"), pattern), "term").alias("more"))
              .dropDuplicates(["h", "k"]))
     both = found.join(extra, F.col("id").eqNullSafe(F.col("h")) & (F.col("key") == F.col("k")), "left")
-    return both.select("id", "key", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(
-        F.sort_array(F.concat("base", "more"))).alias("spans"))
+    both = both.withColumn("spans", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "more"))))
+    clean = masked_text(F.coalesce("body", "whole"), F.col("spans"), F.coalesce("removed", F.array().cast("array<string>")))
+    return both.select("id", "key", "base", "spans", F.when(F.size("spans") > 0, clean).alias("clean"))
+
 
+def sanitised_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with sanitised texts, all other columns as they were."""
+    found = personal_data(docs, id_col, text_col).where("clean is not null").select(
+        F.col("id").alias("__id"), F.col("key").alias("__key"), F.col("clean").alias("__clean")).dropDuplicates(["__id", "__key"])
+    same = docs[id_col].eqNullSafe(found["__id"]) & (F.xxhash64(filled(docs[text_col])) == found["__key"])
+    return docs.join(found, same, "left").select(
+        *[F.coalesce(found["__clean"], docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns])
 
-def masked_text(body: Column, spans: Column) -> Column:
-    """The text with each span replaced by the name of its kind in brackets;
+
+def masked_text(body: Column, spans: Column, removed: Column) -> Column:
+    """The text with each protected value replaced by the name of its kind in
+    brackets, and each term by its initial, or by nothing if ``removed`` holds it;
     of overlapping spans the first one counts."""
-    names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
+    names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in PATTERNS])
+
+    def instead(x: Column) -> Column:
+        term = F.when(F.array_contains(removed, F.lower(x["hit"])), F.lit("")).otherwise(F.concat(F.substring(x["hit"], 1, 1), F.lit(".")))
+        return F.coalesce(F.get(names, x["rank"]), term)
 
     def step(acc: Column, x: Column) -> Column:
         gap = F.substring(body, acc["at"] + 1, x["start"] - acc["at"])
         return F.when(x["start"] < acc["at"], acc).otherwise(F.struct(
-            x["end"].alias("at"), F.concat(acc["parts"], F.array(gap, F.element_at(names, x["rank"] + 1))).alias("parts")))
+            x["end"].alias("at"), F.concat(acc["parts"], F.array(gap, instead(x))).alias("parts")))
 
     return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), step,
                        lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(body, acc["at"] + 1, F.length(body))))
@@ -170,8 +194,10 @@ def span_list(spans: Column) -> Column:
 
 
 def located_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and places of personal data in every row of ``documents``."""
+    """Counts and places of personal data in every row of ``documents``, and the
+    digest of its sanitised text (null where nothing had to be hidden)."""
     found = personal_data(read_table(spark, root, "documents"))
     count = lambda rank: F.size(F.filter("base", lambda x: x["rank"] == rank)).cast("long")
     return found.select(F.col("id").alias("doc_id"), *[count(i).alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)],
-                        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+                        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"),
+                        F.sha2("clean", 256).alias("clean_sha256"))

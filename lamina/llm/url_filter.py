@@ -1,11 +1,12 @@
-"""URL filter: fixed rules, and trust that spreads along links between hosts.
-
-Pages that a rule decides make their hosts seeds.  Trust follows the links: a
-host has the mean trust of the hosts that link to it.  Distrust follows them
-backwards, since a host that links to blocked ones is suspect: it has the mean
-distrust of what its links lead to.  Both fade with each link and lie between 0
-and 1, however many seeds or links there are.  A host is blocked, where no rule
-decides, if its distrust exceeds both its trust and a threshold.
+"""URL filter: fixed rules, and PageRank from the hosts that they decide.
+
+Pages that a rule decides make their hosts seeds.  Trust is the personalised
+PageRank of the allowed seeds along the links; distrust is that of the blocked
+seeds against the links, since a host that links to blocked ones is suspect.
+Each is set against the PageRank from all hosts on the same links: what counts is
+the part of a host's rank that began at seeds.  It lies between 0 and 1 however
+many seeds, hosts or links there are.  Where no rule decides, a page is blocked
+if its host's distrust exceeds both its trust and a threshold.
 """
 
 from __future__ import annotations
@@ -45,65 +46,70 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Links between different hosts: ``source``, ``target`` and ``share``, the
-    part of the source's links that lead to the target.  ``pages`` has ``host``
-    and ``html``; relative links stay on their host and do not count."""
+    """Links between different hosts: ``source``, ``target`` and their number
+    ``n``.  ``pages`` has ``host`` and ``html``; relative links stay on their
+    host and do not count."""
     links = F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?((?:https?:)?//[^\s"'>/?#]+)"""), F.lit(1))
     target = ascii_lower(F.regexp_replace(F.col("link"), "^[^/]*//", ""))
-    edges = (pages.select(F.col("host").alias("source"), F.explode(links).alias("link"))
-             .select("source", target.alias("target")).where("source != '' and source != target")
-             .groupBy("source", "target").agg(F.count("*").alias("n")))
-    sums = edges.groupBy("source").agg(F.sum("n").alias("all"))
-    return edges.join(sums, "source").select("source", "target", (F.col("n") / F.col("all")).alias("share"))
+    return (pages.select(F.col("host").alias("source"), F.explode(links).alias("link"))
+            .select("source", target.alias("target")).where("source != '' and source != target")
+            .groupBy("source", "target").agg(F.count("*").alias("n")))
 
 
-def propagated(edges: DataFrame, seeds: DataFrame, scratch: Scratch, name: str, damping: float = 0.85,
-               tolerance: float = 1e-6, most_steps: int = 100) -> DataFrame:
-    """Scores that spread from seeds: ``host`` and ``score``.
+def page_ranks(edges: DataFrame, start: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """PageRank from seeds and from all hosts: ``way``, ``host``, ``seed``,
+    ``from_seeds`` and ``from_all``.
 
-    ``seeds`` has ``host`` and ``weight`` (at most 1).  Each step passes
-    ``damping`` of a host's score on along ``edges``, whose shares sum to 1 at
-    most for each target; steps end when no host gets ``tolerance`` any more,
-    which ``damping`` guarantees.
+    ``start`` has ``way``, ``host`` and ``seed`` (its weight as a seed, at most
+    1; as one of all hosts it weighs 1).  ``edges`` has ``way``, ``source``,
+    ``target`` and ``share``; several graphs are ranked at once, one for each
+    ``way``.  Each step passes ``damping`` of the ranks on.  Steps end when no
+    rank grows by more than ``tolerance`` of itself, which ``damping`` guarantees.
     """
-    moving = scratch.save(seeds.select("host", F.col("weight").alias("score")), f"{name}-0")
-    score = moving
-    for step in range(1, most_steps):
-        moving = scratch.save(moving.join(edges, F.col("host") == F.col("source"))
-                              .groupBy(F.col("target").alias("host")).agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score")),
-                              f"{name}-{step}")
-        rest = moving.agg(F.max("score")).first()[0] or 0.0
-        score = scratch.save(score.unionByName(moving).groupBy("host").agg(F.sum("score").alias("score")), f"{name}-sum-{step}")
-        scratch.drop(f"{name}-sum-{step - 1}")
-        if rest < tolerance:
-            break
-    return score
+    ranks, step, growth = scratch.save(start.withColumns({"from_seeds": F.col("seed"), "from_all": F.lit(1.0), "growth": F.lit(1.0)}), "ranks-0"), 0, 1.0
+    while growth > tolerance:
+        step += 1
+        passed = (edges.join(ranks.withColumnRenamed("host", "source"), ["way", "source"]).groupBy("way", F.col("target").alias("host"))
+                  .agg(F.sum(F.col("share") * F.col("from_seeds")).alias("s"), F.sum(F.col("share") * F.col("from_all")).alias("a")))
+        now = F.lit(1.0) + damping * F.coalesce("a", F.lit(0.0))
+        ranks = scratch.save(ranks.join(passed, ["way", "host"], "left").select(
+            "way", "host", "seed", (F.col("seed") + damping * F.coalesce("s", F.lit(0.0))).alias("from_seeds"), now.alias("from_all"),
+            (1 - F.col("from_all") / now).alias("growth")), f"ranks-{step}")
+        scratch.drop(f"ranks-{step - 1}")
+        growth = ranks.agg(F.max("growth")).first()[0] or 0.0
+    return ranks.drop("growth")
 
 
 def judged_hosts(pages: DataFrame, scratch: Scratch, threshold: float = 0.5, damping: float = 0.85) -> DataFrame:
     """``host``, ``trust``, ``distrust`` and ``blocked``.
 
     ``pages`` has ``host``, ``html`` and ``verdict`` (of a rule, or null).
-    A host weighs as a seed by the share of its pages that rules decide; links
-    count for the rest of its pages.  A host whose distrust exceeds its trust
-    and ``threshold`` is blocked.
+    A host weighs as a seed by the share of its pages that rules decide; for the
+    rest of its pages counts which part of the rank it gets over links comes
+    from seeds.  A host whose distrust exceeds its trust and ``threshold`` is
+    blocked.
     """
     share = lambda verdict: F.avg((F.coalesce("verdict", F.lit("")) == verdict).cast("double")).alias(verdict)
     hosts = scratch.save(pages.groupBy("host").agg(share("allow"), share("block")), "hosts")
-    edges = scratch.save(host_links(pages), "links")
-    undecided = hosts.select(F.col("host").alias("target"), (1 - F.col("allow") - F.col("block")).alias("open")).where("open > 0")
-    linking = edges.groupBy("target").agg(F.count("*").alias("hosts"))
-    forwards = edges.join(linking, "target").select("source", "target", (1 / F.col("hosts")).alias("share"))
-    backwards = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
-    found = hosts.select("host")
-    for name, verdict, links in (("trust", "allow", forwards), ("distrust", "block", backwards)):
-        links = scratch.save(links.join(undecided, "target").select(
-            "source", "target", (F.col("share") * F.col("open")).alias("share")), f"{name}-links")
-        seeds = hosts.where(F.col(verdict) > 0).select("host", F.col(verdict).alias("weight"))
-        scores = propagated(links, seeds, scratch, name, damping)
-        found = found.join(scores.select("host", F.col("score").alias(name)), "host", "left")
-    found = found.fillna(0.0, ["trust", "distrust"])
-    return found.withColumn("blocked", (F.col("distrust") > F.col("trust")) & (F.col("distrust") > threshold))
+    links = scratch.save(host_links(pages), "links")
+
+    def graph(way: str, source: str, target: str) -> DataFrame:
+        sums = links.groupBy(F.col(source).alias("source")).agg(F.sum("n").alias("all"))
+        return links.select(F.col(source).alias("source"), F.col(target).alias("target"), "n").join(sums, "source").select(
+            F.lit(way).alias("way"), "source", "target", (F.col("n") / F.col("all")).alias("share"))
+
+    edges = scratch.save(graph("trust", "source", "target").unionByName(graph("distrust", "target", "source")), "edges")
+    # Hosts that are only linked to are part of the graph as well.
+    known = hosts.unionByName(links.select(F.col("target").alias("host")).distinct().join(hosts, "host", "left_anti")
+                              .select("host", F.lit(0.0).alias("allow"), F.lit(0.0).alias("block"))).where("host is not null")
+    start = known.select("host", F.explode(F.create_map(F.lit("trust"), "allow", F.lit("distrust"), "block")).alias("way", "seed"))
+    ranks = page_ranks(edges, start.select("way", "host", "seed"), scratch, damping)
+    part = F.coalesce(F.try_divide(F.col("from_seeds") - F.col("seed"), F.col("from_all") - 1), F.lit(0.0))
+    parts = ranks.groupBy("host").agg(*[F.max(F.when(F.col("way") == way, part)).alias(f"{way}_part") for way in ("trust", "distrust")])
+    open_share = 1 - F.col("allow") - F.col("block")
+    score = lambda seed, way: (F.col(seed) + open_share * F.coalesce(f"{way}_part", F.lit(0.0))).alias(way)
+    return hosts.join(parts, "host", "left").select("host", score("allow", "trust"), score("block", "distrust")).withColumn(
+        "blocked", (F.col("distrust") > F.col("trust")) & (F.col("distrust") > threshold))
 
 
 def filtered_pages(spark: SparkSession, root: str) -> DataFrame:

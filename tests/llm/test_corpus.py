@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lamina.llm import (exact_dedup, language_model, mixing, near_dedup, packing, privacy, quality, token_files, url_filter,
                         web_archive)
@@ -55,6 +56,39 @@ def test_near_copies(docs):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_without_ids_leave_other_texts_alone(spark):
+    near = [" ".join(BASE[:-1] + [w]) for w in "pqr"]
+    rows = [(7, near[0], "a"), (None, near[1], "b"), (None, "only here once", "c"), (9, near[2], "d"), (9, "also only here", "e"),
+            (None, "twice the same row", "f"), (None, "twice the same row", "f"), (4, None, "g"), (4, None, "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = near_dedup.without_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r["source"] for r in kept.collect()) == ["a", "c", "e", "f", "g", "h"]
+    assert near_dedup.without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_near_copies_match_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    texts = []
+    for _ in range(25):
+        base = [f"v{k}" for k in rng.integers(0, 400, 60)]
+        for copy in range(5):
+            words = list(base)
+            for at in rng.integers(0, 60, copy):
+                words[at] = "Edit" + str(rng.integers(0, 9))
+            texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in (t.lower().split() for t in texts)]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for k in range(i):
+            if 100 * len(sets[i] & sets[k]) >= 80 * len(sets[i] | sets[k]):
+                low, high = sorted((group[i], group[k]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["id"]: r for r in near_dedup.near_duplicates(docs, width=3, similarity="0.8").collect()}
+    assert [found[i]["component_id"] for i in range(len(texts))] == group and len(set(group)) > 25
+    assert [found[i]["n_shingles"] for i in range(len(texts))] == list(map(len, sets))
+
+
 def test_pieces_hold_every_id_once(docs, vocabulary):
     rows = packing.pack_documents(docs.where("doc_id < 9"), vocabulary).collect()
     lengths = Counter()
@@ -109,6 +143,19 @@ def test_name_beside_several_values_is_revealing(spark):
         terms = [x["hit"] for x in r["spans"] if privacy.KINDS[x["rank"]] == "term"]
         assert "Zorblatt" in terms
     assert found.where("id >= 100 and size(spans) > 1").count() == 0
+    clean = {r["id"]: r["clean"] for r in found.where("id in (1, 100)").collect()}
+    assert clean == {1: "bbb , [EMAIL], [IP], [PHONE] bbb", 100: "write to [EMAIL] today"}
+
+
+def test_sanitised_texts_keep_what_is_harmless(spark):
+    # Invented notes; the name also occurs alone, so it is only cut to its initial.
+    rows = [(i, f"n{'abcdefgh'[i] * 3} Quillfeather q@site.example") for i in range(8)] + [(i, "Quillfeather flies") for i in range(10, 14)]
+    rows += [(i, f"to user{i}@site.example") for i in range(100, 900)] + [(None, None), (None, ""), (900, "plain"), (900, "plain")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, clean string")
+    found = privacy.sanitised_documents(docs)
+    texts = [(r["doc_id"], r["text"]) for r in found.where("doc_id is null or doc_id < 100 or doc_id = 900").collect()]
+    assert found.columns == docs.columns and found.count() == len(rows)
+    assert (0, "naaa Q. [EMAIL]") in texts and (10, "Q. flies") in texts and (None, None) in texts and texts.count((900, "plain")) == 2
 
 
 def test_statistics_count_repeats(docs):
@@ -142,6 +189,28 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed_corpus(docs.limit(0)).count() == 0
 
 
+def test_mix_goes_on_behind_a_document_that_does_not_fit(spark):
+    sizes = {i: 5000 if i % 50 == 0 else 20 + i % 31 for i in range(400)}
+    docs = spark.createDataFrame([(i, "w " * n, "s") for i, n in sizes.items()], "doc_id long, text string, source string")
+    for seed, share in ((1, 0.37), (2, 0.81), (3, 1.43)):
+        goal = share * sum(sizes.values())
+        targets = spark.createDataFrame([("s", sum(sizes.values()), goal)], "source string, source_size long, target double")
+        found = mixing.sample_copies(docs, targets, seed=seed).toPandas()
+        taken = (found["size"] * found.copies).sum()
+        assert abs(taken - goal) <= 0.5 * min(sizes.values()) or abs(taken - goal) < 0.02 * goal
+
+
+def test_mix_prefers_prose_and_doubles_at_most(spark):
+    rows = [(i, ("plain words " if i % 2 else "1 2,3 [4] 5 ") * 5, "ab"[i % 4 // 2]) for i in range(4000)]
+    docs = spark.createDataFrame(rows + [(None, None, None)], "doc_id long, text string, source string")
+    found = mixing.preferred_copies(docs, total_share=1.3).toPandas()
+    assert len(found) == 4001 and found.copies.max() <= 2
+    part = found[found.source == "b"]
+    assert part.copies[part.id % 2 == 1].mean() > part.copies[part.id % 2 == 0].mean() + 0.1
+    for _, rows_of in found[found["size"] > 0].groupby("source"):
+        assert abs((rows_of["size"] * rows_of.copies).sum() - rows_of.target.iloc[0]) <= 10
+
+
 def test_mix_follows_the_weights_of_documents(spark):
     rows = [(i, "w " * (1 + i % 9), "s", 3.0 if i % 2 else 1.0) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, weight double")
@@ -169,6 +238,32 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
     assert found == {"a": False, "b": False, "x": True, "y": True, "z": False}
 
 
+def test_page_ranks_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    links = np.triu(rng.integers(0, 3, (9, 9)), 1) + np.diag(np.ones(8), -1)
+    share = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+    seeds = np.array([1, 0.5] + [0] * 7)
+    exact = lambda start: np.linalg.solve(np.eye(9) - 0.5 * share.T, start)
+    edges = spark.createDataFrame([("w", str(i), str(k), float(share[i, k])) for i, k in zip(*np.nonzero(share))],
+                                  "way string, source string, target string, share double")
+    start = spark.createDataFrame([("w", str(i), float(x)) for i, x in enumerate(seeds)], "way string, host string, seed double")
+    found = sorted(url_filter.page_ranks(edges, start, Scratch(spark, "test-ranks"), damping=0.5).collect(), key=lambda r: r["host"])
+    assert np.allclose([r["from_all"] for r in found], exact(np.ones(9)), rtol=3e-3)
+    assert np.allclose([r["from_seeds"] for r in found], exact(seeds), atol=5e-3)
+
+
+def test_rules_and_parts_of_urls(spark):
+    urls = {"http://A.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"), "https://b.net": ("b.net", "", None, None),
+            "x://b.net/?": ("b.net", "/", "net/", "block"), "http://notexample.com/de/": ("notexample.com", "/de/", None, None),
+            "ftp://www.example.com/de/#a": ("www.example.com", "/de/", "example.com/de/", "block"), "no scheme": ("", "", None, None),
+            None: ("", "", None, None), "http://h.org?u=http://x.net/": ("h.org", "", None, None)}
+    host, path = url_filter.url_host(F.col("url")), url_filter.url_path(F.col("url"))
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select("url", host.alias("h"), path.alias("p"),
+                                                                            url_filter.matching_rule(host, path).alias("fit"))
+    for r in found.collect():
+        assert (r["h"], r["p"], *(r["fit"] or (None, None))) == urls[r["url"]]
+
+
 @pytest.mark.parametrize("blocked, linking", [(10, 1), (1, 40)])
 def test_distrust_holds_for_many_blocked_or_linking_hosts(spark, blocked, linking):
     rows = [(f"bad{i}", "block", "") for i in range(blocked)] + [(f"plain{i}", None, "") for i in range(20 - linking // 2)]
