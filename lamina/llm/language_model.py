@@ -2,16 +2,19 @@
 
 Pair counts are discounted by Good-Turing; what that frees is given to unseen
 pairs in proportion to the frequency of the second word, with a weight for each
-first word that makes its probabilities sum to exactly one.  The model lies in
-two tables, one by word and one by pair.
+first word that makes its probabilities sum to exactly one.
 
-For a text the recursion "pair if seen, else weight times word" is a sum of a
-term for every word and a correction for every seen pair, so scoring is two
-joins on evenly hashed keys, and no part of the model is held by a task.
+Texts are first coded in blocks of some million words.  There are about as many
+different pairs as words, so a pair never becomes a row: every block sends sorted
+slices of its pair hashes to the partition that counts that range of hashes, and
+gets a count back for each.  Ranges become more as blocks do, and a frequent pair
+is one entry per block, so no partition grows with the corpus.  The table by word
+(counts, backoff weights) is an ordinary table, joined by word.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.llm.shingles import combined, mixed, word_hashes
+from lamina.llm.shingles import combined, word_hashes
 from lamina.llm.text import filled
 from lamina.session import Scratch
 from lamina.sources.tables import read_table
@@ -28,58 +31,123 @@ from lamina.sources.tables import read_table
 END, START = np.uint64(1), np.uint64(2)
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-_FLUSH = 1 << 21
-
-
-def _tokens(text: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    """Histories and words of a text."""
-    words = np.append(word_hashes(text.as_buffer()), END)
-    return np.concatenate([[START], words[:-1]]), words
-
-
-def _counted(texts: DataFrame, pairs: bool, by_text: bool) -> DataFrame:
-    """Counts of words (``word``, ``n`` as a word, ``h`` as a history) or pairs
-    (``pair``, ``history``, ``word``, ``n``) that a task has added up: over all
-    its texts, or for each text (``doc``)."""
-
-    def add_up(docs: list[np.ndarray], histories: list[np.ndarray], words: list[np.ndarray]) -> pa.RecordBatch:
-        h, w = np.concatenate(histories), np.concatenate(words)
-        d = np.repeat(np.array(docs, dtype=np.int64), [len(x) for x in words])
-        as_word = np.ones(len(w), dtype=np.int64)
-        if not pairs:
-            w, d = np.concatenate([w, h]), np.concatenate([d, d])
-            as_word = np.concatenate([as_word, np.zeros(len(h), dtype=np.int64)])
-        pair = combined([h, w]) if pairs else w
-        key = combined([pair, mixed(d.view(np.uint64))]) if by_text else pair
-        _, first, where = np.unique(key, return_index=True, return_inverse=True)
-        n = np.bincount(where, weights=as_word).astype(np.int64)
-        out = {"doc": d[first]} if by_text else {}
-        if pairs:
-            out |= {"pair": pair[first].view(np.int64)}
-            out |= {} if by_text else {"history": h[first].view(np.int64), "word": w[first].view(np.int64)}
-            out |= {"n": n}
-        else:
-            out |= {"word": w[first].view(np.int64), "n": n, "h": np.bincount(where).astype(np.int64) - n}
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in out.values()], list(out))
+#: A block ends with the text that brings it to so many tokens.
+BLOCK_TOKENS = 1 << 21
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers with their first bytes together, then their second bytes and
+    so on: small numbers leave long runs of zeros, which shuffles compress."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(value: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(value.as_buffer(), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
+
+
+def coded_blocks(texts: DataFrame) -> DataFrame:
+    """``texts`` (``id``, ``held_out``, ``text`` without nulls) in blocks:
+    ``block`` (a random key), ``ids``, ``held``, ``sizes`` (tokens of each text),
+    ``words`` (sorted hashes of the block's words and START) and ``codes`` (place
+    in ``words`` for each token)."""
+
+    def block(rows: pa.RecordBatch, tokens: list[np.ndarray]) -> pa.RecordBatch:
+        words, codes = np.unique(np.concatenate([[START], *tokens]), return_inverse=True)
+        codes = codes[1:].astype("<u2" if len(words) <= 1 << 16 else "<u4")
+        whole = lambda column: pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+        values = [pa.array([uuid.uuid4().int >> 65], pa.int64()), whole(rows.column(0)), whole(rows.column(1)),
+                  *[pa.array([x], pa.binary()) for x in (packed(np.array(list(map(len, tokens)))), words.astype("<u8").tobytes(), codes.tobytes())]]
+        return pa.RecordBatch.from_arrays(values, ["block", "ids", "held", "sizes", "words", "codes"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, histories, words, held = [], [], [], 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                h, w = _tokens(text)
-                docs.append(doc)
-                histories.append(h)
-                words.append(w)
-                held += len(w)
-                if held >= _FLUSH:
-                    yield add_up(docs, histories, words)
-                    docs, histories, words, held = [], [], [], 0
-        if docs:
-            yield add_up(docs, histories, words)
-
-    columns = ["doc long"] * by_text + (["pair long"] + ["history long", "word long"] * (not by_text) + ["n long"] if pairs
-                                        else ["word long", "n long", "h long"])
-    return texts.select("doc", "text").mapInArrow(read, ", ".join(columns))
+            tokens, first, held = [], 0, 0
+            for i, text in enumerate(batch.column(2)):
+                tokens.append(np.append(word_hashes(text.as_buffer()), END))
+                held += len(tokens[-1])
+                if held >= BLOCK_TOKENS or i == batch.num_rows - 1:
+                    yield block(batch.slice(first, i + 1 - first), tokens)
+                    tokens, first, held = [], i + 1, 0
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "held_out", "text").mapInArrow(
+        read, f"block long, ids array<{kind}>, held array<boolean>, sizes binary, words binary, codes binary")
+
+
+class _Block:
+    """One row of ``coded_blocks`` as arrays: codes of histories and of words for
+    each token, and whether the token belongs to a training text."""
+
+    def __init__(self, row: dict[str, pa.Scalar]):
+        self.words = np.frombuffer(row["words"].as_buffer(), dtype="<u8")
+        self.word = np.frombuffer(row["codes"].as_buffer(), dtype="<u2" if len(self.words) <= 1 << 16 else "<u4").astype(np.int64)
+        self.sizes = unpacked(row["sizes"]).astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.history = np.roll(self.word, 1)
+        self.history[self.starts] = np.searchsorted(self.words, START)
+        self.train = np.repeat(~row["held"].values.to_numpy(zero_copy_only=False).astype(bool), self.sizes)
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted hashes of the different pairs, a token for each, and the pair of each token."""
+        return np.unique(combined([self.words[self.history], self.words[self.word]]), return_index=True, return_inverse=True)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch.column(k)[i] for k, name in enumerate(batch.schema.names)}
+
+
+def word_counts(blocks: DataFrame) -> DataFrame:
+    """``word``, ``c`` and ``c_history``: how often training texts have it as a word and as a history."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            b = _Block(row)
+            sums = [np.bincount(x[b.train], minlength=len(b.words)) for x in (b.word, b.history)]
+            yield pa.RecordBatch.from_arrays([pa.array(b.words.view("<i8")), *map(pa.array, sums)], ["word", "n", "h"])
+
+    return (blocks.select("held", "sizes", "words", "codes").mapInArrow(count, "word long, n long, h long").where("n + h > 0")
+            .groupBy("word").agg(F.sum("n").alias("c"), F.sum("h").alias("c_history")))
+
+
+def pair_counts(blocks: DataFrame, ranges: int) -> DataFrame:
+    """For each block and range of pair hashes: ``seen``, for every pair of the
+    block twice its count in all training texts, plus one in the one block that
+    speaks for the pair; and ``kinds``, how many pairs the block speaks for that
+    have the counts 1 to ``DISCOUNTED`` + 1."""
+    width = (1 << 64) // ranges + 1
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            b = _Block(row)
+            keys, _, pair = b.pairs()
+            n = np.bincount(pair[b.train], minlength=len(keys))
+            ends = np.searchsorted(keys, np.array([i * width for i in range(1, ranges)], dtype=np.uint64))
+            parts = [(i, k, c) for i, (k, c) in enumerate(zip(np.split(keys, ends), np.split(n, ends), strict=True)) if len(k)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["block"].as_py()] * len(parts), pa.int64()), pa.array([i for i, _, _ in parts], pa.int64()),
+                 pa.array([packed(np.diff(k, prepend=np.uint64(0))) for _, k, _ in parts], pa.binary()),
+                 pa.array([packed(c) for _, _, c in parts], pa.binary())], ["block", "part", "keys", "n"])
+
+    def count(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpacked(x), dtype=np.uint64) for x in table.column("keys")]
+        n = np.concatenate([unpacked(x) for x in table.column("n")]).astype(np.int64)
+        _, pair = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(pair, weights=n).astype(np.int64)[pair]
+        trained = np.flatnonzero(n)
+        speaks = np.zeros(len(n), dtype=np.int64)
+        speaks[trained[np.unique(pair[trained], return_index=True)[1]]] = 1
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        kinds = [np.bincount(np.minimum(t[s > 0], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2].tolist()
+                 for t, s in zip(np.split(total, ends), np.split(speaks, ends), strict=True)]
+        seen = [packed(x) for x in np.split(2 * total + speaks, ends)]
+        return pa.table({"block": table.column("block"), "part": table.column("part"), "seen": pa.array(seen, pa.binary()),
+                         "kinds": pa.array(kinds, pa.list_(pa.int64()))})
+
+    sent = blocks.select("block", "held", "sizes", "words", "codes").mapInArrow(slices, "block long, part long, keys binary, n binary")
+    return sent.groupBy("part").applyInArrow(count, "block long, part long, seen binary, kinds array<long>")
 
 
 def discounts(of_count: dict[int, int]) -> list[float]:
@@ -95,34 +163,74 @@ def discounts(of_count: dict[int, int]) -> list[float]:
     return found
 
 
-def train(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, int, int]:
-    """The model of ``texts`` (``doc``, ``text`` without nulls).
+def _answered(blocks: DataFrame, counts: DataFrame, table: DataFrame) -> DataFrame:
+    """Blocks with the counts of their pairs (``parts``) and the rows of ``table``
+    (by ``word``) for their words (``known``, with the place ``at`` in the block)."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            words = np.frombuffer(row["words"].as_buffer(), dtype="<i8")
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), row["block"].as_py())), pa.array(np.arange(len(words))), pa.array(words)],
+                                             ["block", "at", "word"])
 
-    Returns the word table (``word``, ``c``, ``log_word``, ``log_weight``), the pair
-    table (``pair``, ``gain``: what a seen pair adds to the score of its backed-off
-    words), the number of tokens and of distinct tokens.  Logarithms have base 10.
+    asked = blocks.select("block", "words").mapInArrow(ask, "block long, at long, word long")
+    values = [c for c in table.columns if c != "word"]
+    known = asked.join(table, "word").groupBy("block").agg(F.collect_list(F.struct("at", *values)).alias("known"))
+    parts = counts.groupBy("block").agg(F.collect_list(F.struct("part", "seen")).alias("parts"))
+    return blocks.join(parts, "block").join(known, "block", "left")
+
+
+def _seen(row: dict[str, pa.Scalar]) -> np.ndarray:
+    """What ``pair_counts`` answered, in the order of the block's pairs."""
+    parts = row["parts"].values
+    order = np.argsort(parts.field("part").to_numpy())
+    return np.concatenate([unpacked(parts.field("seen")[int(i)]) for i in order]).astype(np.int64)
+
+
+def _known(row: dict[str, pa.Scalar], name: str, size: int, missing: float) -> np.ndarray:
+    """A column of the word table for each word of the block."""
+    found = np.full(size, missing, dtype=np.float64)
+    if row["known"].is_valid:
+        found[row["known"].values.field("at").to_numpy()] = row["known"].values.field(name).to_numpy(zero_copy_only=False)
+    return found
+
+
+def train(blocks: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, list[float], int, int]:
+    """The model of the training texts in ``blocks``.
+
+    Returns the word table (``word``, ``c``, ``seen``, ``log_word``,
+    ``log_weight``), the pair counts, the discounts, the number of tokens and of
+    distinct tokens.  Logarithms have base 10.
     """
-    words = (_counted(texts, pairs=False, by_text=False).groupBy("word").agg(F.sum("n").alias("c"), F.sum("h").alias("c_history")))
-    words = scratch.save(words, "words")
+    words = scratch.save(word_counts(blocks), "words")
     total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1))).first()
     chance = (F.col("c") + 0.5) / F.lit(total + 0.5 * (distinct + 1))
-    pairs = scratch.save(_counted(texts, pairs=True, by_text=False).groupBy("pair").agg(
-        F.first("history").alias("history"), F.first("word").alias("word"), F.sum("n").alias("n")), "pairs")
-    of_count = {r["n"]: r["k"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("k")).collect()}
-    kept = F.col("n") * F.coalesce(F.get(F.array(*map(F.lit, discounts(of_count))), F.least(F.col("n"), F.lit(99)).cast("int") - 1), F.lit(1.0))
-    rated = pairs.select("pair", "history", "word", kept.alias("kept")).join(words.select("word", chance.alias("p")), "word")
-    freed = rated.groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("p").alias("p"))
+    counts = scratch.save(pair_counts(blocks, max(1, blocks.count())), "pairs")
+    of_count = {r["pos"] + 1: r["k"] for r in counts.select(F.posexplode("kinds").alias("pos", "k")).groupBy("pos").agg(F.sum("k").alias("k")).collect()}
+    taken_off = discounts(of_count)
+
+    def successors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            b, seen = _Block(row), _seen(row)
+            own = np.flatnonzero(seen & 1)
+            token = b.pairs()[1][own]
+            p = _known(row, "p", len(b.words), 0.0)[b.word[token]]
+            sums = [np.bincount(b.history[token], weights=x, minlength=len(b.words)).astype(np.float64) for x in (kept(seen[own] >> 1, taken_off), p)]
+            yield pa.RecordBatch.from_arrays([pa.array(b.words.view("<i8")), *map(pa.array, sums)], ["word", "kept", "p"])
+
+    freed = (_answered(blocks, counts, words.select("word", chance.alias("p"))).mapInArrow(successors, "word long, kept double, p double")
+             .where("kept > 0").groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("p").alias("p")))
     # A history with frequent successors only frees nothing; one more occurrence then stands for the unseen.
     total_seen = F.col("c_history") + F.when(F.col("kept") > F.col("c_history") - 1e-6, 1).otherwise(0)
     weight = F.when(F.col("c_history") > 0, (1 - F.col("kept") / total_seen) / (1 - F.col("p"))).otherwise(1.0)
-    table = (words.join(freed.withColumnRenamed("history", "word"), "word", "left")
-             .select("word", "c", total_seen.alias("seen"), F.log10(chance).alias("log_word"),
-                     F.coalesce(F.log10(weight), F.lit(0.0)).alias("log_weight")))
-    table = scratch.save(table, "word-table")
-    histories = table.select(F.col("word").alias("history"), "seen", "log_weight")
-    gains = rated.join(histories, "history").select(
-        "pair", (F.log10(F.col("kept") / F.col("seen")) - F.col("log_weight") - F.log10("p")).alias("gain"))
-    return table, scratch.save(gains, "pair-table"), total, distinct
+    table = words.join(freed, "word", "left").select(
+        "word", "c", total_seen.alias("seen"), F.log10(chance).alias("log_word"), F.coalesce(F.log10(weight), F.lit(0.0)).alias("log_weight"))
+    return scratch.save(table, "word-table"), counts, taken_off, total, distinct
+
+
+def kept(n: np.ndarray, taken_off: list[float]) -> np.ndarray:
+    """Counts after the discount."""
+    return n * np.array([1.0, *taken_off, 1.0])[np.minimum(n, DISCOUNTED + 1)]
 
 
 def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,25 +242,27 @@ def scored(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col:
     repeat an id are scored each by their own text.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
-    texts = docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    texts = texts.withColumn("doc", F.xxhash64("id", "text", F.col("id").isNull()))
-    words, pairs, total, distinct = train(texts.where("not held_out"), scratch)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), filled(F.col(text_col)).alias("text"))
+    blocks = scratch.save(coded_blocks(texts), "blocks")
+    words, counts, taken_off, total, distinct = train(blocks, scratch)
     unknown = float(np.log10(0.5 / (total + 0.5 * (distinct + 1))))
-    by_word = (_counted(texts, pairs=False, by_text=True).join(words, "word", "left").groupBy("doc").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * F.coalesce("log_word", F.lit(unknown))).alias("base_score"),
-        F.sum(F.col("h") * F.coalesce("log_weight", F.lit(0.0))).alias("weights")))
-    by_pair = (_counted(texts, pairs=True, by_text=True).join(pairs, "pair").groupBy("doc")
-               .agg(F.sum(F.col("n") * F.col("gain")).alias("gain")))
-    # Equal rows share a key, so their sums are those of all copies.
-    rows = texts.select("id", "held_out", "doc")
-    copies = rows.groupBy("doc").agg(F.count("*").alias("copies"))
-    sums = by_word.join(by_pair, "doc", "left").join(copies, "doc")
-    each = lambda name: (F.col(name) / F.col("copies"))
-    return rows.join(sums, "doc").select(
-        "id", "held_out", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), each("base_score").alias("base_score"),
-        ((F.col("base_score") + F.col("weights") + F.coalesce("gain", F.lit(0.0))) / F.col("copies")).alias("score"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            b = _Block(row)
+            n = (_seen(row) >> 1)[b.pairs()[2]]
+            value = lambda name, missing: _known(row, name, len(b.words), missing)
+            base = value("log_word", unknown)[b.word]
+            pair = np.log10(np.maximum(kept(n, taken_off), 1e-300) / np.maximum(value("seen", 1.0), 1.0)[b.history])
+            full = np.where(n > 0, pair, base + value("log_weight", 0.0)[b.history])
+            sums = [np.add.reduceat(x, b.starts) for x in ((value("c", 0.0) > 0)[b.word].astype(np.int64), base, full)]
+            yield pa.RecordBatch.from_arrays([row["ids"].values, row["held"].values, pa.array(b.sizes), *map(pa.array, sums)],
+                                             ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    found = _answered(blocks, counts, words).mapInArrow(
+        score, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return found.select("id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
