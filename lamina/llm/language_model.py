@@ -32,18 +32,23 @@ END, START = np.uint64(1), np.uint64(2)
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: A block ends with the text that brings it to so many tokens.
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Whole numbers with their first bytes together, then their second bytes and
-    so on: small numbers leave long runs of zeros, which shuffles compress."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers, compressed: their lowest bytes together, then the next ones,
+    up to the highest byte that any of them needs."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return np.array([len(values), width], dtype="<u8").tobytes() + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpacked(value: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(value.as_buffer(), dtype=np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
+    data = value.as_buffer()
+    n, width = map(int, np.frombuffer(data, dtype="<u8", count=2))
+    found = np.zeros((n, 8), dtype=np.uint8)
+    found[:, :width] = np.frombuffer(pa.decompress(data[16:], n * width, codec="zstd"), dtype=np.uint8).reshape(width, n).T
+    return found.view("<u8").reshape(-1)
 
 
 def coded_blocks(texts: DataFrame) -> DataFrame:
@@ -54,10 +59,9 @@ def coded_blocks(texts: DataFrame) -> DataFrame:
 
     def block(rows: pa.RecordBatch, tokens: list[np.ndarray]) -> pa.RecordBatch:
         words, codes = np.unique(np.concatenate([[START], *tokens]), return_inverse=True)
-        codes = codes[1:].astype("<u2" if len(words) <= 1 << 16 else "<u4")
         whole = lambda column: pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
         values = [pa.array([uuid.uuid4().int >> 65], pa.int64()), whole(rows.column(0)), whole(rows.column(1)),
-                  *[pa.array([x], pa.binary()) for x in (packed(np.array(list(map(len, tokens)))), words.astype("<u8").tobytes(), codes.tobytes())]]
+                  *[pa.array([x], pa.binary()) for x in (packed(np.array(list(map(len, tokens)))), words.astype("<u8").tobytes(), packed(codes[1:]))]]
         return pa.RecordBatch.from_arrays(values, ["block", "ids", "held", "sizes", "words", "codes"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +85,7 @@ class _Block:
 
     def __init__(self, row: dict[str, pa.Scalar]):
         self.words = np.frombuffer(row["words"].as_buffer(), dtype="<u8")
-        self.word = np.frombuffer(row["codes"].as_buffer(), dtype="<u2" if len(self.words) <= 1 << 16 else "<u4").astype(np.int64)
+        self.word = unpacked(row["codes"]).astype(np.int64)
         self.sizes = unpacked(row["sizes"]).astype(np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.history = np.roll(self.word, 1)
