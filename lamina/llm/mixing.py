@@ -124,7 +124,7 @@ def draw_copies(expected: DataFrame, scratch: Scratch, seed: int = 7) -> DataFra
         expected.withColumn("whole", F.floor("expected"))
         .withColumn("chance", F.col("expected") - F.col("whole"))
         .withColumn("odds", F.when(F.col("chance") > 0, u / (1 - u) * (1 - F.col("chance")) / F.col("chance")))
-        .withColumn("rank", F.floor(F.least(F.col("odds") / (1 + F.col("odds")) * top, F.lit(float(top - 1)))))
+        .withColumn("rank", F.when(F.col("chance") > 0, F.floor(F.least(F.col("odds") / (1 + F.col("odds")) * top, F.lit(float(top - 1))))))
         .select("id", "source", "size", "source_size", "target", "whole", "rank")
     )
     ranked = scratch.save(ranked, "ranked")
