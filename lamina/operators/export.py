@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lamina.functions.joins import join_facts, join_pixels
 from lamina.operators import resample
 from lamina.session import checkpointed
 
@@ -21,7 +22,7 @@ def permute_axes(pixels: DataFrame, orders: DataFrame, order_col: str = "order")
     ``orders`` has one row per case (case_id, order ARRAY<INT>)."""
     coords = F.array(*[F.col(a) for a in AXES])
     cols = [c for c in pixels.columns if c not in AXES]
-    j = pixels.join(orders.select("case_id", F.col(order_col).alias("_perm")), "case_id")
+    j = join_facts(pixels, orders.select("case_id", F.col(order_col).alias("_perm")))
     return j.select(*cols, *[coords[F.col("_perm")[i]].alias(a) for i, a in enumerate(AXES)])
 
 
@@ -42,10 +43,10 @@ def decide_labels(values: DataFrame, keys=("case_id",)) -> DataFrame:
 def uncrop(labels: DataFrame, boxes: DataFrame, full_grid: DataFrame, background: int = 0) -> DataFrame:
     """Shift cropped labels by their box start and fill the rest of the full
     grid (``full_grid``: case_id, z, y, x) with ``background``."""
-    shifted = (labels.join(boxes.select("case_id", "z0", "y0", "x0"), "case_id")
+    shifted = (join_facts(labels, boxes.select("case_id", "z0", "y0", "x0"))
                .select("case_id", (F.col("z") + F.col("z0")).alias("z"), (F.col("y") + F.col("y0")).alias("y"),
                        (F.col("x") + F.col("x0")).alias("x"), "label"))
-    return (full_grid.select("case_id", *AXES).join(shifted, ["case_id", *AXES], "left")
+    return (join_pixels(full_grid.select("case_id", *AXES), shifted, ["case_id", *AXES], "left")
             .select("case_id", *AXES, F.coalesce("label", F.lit(background)).alias("label")))
 
 
