@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lamina.functions.columns import seeded_hash
+from lamina.functions.joins import join_pixels
 
 DEFAULT_BUCKETS = 1024
 
@@ -36,6 +37,6 @@ def seeded_positions(df: DataFrame, key_cols: Sequence[str], seed: int | str,
                .withColumn("_off", F.coalesce(F.sum("_c").over(wo.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .withColumn("n", F.sum("_c").over(Window.partitionBy(*group_cols)))
                .drop("_c"))
-    return (d.join(offsets, group_cols + ["_bk"])
+    return (join_pixels(d, offsets, group_cols + ["_bk"])
             .withColumn("pos", (F.col("_off") + F.col("_rn")).cast("bigint"))
             .drop("_h", "_bk", "_rn", "_off"))
