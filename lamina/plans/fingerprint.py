@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lamina.functions.columns import mask_label
+from lamina.functions.joins import join_facts, join_pixels
 from lamina.operators.grid import nonzero_bbox
 from lamina.operators.quantiles import percentiles
 
@@ -29,7 +30,7 @@ def foreground_values(image_pixels: DataFrame, mask_pixels: DataFrame, with_posi
     """Image values at pixels whose reference label is > 0; NaN values dropped."""
     fg = mask_pixels.where(mask_label() > 0).select("case_id", "z", "y", "x")
     pos = ["z", "y", "x"] if with_position else []
-    return (image_pixels.join(fg, ["case_id", "z", "y", "x"], "left_semi")
+    return (join_pixels(image_pixels, fg, ["case_id", "z", "y", "x"], "left_semi")
             .where(~F.isnan("value"))
             .select("case_id", "channel", *pos, F.col("value").cast("double").alias("value")))
 
@@ -79,8 +80,8 @@ def channel_fingerprint(image_pixels: DataFrame, mask_pixels: DataFrame, bins: i
     rng = vals.groupBy("channel").agg(F.min("value").alias("min"), F.max("value").alias("max"))
     width = F.greatest(F.col("max") - F.col("min"), F.lit(1e-300))
     b = F.least(F.floor((F.col("value") - F.col("min")) / width * F.lit(bins)), F.lit(bins - 1)).cast("int")
-    hist = (vals.join(per_case.select("case_id", "channel", "n_c"), ["case_id", "channel"])
-            .join(rng, "channel").join(moments.select("channel", "k"), "channel")
+    hist = (join_facts(join_facts(vals, per_case.select("case_id", "channel", "n_c"), ["case_id", "channel"]),
+                       rng.join(moments.select("channel", "k"), "channel"), "channel")
             .groupBy("channel", b.alias("bin"))
             .agg(F.sum(F.lit(1.0) / (F.col("n_c") * F.col("k"))).alias("w")))
     w = Window.partitionBy("channel").orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
