@@ -232,6 +232,25 @@ def test_separate_axis_is_nearest_along_that_axis(spark):
     assert np.allclose(got, brute_nearest(arr, new))
 
 
+def test_cases_with_different_separate_axes_are_resampled_in_one_pass(spark):
+    arr = np.random.default_rng(2).integers(0, 9, size=(4, 6, 5)).astype(float)
+    axes = {1: 0, 2: 1, 3: 2, 4: None}
+    px = spark.createDataFrame([r for case in axes for r in image_rows(case, arr)], IMG)
+    # only the axis that the case treats separately changes its size
+    shape = {1: (7, 6, 5), 2: (4, 9, 5), 3: (4, 6, 8), 4: (4, 6, 5)}
+    new = spark.createDataFrame([(c, list(s)) for c, s in shape.items()], "case_id BIGINT, new_shape ARRAY<INT>")
+    decisions = spark.createDataFrame([(c, a) for c, a in axes.items() if c != 4], "case_id BIGINT, axis INT")
+    df = resample.resample_separate_axis(px, resample.grid_shapes(px, new), decisions)
+    out = df.toPandas()
+    for case, size in shape.items():
+        rows = out[out.case_id == case]
+        got = np.full(size, np.nan)
+        got[rows.z, rows.y, rows.x] = rows.value
+        assert len(rows) == np.prod(size) and np.allclose(got, brute_nearest(arr, size))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and "LeftSemi" not in plan
+
+
 def test_cases_without_spacing_keep_their_shape(spark, smoke_dir, tmp_path):
     arr = np.arange(1, 25).reshape(4, 6)
     spacing = {1: [1.0, 2.3, 2.3], 2: None, 3: [2.3, 2.3], 4: "no row"}
