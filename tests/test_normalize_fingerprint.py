@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lamina.operators import normalize
 from lamina.plans import fingerprint
@@ -81,6 +82,16 @@ def _fg(img, mask):
     return {c: np.array(v) for c, v in vals.items()}
 
 
+@pytest.mark.parametrize("statistics", [fingerprint.fg_stats_case])
+def test_foreground_pixels_are_joined_once(spark, statistics):
+    at = spark.range(60).select(F.lit(1).cast("long").alias("case_id"), F.lit(0).alias("z"), F.lit(0).alias("y"), F.col("id").cast("int").alias("x"))
+    img = at.select("case_id", F.lit(0).alias("channel"), "z", "y", "x", (F.col("x") % 7).cast("float").alias("value"))
+    mask = at.select("case_id", "z", "y", "x", F.lit(255).alias("r"), F.lit(0).alias("g"), F.lit(0).alias("b"))
+    df = statistics(img, mask)
+    assert df.first()["max"] == 6.0
+    assert "LeftSemi" not in df._jdf.queryExecution().optimizedPlan().toString()  # done before, its counts are stored
+
+
 def test_fg_stats_and_pooled_stats_exact(spark):
     img, mask = fg_fixture(spark)
     per = _fg(img, mask)
