@@ -61,11 +61,12 @@ def fg_stats_case(image_pixels: DataFrame, mask_pixels: DataFrame) -> DataFrame:
 
 def foreground_intensity_stats(image_pixels: DataFrame, mask_pixels: DataFrame) -> DataFrame:
     """Pooled foreground statistics per channel over all cases."""
-    vals = foreground_values(image_pixels, mask_pixels)
-    basic = vals.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    pct = percentiles(vals, ["channel"], "value", STAT_PROBS, STAT_NAMES)
+    counted = count_values(foreground_values(image_pixels, mask_pixels), ["channel"], "value")
+    basic = _counted_moments(counted, ["channel"])
+    spread = (join_facts(counted, basic.select("channel", "mean"), "channel").where("_v is not null").groupBy("channel")
+              .agg(F.sqrt(F.sum(F.col("_c") * F.pow(F.col("_v") - F.col("mean"), F.lit(2))) / F.sum("_c")).alias("std")))
+    basic = basic.join(spread, "channel", "left")
+    pct = counted_percentiles(counted, ["channel"], STAT_PROBS, STAT_NAMES)
     return basic.join(pct, "channel").select("channel", "n", "mean", "std", "median", "min", "max",
                                              "p00_5", "p99_5")
 

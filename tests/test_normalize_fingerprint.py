@@ -82,7 +82,7 @@ def _fg(img, mask):
     return {c: np.array(v) for c, v in vals.items()}
 
 
-@pytest.mark.parametrize("statistics", [fingerprint.fg_stats_case])
+@pytest.mark.parametrize("statistics", [fingerprint.fg_stats_case, fingerprint.foreground_intensity_stats])
 def test_foreground_pixels_are_joined_once(spark, statistics):
     at = spark.range(60).select(F.lit(1).cast("long").alias("case_id"), F.lit(0).alias("z"), F.lit(0).alias("y"), F.col("id").cast("int").alias("x"))
     img = at.select("case_id", F.lit(0).alias("channel"), "z", "y", "x", (F.col("x") % 7).cast("float").alias("value"))
