@@ -87,8 +87,9 @@ def test_foreground_pixels_are_joined_once(spark, statistics):
     at = spark.range(60).select(F.lit(1).cast("long").alias("case_id"), F.lit(0).alias("z"), F.lit(0).alias("y"), F.col("id").cast("int").alias("x"))
     img = at.select("case_id", F.lit(0).alias("channel"), "z", "y", "x", (F.col("x") % 7).cast("float").alias("value"))
     mask = at.select("case_id", "z", "y", "x", F.lit(255).alias("r"), F.lit(0).alias("g"), F.lit(0).alias("b"))
+    img = img.withColumn("value", F.when(F.col("value") == 0, F.lit(-0.0)).otherwise(F.col("value")))
     df = statistics(img, mask)
-    assert df.first()["max"] == 6.0
+    assert df.first()["max"] == 6.0 and math.copysign(1, df.first()["min"]) == -1
     assert "LeftSemi" not in df._jdf.queryExecution().optimizedPlan().toString()  # done before, its counts are stored
 
 
