@@ -21,3 +21,9 @@ def test_merged_windows_are_spread(spark, small_tasks):
                                          *[F.lit(False).alias(f"flip_{a}") for a in "yx"], F.array(F.lit(0.5), F.lit(1.0)).alias("logits"))
     merged = logits.merge_window_logits(windows).pixels
     assert merged.rdd.getNumPartitions() == 16 and merged.where("label = 1").count() == 32 * 48
+
+
+def test_next_stage_labels_are_spread(spark, small_tasks):
+    outputs = grid(spark, 20, 20).select(F.col("case_id").alias("run_id"), "*", F.array(F.lit(0.5), F.lit(1.0)).alias("logits"))
+    doubled = logits.labels_at_double_size(outputs)
+    assert doubled.rdd.getNumPartitions() == 8 and doubled.where("label = 1").count() == 1600
