@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lamina.functions import joins
-from lamina.operators import logits
+from lamina.operators import logits, resample
 
 
 @pytest.fixture
@@ -27,3 +27,18 @@ def test_next_stage_labels_are_spread(spark, small_tasks):
     outputs = grid(spark, 20, 20).select(F.col("case_id").alias("run_id"), "*", F.array(F.lit(0.5), F.lit(1.0)).alias("logits"))
     doubled = logits.labels_at_double_size(outputs)
     assert doubled.rdd.getNumPartitions() == 8 and doubled.where("label = 1").count() == 1600
+
+
+def test_resampled_pixels_are_spread(spark, small_tasks):
+    image = grid(spark, 20, 20).select("*", F.lit(0).alias("channel"), F.lit(3.0).alias("value"))
+    new = spark.createDataFrame([(1, [1, 40, 30])], "case_id bigint, new_shape array<int>")
+    larger = resample.resample_linear(image, resample.grid_shapes(image, new))
+    assert larger.rdd.getNumPartitions() == 12 and larger.where("abs(value - 3) < 1e-9").count() == 1200
+
+
+@pytest.mark.parametrize("n, m", [(7, 7), (7, 3), (5, 16), (1, 4), (9, 1)])
+def test_a_source_is_only_paired_with_outputs_near_it(spark, n, m):
+    first, last = resample.outputs_reading(F.col("id"), F.lit(n), F.lit(m), F.lit(0.5))
+    pairs = {(r["id"], o) for r in spark.range(n).select("id", first.alias("a"), last.alias("b")).collect() for o in range(r["a"], r["b"] + 1)}
+    near = {(s, o) for s in range(n) for o in range(m) if abs((o + 0.5) * n / m - 0.5 - s) <= 0.5 + 1e-9}
+    assert pairs == near
