@@ -36,6 +36,13 @@ def test_resampled_pixels_are_spread(spark, small_tasks):
     assert larger.rdd.getNumPartitions() == 12 and larger.where("abs(value - 3) < 1e-9").count() == 1200
 
 
+def test_nearest_pixels_are_spread(spark, small_tasks):
+    image = grid(spark, 20, 20).select("*", F.lit(3.0).alias("value"))
+    new = spark.createDataFrame([(1, [1, 40, 30])], "case_id bigint, new_shape array<int>")
+    larger = resample.resample_nearest(image, resample.grid_shapes(image, new), ["value"])
+    assert larger.rdd.getNumPartitions() == 12 and larger.where("value = 3").count() == 1200
+
+
 @pytest.mark.parametrize("n, m", [(7, 7), (7, 3), (5, 16), (1, 4), (9, 1)])
 def test_a_source_is_only_paired_with_outputs_near_it(spark, n, m):
     first, last = resample.outputs_reading(F.col("id"), F.lit(n), F.lit(m), F.lit(0.5))
