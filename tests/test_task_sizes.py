@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lamina.functions import joins
-from lamina.operators import logits, resample
+from lamina.operators import logits, resample, sampling
 
 
 @pytest.fixture
@@ -49,3 +49,15 @@ def test_a_source_is_only_paired_with_outputs_near_it(spark, n, m):
     pairs = {(r["id"], o) for r in spark.range(n).select("id", first.alias("a"), last.alias("b")).collect() for o in range(r["a"], r["b"] + 1)}
     near = {(s, o) for s in range(n) for o in range(m) if abs((o + 0.5) * n / m - 0.5 - s) <= 0.5 + 1e-9}
     assert pairs == near
+
+
+def test_bootstrap_reads_the_values_twice_at_most(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    values = grid(spark, 10, 10).select("*", F.lit(0).alias("channel"), F.udf(seen, "double")(F.col("x").cast("double")).alias("value"))
+    assert sampling.bootstrap_intensity(spark, values, n_per_case=50).count() == 50
+    assert 100 <= read.value <= 200
