@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lamina.functions.columns import mask_label
-from lamina.functions.joins import join_facts, join_pixels
+from lamina.functions.joins import deal_pixels, grouped_in_tasks_for, join_facts, join_pixels
 from lamina.operators.grid import nonzero_bbox
 from lamina.operators.quantiles import count_values, counted_percentiles, percentiles
 
@@ -28,9 +28,10 @@ HIST_BINS = 16384
 
 def foreground_values(image_pixels: DataFrame, mask_pixels: DataFrame, with_position: bool = False) -> DataFrame:
     """Image values at pixels whose reference label is > 0; NaN values dropped."""
-    fg = mask_pixels.where(mask_label() > 0).select("case_id", "z", "y", "x")
+    place, rows = ["case_id", "z", "y", "x"], image_pixels.count()
+    fg = mask_pixels.where(mask_label() > 0).select(*place)
     pos = ["z", "y", "x"] if with_position else []
-    return (join_pixels(image_pixels, fg, ["case_id", "z", "y", "x"], "left_semi")
+    return (join_pixels(deal_pixels(image_pixels, rows, place), deal_pixels(fg, rows, place), place, "left_semi")
             .where(~F.isnan("value"))
             .select("case_id", "channel", *pos, F.col("value").cast("double").alias("value")))
 
@@ -42,7 +43,8 @@ def _with_constant_key(df: DataFrame) -> DataFrame:
 def _counted_foreground(image_pixels: DataFrame, mask_pixels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Foreground values with their counts.  Counting takes -0.0 for 0.0, so
     ``as_stored`` keeps the value with its sign."""
-    return count_values(foreground_values(image_pixels, mask_pixels), keys, "value", F.min("value").alias("as_stored"))
+    with grouped_in_tasks_for(image_pixels.sparkSession, image_pixels.count()):
+        return count_values(foreground_values(image_pixels, mask_pixels), keys, "value", F.min("value").alias("as_stored"))
 
 
 def _counted_moments(counted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lamina.functions import joins
 from lamina.operators import logits, resample, sampling
+from lamina.plans import fingerprint
 
 
 @pytest.fixture
@@ -43,6 +44,22 @@ def test_nearest_pixels_are_spread(spark, small_tasks):
     assert larger.rdd.getNumPartitions() == 12 and larger.where("value = 3").count() == 1200
 
 
+def test_foreground_values_are_spread(spark, small_tasks):
+    image = grid(spark, 32, 48).select("*", F.lit(0).alias("channel"), F.col("x").cast("double").alias("value"))
+    mask = grid(spark, 32, 48).select("*", F.when(F.col("x") < 2, 255).otherwise(0).alias("r"), F.lit(0).alias("g"), F.lit(0).alias("b"))
+    values = fingerprint.foreground_values(image, mask)
+    assert values.rdd.getNumPartitions() == 16 and values.count() == 64
+    stats = fingerprint.foreground_intensity_stats(image, mask).first()
+    assert (stats["n"], stats["mean"], stats["median"], stats["max"]) == (64, 0.5, 0.5, 1.0)
+
+
+def test_grouping_gets_more_tasks_only_inside(spark, small_tasks):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with joins.grouped_in_tasks_for(spark, 1600):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "16"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 @pytest.mark.parametrize("n, m", [(7, 7), (7, 3), (5, 16), (1, 4), (9, 1)])
 def test_a_source_is_only_paired_with_outputs_near_it(spark, n, m):
     first, last = resample.outputs_reading(F.col("id"), F.lit(n), F.lit(m), F.lit(0.5))
