@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -12,7 +11,7 @@ from itertools import islice
 import numpy as np
 
 #: These separate words for Python but are ordinary characters for the vocabulary.
-_NOT_SPACE = re.compile("[\x1c-\x1f]")
+_NOT_SPACE = "\x1c\x1d\x1e\x1f"
 _MARK = "~"
 
 
@@ -62,14 +61,20 @@ class WordEncoder:
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: set[str]) -> None:
-        known = self._known
+        known, parts, unknown = self._known, [], set()
         # A comma or stop after a letter is a token of its own; case does not matter.
-        parts = {w: (w[:-1], w[-1]) if w[-1] in ",." and w[-2:-1].isalpha() else (w, "") for w in new}
-        parts = {w: (a.lower() if a.isascii() else a, b) for w, (a, b) in parts.items()}
-        known.update(self._encode_words([x for x in {x for pair in parts.values() for x in pair} if x and x not in known]))
+        for word in new:
+            stem, end = (word[:-1], word[-1]) if word[-1] in ",." and word[-2:-1].isalpha() else (word, "")
+            if stem.isascii():
+                stem = stem.lower()
+            if stem not in known:
+                unknown.add(stem)
+            if stem is not word:
+                parts.append((word, stem, end))
+        known.update(self._encode_words([*unknown, *(end for end in ",." if end not in known)]))
         known[""] = b""
-        for w, (a, b) in parts.items():
-            known[w] = known[a] + known[b]
+        for word, stem, end in parts:
+            known[word] = known[stem] + known[end]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -77,19 +82,13 @@ class WordEncoder:
         while part := list(islice(texts, 512)):
             if len(self._known) > self._limit:
                 self._known.clear()
-            found = [None if text and _NOT_SPACE.search(text) else (text or "").split() for text in part]
-            ids = [words and list(map(self._known.get, words)) for words in found]
-            new: list[tuple[list, int, str]] = []
-            for words, of in zip(found, ids, strict=True):
-                at = -1
-                for _ in range(of.count(None) if of else 0):
-                    at = of.index(None, at + 1)
-                    new.append((of, at, words[at]))
-            self._learn({word for *_, word in new})
-            for of, at, word in new:
-                of[at] = self._known[word]
-            for text, of in zip(part, ids, strict=True):
-                yield self._encode([text])[0] if of is None else b"".join(of)
+            found = [None if text and any(c in text for c in _NOT_SPACE) else (text or "").split() for text in part]
+            new = set().union(*filter(None, found)).difference(self._known)
+            if new:
+                self._learn(new)
+            ids_of = self._known.__getitem__
+            for text, words in zip(part, found, strict=True):
+                yield self._encode([text])[0] if words is None else b"".join(map(ids_of, words))
 
 
 @lru_cache(maxsize=1)
