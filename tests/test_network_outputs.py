@@ -24,6 +24,18 @@ def test_activation_compares_with_saved_probabilities(spark):
     assert [r["case_id"] for r in lg.checkpoint_mismatches(found).collect()] == [5]
 
 
+def test_activation_of_odd_rows(spark):
+    at = f"run_id BIGINT, {PIXEL}"
+    outputs = spark.createDataFrame([(1, 5, 0, 0, 0, [0.0, 0.0]), (1, 5, 0, 0, 0, [0.0, 0.0]), (1, 5, 0, 0, 1, [0.0, 0.0]), (1, None, 0, 0, 0, [0.0, 0.0]),
+                                     (None, 5, 0, 0, 0, [0.0, 0.0]), (2, 5, 0, 0, 0, []), (3, 5, 0, 0, 0, None)], f"{at}, logits ARRAY<FLOAT>")
+    saved = spark.createDataFrame([(1, 5, 0, 0, 0, [0.25, 0.75]), (1, 5, 0, 0, 0, [0.5, 0.5]), (1, None, 0, 0, 0, [0.25, 0.75]), (None, 5, 0, 0, 0, [0.25, 0.75]),
+                                   (1, 5, 0, 0, 1, None), (3, 5, 0, 0, 0, [1.0]), (9, 5, 0, 0, 0, [1.0])], f"{at}, probs ARRAY<FLOAT>")
+    found = [(r["run_id"], r["case_id"], r["x"], r["probs"], r["region_probs"], r["max_diff"]) for r in lg.activation(outputs, saved).collect()]
+    even = ([0.5, 0.5], [0.5])
+    assert sorted(found, key=repr) == sorted([(1, 5, 0, *even, 0.0), (1, 5, 0, *even, 0.0), (1, 5, 1, *even, None), (1, None, 0, *even, None),
+                                              (None, 5, 0, *even, None), (2, 5, 0, [], [], None), (3, 5, 0, None, None, None)], key=repr)
+
+
 def test_fold_mean_decides_after_averaging(spark):
     runs = spark.createDataFrame([(k, "D", "T", "P", "2d", f) for k, f in enumerate(["0", "1", "2", "all"])],
                                  "run_id BIGINT, dataset STRING, trainer STRING, plans STRING, configuration STRING, fold STRING")

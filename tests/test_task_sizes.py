@@ -60,6 +60,33 @@ def test_grouping_gets_more_tasks_only_inside(spark, small_tasks):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def steps_before_dealing(spark, df):
+    """What the tasks of a plan do before they deal their rows to others."""
+    def below(plan):
+        for i in range(plan.children().size()):
+            child = plan.children().apply(i)
+            yield child.nodeName()
+            yield from below(child)
+
+    def walk(plan):
+        if plan.nodeName() == "Exchange":
+            yield from below(plan)
+        for i in range(plan.children().size()):
+            yield from walk(plan.children().apply(i))
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else exchanges are planned while the query runs
+    try:
+        return set(walk(df._jdf.queryExecution().executedPlan()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_tasks_that_read_saved_probabilities_do_not_sort_them(spark):
+    outputs = grid(spark, 4, 4).select(F.col("case_id").alias("run_id"), "*", F.array(F.lit(0.5), F.lit(1.0)).alias("logits"))
+    steps = steps_before_dealing(spark, logits.activation(outputs, outputs.withColumnRenamed("logits", "probs")))
+    assert steps and not steps & {"Sort", "SortAggregate", "ObjectHashAggregate"}
+
+
 @pytest.mark.parametrize("n, m", [(7, 7), (7, 3), (5, 16), (1, 4), (9, 1)])
 def test_a_source_is_only_paired_with_outputs_near_it(spark, n, m):
     first, last = resample.outputs_reading(F.col("id"), F.lit(n), F.lit(m), F.lit(0.5))
