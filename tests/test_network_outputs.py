@@ -50,6 +50,26 @@ def test_fold_mean_decides_after_averaging(spark):
     assert [(r["case_id"], r["run_id"]) for r in found.missing.collect()] == [(7, 2)]
 
 
+def test_fold_mean_of_odd_outputs(spark):
+    runs = spark.createDataFrame([(k, d, "T", "P", "2d", f) for d, k, f in (("D", 1, "0"), ("D", 2, "1"), ("D", 2, "1"), ("E", 3, "4"))],
+                                 "run_id BIGINT, dataset STRING, trainer STRING, plans STRING, configuration STRING, fold STRING")
+    pairs = {0: ([1.0, 2.0], [3.0, None]), 1: ([1.0], [3.0, 4.0]), 2: ([1.0, 2.0], [3.0]), 3: (None, [1.0]), 4: ([1.0], None), 5: ([float("inf"), 1.0], [0.0, 1.0])}
+    outputs = [(run, "test", 7, 0, 0, x, values) for x, pair in pairs.items() for run, values in enumerate(pair, 1)]
+    outputs += [(None, "test", 7, 0, 0, 0, [9.0]), (1, "test", None, 0, 0, 0, [1.0, 5.0]), (2, "test", None, 0, 0, 0, [1.0, 7.0]), (3, "test", 7, 0, 0, 0, [0.5, 0.5])]
+    found = lg.fold_logit_mean(spark.createDataFrame(outputs, f"run_id BIGINT, split STRING, {PIXEL}, logits ARRAY<FLOAT>"), runs)
+    rows = {k: (r["logits"], r["label"]) for k, r in rows_of(found.merged, "dataset", "case_id", "x").items()}
+    assert rows == {("D", 7, 0): ([2.0, None], 0), ("D", 7, 1): ([2.0], 0), ("D", 7, 2): ([2.0, None], 0), ("D", 7, 3): (None, None), ("D", 7, 4): ([None], None),
+                    ("D", 7, 5): ([float("inf"), 1.0], 0), ("D", None, 0): ([1.0, 6.0], 1), ("E", 7, 0): ([0.5, 0.5], 0)}
+    assert found.missing.collect() == []
+
+
+def test_fold_mean_without_outputs(spark):
+    runs = spark.createDataFrame([(1, "D", "T", "P", "2d", "0")], "run_id BIGINT, dataset STRING, trainer STRING, plans STRING, configuration STRING, fold STRING")
+    found = lg.fold_logit_mean(spark.createDataFrame([], f"run_id BIGINT, split STRING, {PIXEL}, logits ARRAY<FLOAT>"), runs)
+    assert found.merged.collect() == found.missing.collect() == []
+    assert dict(found.merged.dtypes)["logits"] == "array<double>"
+
+
 def test_windows_merge_like_numpy(spark):
     rng = np.random.default_rng(3)
     h, w, heads = 8, 16, 3

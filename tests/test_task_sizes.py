@@ -87,6 +87,16 @@ def test_tasks_that_read_saved_probabilities_do_not_sort_them(spark):
     assert steps and not steps & {"Sort", "SortAggregate", "ObjectHashAggregate"}
 
 
+def test_merged_folds_are_spread_and_dealt_unsorted(spark, small_tasks):
+    runs = spark.createDataFrame([(k, "D", "T", "P", "2d", str(k)) for k in (0, 1)],
+                                 "run_id bigint, dataset string, trainer string, plans string, configuration string, fold string")
+    outputs = grid(spark, 20, 20).select(F.explode(F.expr("sequence(0L, 1L)")).alias("run_id"), F.lit("test").alias("split"), "*",
+                                         F.array(F.lit(0.5), F.lit(1.0)).alias("logits"))
+    merged = logits.fold_logit_mean(outputs, runs).merged
+    assert merged.rdd.getNumPartitions() == 8 and merged.where("label = 1").count() == 400
+    assert not steps_before_dealing(spark, merged) & {"Sort", "SortAggregate"}
+
+
 @pytest.mark.parametrize("n, m", [(7, 7), (7, 3), (5, 16), (1, 4), (9, 1)])
 def test_a_source_is_only_paired_with_outputs_near_it(spark, n, m):
     first, last = resample.outputs_reading(F.col("id"), F.lit(n), F.lit(m), F.lit(0.5))
